@@ -42,10 +42,14 @@ def network_start(text: Column) -> Column:
     return F.when(mask <= 32, _octets_number(text, NETWORK_RE))
 
 
+def block_size(mask: Column) -> Column:
+    """2^(32-mask) as a long, so a /0 block spans all 2^32 addresses."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), 32 - mask)
+
+
 def network_end(text: Column) -> Column:
-    """Last address of the network: start + 2^(32-mask) - 1 (long arithmetic, /0 included)."""
-    mask = network_mask(text)
-    return network_start(text) + F.shiftleft(F.lit(1).cast("long"), 32 - mask) - 1
+    """Last address of the network: start + 2^(32-mask) - 1."""
+    return network_start(text) + block_size(network_mask(text)) - 1
 
 
 def with_network_range(df, col: str = "network", prefix: str = "ip_"):
@@ -54,5 +58,5 @@ def with_network_range(df, col: str = "network", prefix: str = "ip_"):
     return (
         df.withColumn("mask", network_mask(c))
         .withColumn(f"{prefix}start", network_start(c))
-        .withColumn(f"{prefix}end", F.col(f"{prefix}start") + F.shiftleft(F.lit(1).cast("long"), 32 - F.col("mask")) - 1)
+        .withColumn(f"{prefix}end", F.col(f"{prefix}start") + block_size(F.col("mask")) - 1)
     )

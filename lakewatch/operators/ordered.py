@@ -55,21 +55,24 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_s: int, chunk_s: int = 8640
     )
 
 
-def max_before(df: DataFrame, part: str, order: str, value: str, out: str, chunk_rows: int = 65536) -> DataFrame:
-    """Adds ``out`` = greatest ``value`` over the rows of the same ``part`` with smaller ``order``.
+def running_max(df: DataFrame, part: str, order: str, value: str, out: str,
+                chunk_width: int = 65536, inclusive: bool = False) -> DataFrame:
+    """Adds ``out`` = greatest ``value`` over rows of the same ``part`` that come earlier by ``order``.
 
-    ``order`` must be an integer position (such as a line number); rows are chunked by
-    ``order // chunk_rows`` so a huge partition key is processed by many tasks.
+    ``inclusive`` also counts the row itself.  ``order`` is numeric; rows are chunked by
+    ``order // chunk_width`` and each chunk adds the maximum carried in from the chunks
+    before it, so a huge ``part`` is processed by many tasks.
     """
-    c = "_mb_c"
-    ev = df.withColumn(c, F.floor(F.col(order) / chunk_rows))
-    within = Window.partitionBy(part, c).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_mb_in", F.max(value).over(within))
-    chunks = ev.groupBy(part, c).agg(F.max(value).alias("_mb_cmax"))
+    c = "_rm_c"
+    ev = df.withColumn(c, F.floor(F.col(order) / chunk_width))
+    upper = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(part, c).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
+    ev = ev.withColumn("_rm_in", F.max(value).over(within))
+    chunks = ev.groupBy(part, c).agg(F.max(value).alias("_rm_cmax"))
     earlier = Window.partitionBy(part).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_mb_prefix", F.max("_mb_cmax").over(earlier)).drop("_mb_cmax")
+    chunks = chunks.withColumn("_rm_prefix", F.max("_rm_cmax").over(earlier)).drop("_rm_cmax")
     ev = ev.join(chunks, [part, c], "inner")
-    return ev.withColumn(out, F.greatest(F.col("_mb_in"), F.col("_mb_prefix"))).drop(c, "_mb_in", "_mb_prefix")
+    return ev.withColumn(out, F.greatest(F.col("_rm_in"), F.col("_rm_prefix"))).drop(c, "_rm_in", "_rm_prefix")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

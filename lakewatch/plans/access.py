@@ -22,7 +22,7 @@ from lakewatch.functions.weblog import (
     STRICT_LOG_TIME_RE,
     strip_cr,
 )
-from lakewatch.operators.ordered import max_before, sessionize, top_k, utc_date, utc_floor
+from lakewatch.operators.ordered import running_max, sessionize, top_k, utc_date, utc_floor
 from lakewatch.sources.tables import ACCESS_LINES, read_table
 
 # Self-declared automated agents contain one of these words, ignoring case.
@@ -245,7 +245,7 @@ def late_lines(spark: SparkSession, root: str, slack_s: int = 600) -> DataFrame:
     """Lines whose event time is more than ``slack_s`` before the latest earlier line of their file."""
     r = access_requests(spark, root).select("segment", "line_no", "event_ts")
     r = r.withColumn("_t", F.unix_seconds("event_ts"))
-    r = max_before(r, "segment", "line_no", "_t", "_before")
+    r = running_max(r, "segment", "line_no", "_t", "_before")
     late = r.filter(F.col("_t").isNotNull() & (F.col("_before") - F.col("_t") > slack_s))
     return late.select("segment", "line_no", "event_ts", (F.col("_before") - F.col("_t")).alias("lateness_s"))
 
