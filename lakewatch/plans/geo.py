@@ -236,3 +236,21 @@ def collapse_geo_ranges(spark: SparkSession, root: str) -> DataFrame:
     return r.groupBy("geoname_id", "range_start").agg(
         F.max("ip_end").alias("range_end"), F.count(F.lit(1)).alias("blocks")
     )
+
+
+def most_specific_location(spark: SparkSession, root: str, addresses: DataFrame, col: str) -> DataFrame:
+    """For distinct address texts, the most specific located city range (largest mask, then network text)."""
+    pts = addresses.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_n", ip_number(F.col(col)))
+    hits = range_join(pts, "_n", located_ranges(spark, root), "ip_start", "ip_end", "inner")
+    best = hits.groupBy(col).agg(
+        F.min_by(F.struct("country", "country_iso_code"), F.struct(-F.col("mask"), F.col("network"))).alias("_best")
+    )
+    return best.select(col, F.col("_best.country").alias("country"), F.col("_best.country_iso_code").alias("country_code"))
+
+
+def most_specific_owner(spark: SparkSession, root: str, addresses: DataFrame, col: str) -> DataFrame:
+    """For distinct address texts, the organisation of the most specific ASN range holding them."""
+    pts = addresses.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_n", ip_number(F.col(col)))
+    hits = range_join(pts, "_n", asn_ranges(spark, root), "asn_start", "asn_end", "inner")
+    best = hits.groupBy(col).agg(F.min_by("isp", F.struct(-F.col("asn_mask"), F.col("asn_network"))).alias("owner"))
+    return best

@@ -67,3 +67,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers of the session (once per context).
+
+    Jobs with pandas steps pickle functions of this package by reference; executors
+    without the package installed get it as a zip in the shared work folder.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="lakewatch-pkg-") if spark.sparkContext.master.startswith("local") else f"{work_root(spark)}/pkg-{uuid.uuid4().hex[:8]}"
+    archive = shutil.make_archive(os.path.join(target, "lakewatch"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
