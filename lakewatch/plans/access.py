@@ -268,3 +268,118 @@ def error_spike_days(spark: SparkSession, root: str, min_errors: int = 10, sigma
     return stats.filter(
         (F.col("_n") == 7) & (F.col("errors") > F.col("mean") + sigmas * F.col("stddev")) & (F.col("errors") >= min_errors)
     ).select("fecha", "errors", "mean", "stddev")
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return, used to test
+# them.  ``requests`` holds each (segment, line_no) once with the parsed fields.
+REQUESTS_SQL_CTE = r"""
+src AS (SELECT DISTINCT segment, line_no, line FROM access_lines),
+fields AS (
+  SELECT segment, line_no,
+    list_transform(
+      regexp_extract_all(' ' || nullif(regexp_replace(line, '\r$', ''), ''), ' ("[^"]*"?|[^ "][^ ]*|)', 1),
+      lambda x: CASE WHEN starts_with(x, '"') THEN regexp_replace(x, '^"|"$', '', 'g') ELSE x END) AS f
+  FROM src),
+raw AS (
+  SELECT segment, line_no, f[1] AS client, f[3] AS "user", f[4] AS t3, f[5] AS t4, f[6] AS req, f[7] AS status,
+         TRY_CAST(f[8] AS BIGINT) AS bytes, f[9] AS referrer, f[10] AS agent
+  FROM fields),
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(t3, '^\[?(\d{2})/([A-Za-z]{3})/(\d{4}):([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$')
+         THEN try_strptime(regexp_replace(t3, '^\[', ''), '%d/%b/%Y:%H:%M:%S') END AS wall,
+    CASE WHEN regexp_matches(t4, '^[+-]\d{4}\]?$')
+         THEN (CASE WHEN t4[1] = '-' THEN -1 ELSE 1 END) * (CAST(t4[2:3] AS INT) * 3600 + CAST(t4[4:5] AS INT) * 60) END AS off
+  FROM raw),
+requests AS (
+  SELECT segment, line_no, client, "user", CAST(wall AS DATE) AS fecha, wall - to_seconds(off) AS event_ts,
+    CASE WHEN regexp_matches(req, '^([^ ]*) (.*) ([^ ]*)$') THEN regexp_extract(req, '^([^ ]*) (.*) ([^ ]*)$', 1) END AS method,
+    CASE WHEN regexp_matches(req, '^([^ ]*) (.*) ([^ ]*)$') THEN regexp_extract(req, '^([^ ]*) (.*) ([^ ]*)$', 2) END AS path,
+    status, bytes, referrer, agent
+  FROM timed)
+"""
+
+STATUS_BY_DAY_SQL = f"""WITH {REQUESTS_SQL_CTE}
+SELECT fecha, status, count(*) AS requests FROM requests WHERE fecha IS NOT NULL GROUP BY fecha, status"""
+
+REQUESTS_BY_HOUR_SQL = f"""WITH {REQUESTS_SQL_CTE}
+SELECT date_trunc('hour', event_ts) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE regexp_matches(status, '^5\\d\\d$')) AS server_errors,
+       coalesce(sum(bytes), 0) AS bytes
+FROM requests WHERE event_ts IS NOT NULL GROUP BY 1"""
+
+TOP_PATHS_SQL = f"""WITH {REQUESTS_SQL_CTE},
+p AS (SELECT regexp_replace(path, '\\?.*$', '') AS path, client FROM requests WHERE path IS NOT NULL),
+c AS (SELECT path, count(*) AS requests, count(DISTINCT client) AS distinct_clients FROM p GROUP BY path)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, path) AS INT) AS rank, path, requests, distinct_clients
+FROM c ORDER BY requests DESC, path LIMIT 20"""
+
+TOP_CLIENTS_SQL = f"""WITH {REQUESTS_SQL_CTE},
+c AS (SELECT client, count(*) AS requests,
+             count(*) FILTER (WHERE status IN ('401','403','404','500','502','503')) AS errors,
+             min(event_ts) AS first_seen, max(event_ts) AS last_seen
+      FROM requests WHERE client IS NOT NULL GROUP BY client)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, client) AS INT) AS rank, client, requests, errors, first_seen, last_seen
+FROM c ORDER BY requests DESC, client LIMIT 20"""
+
+UNIQUE_CLIENTS_BY_DAY_SQL = f"""WITH {REQUESTS_SQL_CTE}
+SELECT fecha, count(*) AS requests, count(DISTINCT client) AS distinct_clients
+FROM requests WHERE fecha IS NOT NULL GROUP BY fecha"""
+
+ERROR_RATE_BY_PATH_SQL = f"""WITH {REQUESTS_SQL_CTE},
+p AS (SELECT regexp_replace(path, '\\?.*$', '') AS path, status FROM requests WHERE path IS NOT NULL),
+c AS (SELECT path, count(*) AS requests, count(*) FILTER (WHERE regexp_matches(status, '^[45]\\d\\d$')) AS errors
+      FROM p GROUP BY path)
+SELECT path, requests, errors, errors / requests AS error_rate FROM c WHERE requests >= 10"""
+
+METHOD_MIX_BY_DAY_SQL = f"""WITH {REQUESTS_SQL_CTE}
+SELECT fecha, method, count(*) AS requests FROM requests WHERE fecha IS NOT NULL GROUP BY fecha, method"""
+
+BOT_SHARE_BY_DAY_SQL = f"""WITH {REQUESTS_SQL_CTE},
+c AS (SELECT fecha, count(*) AS requests,
+             count(*) FILTER (WHERE agent <> '-' AND regexp_matches(lower(agent), 'bot|crawl|spider|scan')) AS automated
+      FROM requests WHERE fecha IS NOT NULL GROUP BY fecha)
+SELECT fecha, requests, automated, automated / requests AS share FROM c"""
+
+REFERRER_HOSTS_SQL = f"""WITH {REQUESTS_SQL_CTE},
+h AS (SELECT lower(regexp_extract(referrer, '://([^/?#:]*)', 1)) AS host FROM requests WHERE contains(referrer, '://')),
+c AS (SELECT host, count(*) AS requests FROM h WHERE host <> '' GROUP BY host)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, host) AS INT) AS rank, host, requests
+FROM c ORDER BY requests DESC, host LIMIT 20"""
+
+SCANNER_CLIENTS_SQL = f"""WITH {REQUESTS_SQL_CTE},
+p AS (SELECT fecha, client, regexp_replace(path, '\\?.*$', '') AS path, status FROM requests
+      WHERE fecha IS NOT NULL AND client IS NOT NULL),
+c AS (SELECT fecha, client, count(DISTINCT path) FILTER (WHERE status = '404') AS distinct_404_paths,
+             count(*) FILTER (WHERE status = '404') AS requests_404, count(*) AS requests
+      FROM p GROUP BY fecha, client)
+SELECT * FROM c WHERE distinct_404_paths >= 10"""
+
+DUPLICATE_LOG_LINES_SQL = """WITH src AS (SELECT DISTINCT segment, line_no, line FROM access_lines)
+SELECT line, count(*) AS copies, arg_min(segment, (segment, line_no)) AS first_segment,
+       arg_min(line_no, (segment, line_no)) AS first_line_no
+FROM src GROUP BY line HAVING count(*) >= 2"""
+
+FIRST_SEEN_CLIENTS_SQL = f"""WITH {REQUESTS_SQL_CTE},
+r AS (SELECT client, event_ts FROM requests WHERE client IS NOT NULL AND event_ts IS NOT NULL),
+f AS (SELECT CAST(min(event_ts) AS DATE) AS day FROM r GROUP BY client),
+n AS (SELECT day, count(*) AS new_clients FROM f GROUP BY day),
+d AS (SELECT CAST(event_ts AS DATE) AS day, count(*) AS requests FROM r GROUP BY 1)
+SELECT n.day, n.new_clients, d.requests FROM n LEFT JOIN d USING (day)"""
+
+LATE_LINES_SQL = f"""WITH {REQUESTS_SQL_CTE},
+m AS (SELECT segment, line_no, event_ts,
+             max(event_ts) OVER (PARTITION BY segment ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM requests)
+SELECT segment, line_no, event_ts, CAST(epoch(before) - epoch(event_ts) AS BIGINT) AS lateness_s
+FROM m WHERE event_ts IS NOT NULL AND epoch(before) - epoch(event_ts) > 600"""
+
+CLIENT_SESSIONS_SQL = f"""WITH {REQUESTS_SQL_CTE},
+r AS (SELECT client, event_ts, regexp_replace(path, '\\?.*$', '') AS path, segment, line_no FROM requests
+      WHERE client IS NOT NULL AND event_ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR epoch(event_ts) - epoch(lag(event_ts) OVER w) > 1800 THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY client ORDER BY event_ts, segment, line_no)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY client ORDER BY event_ts, segment, line_no ROWS UNBOUNDED PRECEDING) AS session_no FROM g)
+SELECT client, CAST(session_no AS INT) AS session_no, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       count(*) AS requests, count(DISTINCT path) AS distinct_paths
+FROM n GROUP BY client, session_no"""
