@@ -121,6 +121,7 @@ def _fold_partition(batches, silence_s: int):
 
 
 def _replay_partition(batches, silence_s: int):
+    out, size = [], 0
     for g in _groups(batches, ["_thr_k", "_thr_c"]):
         t = g["_thr_t"].to_numpy(dtype=np.int64)
         tau = int(g["_thr_tau"].iloc[0])
@@ -131,7 +132,13 @@ def _replay_partition(batches, silence_s: int):
             keep.append(i)
             i = int(np.searchsorted(t, t[i] + silence_s, side="right"))
         if keep:
-            yield g.iloc[keep].drop(columns=["_thr_tau"])
+            out.append(g.iloc[keep])
+            size += len(keep)
+        if size >= 10000:
+            yield pd.concat(out, ignore_index=True).drop(columns=["_thr_tau"])
+            out, size = [], 0
+    if out:
+        yield pd.concat(out, ignore_index=True).drop(columns=["_thr_tau"])
 
 
 def throttle(df: DataFrame, key: str, ts: str, silence_s: int = 600, order: tuple[str, ...] = (),
