@@ -6,7 +6,7 @@ each query's code; this module only gathers it.
 
 from __future__ import annotations
 
-from lakewatch.plans import access
+from lakewatch.plans import access, geo, traffic
 
 
 def oracle_queries() -> dict[str, str]:
@@ -25,4 +25,14 @@ def oracle_queries() -> dict[str, str]:
         "first_seen_clients": access.FIRST_SEEN_CLIENTS_SQL,
         "late_lines": access.LATE_LINES_SQL,
         "client_sessions": access.CLIENT_SESSIONS_SQL,
+        "invalid_geo_blocks": geo.INVALID_GEO_BLOCKS_SQL,
+        "namesake_cities": geo.NAMESAKE_CITIES_SQL,
+        "orphan_city_blocks": geo.ORPHAN_CITY_BLOCKS_SQL,
+        "refresh_geo_ranges": geo.REFRESH_GEO_RANGES_SQL,
+        "geolocate_access": traffic.GEOLOCATE_ACCESS_SQL,
+        "requests_by_country_day": traffic.REQUESTS_BY_COUNTRY_DAY_SQL,
+        "isp_by_country": traffic.ISP_BY_COUNTRY_SQL,
+        "bytes_by_isp": traffic.BYTES_BY_ISP_SQL,
+        "country_rank_colors": traffic.COUNTRY_RANK_COLORS_SQL,
+        "traffic_report": traffic.TRAFFIC_REPORT_SQL,
     }

@@ -295,7 +295,11 @@ requests AS (
   SELECT segment, line_no, client, "user", CAST(wall AS DATE) AS fecha, wall - to_seconds(off) AS event_ts,
     CASE WHEN regexp_matches(req, '^([^ ]*) (.*) ([^ ]*)$') THEN regexp_extract(req, '^([^ ]*) (.*) ([^ ]*)$', 1) END AS method,
     CASE WHEN regexp_matches(req, '^([^ ]*) (.*) ([^ ]*)$') THEN regexp_extract(req, '^([^ ]*) (.*) ([^ ]*)$', 2) END AS path,
-    status, bytes, referrer, agent
+    status, bytes, referrer, agent,
+    CASE WHEN regexp_matches(client, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$')
+          AND list_bool_and(list_transform(string_split(client, '.'), lambda o: CAST(o AS INT) <= 255))
+         THEN CAST(string_split(client, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(client, '.')[2] AS BIGINT) * 65536
+            + CAST(string_split(client, '.')[3] AS BIGINT) * 256 + CAST(string_split(client, '.')[4] AS BIGINT) END AS ip_number
   FROM timed)
 """
 

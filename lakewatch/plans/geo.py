@@ -124,10 +124,12 @@ def geolocate_access(spark: SparkSession, root: str, lake: str | None = None, lo
     """
     lake = lake or new_work_dir(spark, "lake")
     L.append_silver(located_requests(spark, root), lake, load_id)
-    touched = L.read_silver(spark, lake).filter(F.col("load_id") == load_id).select("fecha").distinct()
-    L.refresh_gold(spark, lake, touched)
-    gold = L.read_gold(spark, lake)
-    return gold.join(F.broadcast(touched), "fecha", "left_semi").select("country", "city", "ip", "isp", "fecha")
+    loaded = L.read_silver(spark, lake).filter(F.col("load_id") == load_id)
+    L.refresh_gold(spark, lake, loaded.select("fecha").filter(F.col("fecha").isNotNull()).distinct())
+    # The load's gold rows; rows without a date are reported but have no gold partition.
+    return loaded.filter(F.col("country").isNotNull() & ~F.col("country").isin(L.SENTINEL_COUNTRIES)).select(
+        "country", "city", "ip", "isp", "fecha"
+    )
 
 
 def refresh_gold_dates(spark: SparkSession, root: str, dates: list | None = None, lake: str | None = None) -> DataFrame:
@@ -254,3 +256,48 @@ def most_specific_owner(spark: SparkSession, root: str, addresses: DataFrame, co
     hits = range_join(pts, "_n", asn_ranges(spark, root), "asn_start", "asn_end", "inner")
     best = hits.groupBy(col).agg(F.min_by("isp", F.struct(-F.col("asn_mask"), F.col("asn_network"))).alias("owner"))
     return best
+
+
+# Reference SQL (DuckDB dialect) for the geolocation queries.
+RANGES_SQL_CTE = r"""
+nets AS (
+  SELECT 'geo_city_blocks' AS source, network, geoname_id, NULL AS isp FROM geo_city_blocks
+  UNION ALL SELECT 'geo_asn_blocks', network, NULL, autonomous_system_organization FROM geo_asn_blocks),
+parsed_nets AS (
+  SELECT *, string_split(split_part(network, '/', 1), '.') AS o, TRY_CAST(split_part(network, '/', 2) AS INT) AS m,
+    regexp_matches(network, '^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}/\d{1,2}$') AS shaped
+  FROM nets),
+valid_nets AS (
+  SELECT source, network, geoname_id, isp, m AS mask,
+    CAST(o[1] AS BIGINT) * 16777216 + CAST(o[2] AS BIGINT) * 65536 + CAST(o[3] AS BIGINT) * 256 + CAST(o[4] AS BIGINT) AS ip_start
+  FROM parsed_nets
+  WHERE shaped AND m <= 32 AND list_bool_and(list_transform(o, lambda x: CAST(x AS INT) <= 255))),
+ranges AS (SELECT *, ip_start + (CAST(1 AS BIGINT) << (32 - mask)) - 1 AS ip_end FROM valid_nets),
+city AS (
+  SELECT r.network, r.ip_start, r.ip_end, r.mask, r.geoname_id, l.city_name, l.country_iso_code
+  FROM ranges r JOIN geo_city_locations l ON r.geoname_id = l.geoname_id WHERE r.source = 'geo_city_blocks'),
+located AS (SELECT c.*, k.country_name AS country FROM city c JOIN geo_countries k ON c.country_iso_code = k.country_iso_code),
+asn AS (SELECT network AS asn_network, ip_start AS asn_start, ip_end AS asn_end, mask AS asn_mask, isp FROM ranges
+        WHERE source = 'geo_asn_blocks')
+"""
+
+INVALID_GEO_BLOCKS_SQL = f"""WITH {RANGES_SQL_CTE}
+SELECT source, network FROM nets EXCEPT ALL SELECT source, network FROM ranges"""
+
+NAMESAKE_CITIES_SQL = """SELECT city_name, count(DISTINCT country_iso_code) AS countries, count(*) AS locations
+FROM geo_city_locations WHERE city_name IS NOT NULL AND country_iso_code IS NOT NULL
+GROUP BY city_name HAVING count(DISTINCT country_iso_code) >= 2"""
+
+ORPHAN_CITY_BLOCKS_SQL = f"""WITH {RANGES_SQL_CTE},
+b AS (SELECT r.network, r.geoname_id, r.ip_end - r.ip_start + 1 AS addresses,
+             l.geoname_id AS lid, k.country_iso_code AS kc
+      FROM ranges r LEFT JOIN geo_city_locations l ON r.geoname_id = l.geoname_id
+      LEFT JOIN geo_countries k ON l.country_iso_code = k.country_iso_code
+      WHERE r.source = 'geo_city_blocks')
+SELECT network, geoname_id,
+  CASE WHEN geoname_id IS NULL THEN 'no_geoname' WHEN lid IS NULL THEN 'unknown_geoname' ELSE 'no_country' END AS reason,
+  addresses
+FROM b WHERE geoname_id IS NULL OR lid IS NULL OR kc IS NULL"""
+
+REFRESH_GEO_RANGES_SQL = f"""WITH {RANGES_SQL_CTE}
+SELECT network, ip_start, ip_end, mask, geoname_id, city_name, country_iso_code FROM city"""

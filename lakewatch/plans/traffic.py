@@ -119,3 +119,61 @@ def country_rank_colors(spark: SparkSession, root: str, top_cities: int = 10) ->
     )
     top = cities.orderBy(F.desc("connections"), F.asc("country"), F.asc("city")).limit(top_cities)
     return top.join(ranks, "country", "left").select("country", "city", "connections", "country_rank")
+
+
+# Reference SQL (DuckDB dialect): gold rows are requests joined to every located city
+# range holding their address, then to every ASN range (or none).
+GOLD_SQL_CTE = """
+silver AS (
+  SELECT c.country, c.city_name AS city, c.network AS ip, a.isp, r.fecha, r.bytes
+  FROM requests r JOIN located c ON r.ip_number BETWEEN c.ip_start AND c.ip_end
+  LEFT JOIN asn a ON r.ip_number BETWEEN a.asn_start AND a.asn_end),
+gold AS (SELECT * FROM silver WHERE country IS NOT NULL AND country NOT IN ('local', 'err'))
+"""
+
+
+def _with_gold(body: str) -> str:
+    from lakewatch.plans.access import REQUESTS_SQL_CTE
+    from lakewatch.plans.geo import RANGES_SQL_CTE
+
+    return f"WITH {REQUESTS_SQL_CTE}, {RANGES_SQL_CTE}, {GOLD_SQL_CTE} {body}"
+
+
+GEOLOCATE_ACCESS_SQL = _with_gold("SELECT country, city, ip, isp, fecha FROM gold")
+
+REQUESTS_BY_COUNTRY_DAY_SQL = _with_gold(
+    "SELECT fecha, country, count(*) AS connections FROM gold WHERE fecha IS NOT NULL GROUP BY fecha, country"
+)
+
+ISP_BY_COUNTRY_SQL = _with_gold("""
+SELECT country, isp, connections, share FROM (
+  SELECT country, isp, count(*) AS connections,
+         count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+  FROM gold GROUP BY country, isp) t
+WHERE isp IS NOT NULL""")
+
+BYTES_BY_ISP_SQL = _with_gold(
+    "SELECT isp, count(*) AS connections, coalesce(sum(bytes), 0) AS bytes FROM gold WHERE isp IS NOT NULL GROUP BY isp"
+)
+
+COUNTRY_RANK_COLORS_SQL = _with_gold("""
+SELECT c.country, c.city, c.connections, CAST(k.country_rank AS INT) AS country_rank
+FROM (SELECT country, city, count(*) AS connections FROM gold WHERE city IS NOT NULL
+      GROUP BY country, city ORDER BY connections DESC, country, city LIMIT 10) c
+JOIN (SELECT country, row_number() OVER (ORDER BY count(*) DESC, country) AS country_rank FROM gold GROUP BY country) k
+  USING (country)""")
+
+TRAFFIC_REPORT_SQL = _with_gold("""
+SELECT panel, key, subkey, connections, CAST(position AS INT) AS position FROM (
+  SELECT 'country' AS panel, country AS key, NULL AS subkey, count(ip) AS connections,
+         row_number() OVER (ORDER BY count(ip) DESC, country) AS position FROM gold GROUP BY country
+  UNION ALL
+  SELECT 'isp', isp, NULL, count(ip), row_number() OVER (ORDER BY count(ip) DESC, isp)
+  FROM gold WHERE isp IS NOT NULL GROUP BY isp
+  UNION ALL
+  SELECT 'day', strftime(fecha, '%Y-%m-%d'), NULL, count(ip), row_number() OVER (ORDER BY fecha)
+  FROM gold WHERE fecha IS NOT NULL GROUP BY fecha
+  UNION ALL
+  SELECT 'city', country, city, count(ip), row_number() OVER (ORDER BY count(ip) DESC, country, city)
+  FROM gold WHERE city IS NOT NULL GROUP BY country, city) t
+WHERE panel <> 'city' OR position <= 10""")

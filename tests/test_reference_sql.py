@@ -3,10 +3,15 @@
 import pytest
 
 from lakewatch.oracle import oracle_queries
-from lakewatch.plans import access
+from lakewatch.plans import access, geo, traffic
 from tests.compare import assert_same_rows, duckdb_rows
 
-QUERIES = {name: getattr(access, name) for name in oracle_queries() if hasattr(access, name)}
+QUERIES = {
+    name: getattr(module, name)
+    for name in oracle_queries()
+    for module in (access, geo, traffic)
+    if hasattr(module, name)
+}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
