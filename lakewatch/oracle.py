@@ -6,7 +6,7 @@ each query's code; this module only gathers it.
 
 from __future__ import annotations
 
-from lakewatch.plans import access, geo, traffic
+from lakewatch.plans import access, audit, geo, prices, traffic
 
 
 def oracle_queries() -> dict[str, str]:
@@ -35,4 +35,9 @@ def oracle_queries() -> dict[str, str]:
         "bytes_by_isp": traffic.BYTES_BY_ISP_SQL,
         "country_rank_colors": traffic.COUNTRY_RANK_COLORS_SQL,
         "traffic_report": traffic.TRAFFIC_REPORT_SQL,
+        "latest_prices": prices.LATEST_PRICES_SQL,
+        "price_changes": prices.PRICE_CHANGES_SQL,
+        "product_counts_by_category_day": prices.PRODUCT_COUNTS_BY_CATEGORY_DAY_SQL,
+        "logins_by_user_day": audit.LOGINS_BY_USER_DAY_SQL,
+        "latest_audit_entries": audit.LATEST_AUDIT_ENTRIES_SQL,
     }

@@ -307,3 +307,40 @@ def upsert_daily_prices(spark: SparkSession, root: str, target: str | None = Non
     merge_daily_prices(spark, target, daily)
     merge_daily_prices(spark, target, daily)
     return spark.read.parquet(target).select(*PRODUCT_KEY, "day", "price")
+
+
+# Reference SQL (DuckDB dialect): cleaned price rows of both retailers and daily prices.
+PRICES_SQL_CTE = r"""
+clean AS (
+  SELECT DISTINCT nombre, categoria, subcategoria, precio, comercio, fecha, 'w' AS src,
+         tamano, iva, cantidad, bulk_precio, unidades, embalaje, peso_seco, NULL AS peso, NULL AS precio_unidad
+  FROM wide_snapshots WHERE comercio IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT nombre, categoria, subcategoria, precio, comercio, fecha, 'n',
+         NULL, NULL, NULL, NULL, unidades, NULL, NULL, peso, precio_unidad
+  FROM narrow_snapshots WHERE comercio IS NOT NULL),
+price_rows AS (
+  SELECT lower(comercio) AS retailer, categoria, subcategoria,
+         regexp_replace(nombre, '^\s+|\s+$', '', 'g') AS product,
+         CASE WHEN regexp_matches(fecha, '^\d{4}-\d{2}-\d{2}$') THEN TRY_CAST(fecha AS DATE) END AS day,
+         TRY_CAST(precio AS DECIMAL(10,2)) AS price
+  FROM clean WHERE nombre IS NOT NULL AND NOT starts_with(nombre, '"')),
+priced AS (SELECT * FROM price_rows WHERE price IS NOT NULL AND day IS NOT NULL),
+daily AS (SELECT retailer, categoria, subcategoria, product, day, min(price) AS price FROM priced
+          GROUP BY ALL)
+"""
+
+LATEST_PRICES_SQL = f"""WITH {PRICES_SQL_CTE}
+SELECT retailer, categoria, subcategoria, product, min(day) AS first_day, max(day) AS last_day, arg_max(price, day) AS price
+FROM daily GROUP BY retailer, categoria, subcategoria, product"""
+
+PRICE_CHANGES_SQL = f"""WITH {PRICES_SQL_CTE},
+l AS (SELECT *, lag(day) OVER w AS previous_day, lag(price) OVER w AS old_price FROM daily
+      WINDOW w AS (PARTITION BY retailer, categoria, subcategoria, product ORDER BY day))
+SELECT retailer, categoria, subcategoria, product, day, previous_day, old_price, price AS new_price,
+       CASE WHEN old_price <> 0 THEN (CAST(price AS DOUBLE) - CAST(old_price AS DOUBLE)) / CAST(old_price AS DOUBLE) * 100 END AS change_pct
+FROM l WHERE old_price IS NOT NULL AND price <> old_price"""
+
+PRODUCT_COUNTS_BY_CATEGORY_DAY_SQL = f"""WITH {PRICES_SQL_CTE}
+SELECT retailer, categoria, day, count(DISTINCT (subcategoria, product)) AS products, count(*) AS price_rows
+FROM priced GROUP BY retailer, categoria, day"""

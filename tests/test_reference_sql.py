@@ -3,13 +3,13 @@
 import pytest
 
 from lakewatch.oracle import oracle_queries
-from lakewatch.plans import access, geo, traffic
+from lakewatch.plans import access, audit, geo, prices, traffic
 from tests.compare import assert_same_rows, duckdb_rows
 
 QUERIES = {
     name: getattr(module, name)
     for name in oracle_queries()
-    for module in (access, geo, traffic)
+    for module in (access, audit, geo, prices, traffic)
     if hasattr(module, name)
 }
 
