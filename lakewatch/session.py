@@ -9,6 +9,7 @@ temporary folder, which is what tests and single-machine runs use.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -75,16 +76,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers of the session (once per context).
 
-    Jobs with pandas steps pickle functions of this package by reference; executors
-    without the package installed get it as a zip in the shared work folder.
+    Jobs with pandas steps pickle functions of this package by reference.  Spark serves the
+    zip from this process to every executor, so no folder has to be shared for it.
     """
-    import shutil
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = tempfile.mkdtemp(prefix="lakewatch-pkg-") if spark.sparkContext.master.startswith("local") else f"{work_root(spark)}/pkg-{uuid.uuid4().hex[:8]}"
-    archive = shutil.make_archive(os.path.join(target, "lakewatch"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
-    spark.sparkContext.addPyFile(archive)
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="lakewatch-pkg-"), "lakewatch")
+    spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
     _SHIPPED.add(app)
