@@ -66,3 +66,9 @@ def same_row(a: DataFrame, b: DataFrame) -> Column:
 def with_identity(documents: DataFrame) -> list[Column]:
     """The identity columns of each document row."""
     return [documents["doc_id"].alias("_id"), F.xxhash64(documents["text"]).alias("_text_hash")]
+
+
+def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """The document rows whose identity isn't in ``gone``, with their own columns."""
+    out = documents.withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
+    return out.join(gone, same_row(out, gone), "left_anti").select(*documents.columns)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewatch.llm.common import NOT_ALPHANUMERIC, lookup, same_row, shingles, stored, with_identity, words
+from lakewatch.llm.common import NOT_ALPHANUMERIC, lookup, same_row, shingles, stored, with_identity, without, words
 from lakewatch.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -100,8 +100,7 @@ def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFram
 def drop_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     bad = contamination(spark, documents, benchmark).where("contaminated").select("_id", "_text_hash").distinct()
-    docs = documents.select("*", F.xxhash64("text").alias("_text_hash"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]) & (docs["_text_hash"] == bad["_text_hash"]), "left_anti").select(*documents.columns)
+    return without(documents, bad)
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

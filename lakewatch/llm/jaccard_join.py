@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm.common import SPACES, lookup, shingles, stored, words
+from lakewatch.llm.common import SPACES, lookup, shingles, stored, without, words
 from lakewatch.llm.components import components
 from lakewatch.session import work_root
 from lakewatch.sources.tables import read_table
@@ -130,6 +130,16 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
         "doc_id", "_text_hash", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def keep_one_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents without near-duplicates, with all their columns: of each component the smallest id stays.
+
+    Texts without words all stay.  Rows equal in id and text count as one document and stay or go together.
+    """
+    near = near_duplicates(spark, documents)
+    gone = near.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"), "_text_hash").distinct()
+    return without(documents, gone)
+
+
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return near_duplicates(spark, read_table(spark, tables, "documents")).drop("_text_hash")

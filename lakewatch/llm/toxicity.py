@@ -245,10 +245,10 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return score(documents, *model).select("doc_id", held_out().alias("held_out"), "score", "predicted", "passages")
 
 
-def drop_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not toxic, with all their columns."""
+def drop_toxic(spark: SparkSession, documents: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not toxic, with all their columns; the model learns from the labelled ``examples``."""
     ship_package(spark)
-    lexicon, offset, slope = fit(spark, documents, labels.where(~held_out()))
+    lexicon, offset, slope = fit(spark, examples, labels.where(~held_out()))
 
     @F.pandas_udf("double")
     def toxic(texts: pd.Series) -> pd.Series:
