@@ -8,14 +8,14 @@ pivots for a first division: everything would fall on the boundary.  The space i
 contains; among those the order of hashes decides.  A neighbour within 0.2 lacks at most a
 fifth of a document's shingles, so by the triangle inequality the two share some of their first
 ``first_shingles(n)``, and a document is copied to just these regions.  Documents that share
-too few of them with anyone are alone.  For the others the regions of the most frequent
-shingles are left out, as many as the bound allows.
+too few of them with anyone are alone.  The rest is divided again by all its shingles: who shares less
+than four fifths is alone too, and the others need only the regions of their rarest ones, so
+a passage that very many documents quote makes no crowded region.
 
 *Joining regions.*  Each region takes a document as pivot.  Members within 0.2 of it link to it
-and are then one component, within which nothing has to be compared.  This recurs
-with new pivots.  What is left are pairs of different components in one region; the
-distances to a common pivot, the sizes and the number of shared regions rule most of them out, and the
-rest are measured.
+and are then one component, within which nothing has to be compared.  This recurs with new
+pivots.  What is left are pairs of different components in one region; sizes and distances to a
+common pivot rule some of them out, and the rest are measured.
 
 Equal sets are one class throughout, so copies cost a row each and no pairs.
 """
@@ -31,11 +31,13 @@ from lakewatch.session import work_root
 from lakewatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-PIVOT_ROUNDS = 3
+#: How often regions are divided by new documents, and by how many regions of each document.
+PIVOT_ROUNDS = 2
+PIVOT_REGIONS = 8
 
 
 def _extra(n: Column) -> Column:
-    return F.floor(n / 40) + 1
+    return F.floor(n / 20) + 1
 
 
 def first_shingles(n: Column) -> Column:
@@ -48,14 +50,9 @@ def least_shared(n: Column) -> Column:
     return _extra(F.ceil(n * 4 / 5)).cast("int")
 
 
-def shingle_set(text: Column) -> Column:
-    """Steps to the sorted hashes of all distinct shingles are taken in ``with_sets``; this is the word array."""
-    return words(F.coalesce(text, F.lit("")), SPACES)
-
-
 def with_sets(texts: DataFrame, *keep: str) -> DataFrame:
     """Adds ``shingles``, the sorted distinct shingle hashes of column ``text``; fewer words than a shingle are one."""
-    table = texts.select(*keep, shingle_set(F.col("text")).alias("w"))
+    table = texts.select(*keep, words(F.coalesce("text", F.lit("")), SPACES).alias("w"))
     grams = F.when(F.size("w") >= SHINGLE_WORDS, F.array_distinct(shingles("w", SHINGLE_WORDS))).when(F.size("w") > 0, F.array(F.xxhash64("w")))
     return table.select(*keep, F.sort_array(F.coalesce(grams, F.array().cast("array<bigint>"))).alias("shingles"))
 
@@ -67,49 +64,54 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.withColumn("total", F.size("_a") + F.size("_b") - F.col("shared")).drop("_a", "_b")
 
 
+def shared_pivots(sets: DataFrame, pivots: str) -> DataFrame:
+    """Rows ``set_id, pivots``: of each set those of its pivots that others have too, from rare to frequent."""
+    placed = sets.select("set_id", F.explode(pivots).alias("pivot"))
+    frequency = placed.groupBy("pivot").agg(F.count("*").alias("times")).where("times > 1")
+    found = placed.join(frequency, "pivot").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("times", "pivot"))).alias("pivots"))
+    return found.select("set_id", F.col("pivots.pivot").alias("pivots"))
+
+
 def links_between(spark: SparkSession, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """All components of linked sets as ``node, root``; ``sets`` has ``set_id, n, _text_hash, first``."""
-    classes = sets.where("n >= 4").groupBy("set_id").agg(F.any_value("n").alias("n"), F.any_value("_text_hash").alias("_text_hash"), F.any_value("first").alias("first"))
-    placed = classes.select("set_id", "n", "_text_hash", F.explode("first").alias("pivot"))
-    frequency = placed.groupBy("pivot").agg(F.count("*").alias("times")).where("times > 1")
-    shared = placed.join(frequency, "pivot").groupBy("set_id").agg(
-        F.any_value("n").alias("n"), F.any_value("_text_hash").alias("_text_hash"), F.sort_array(F.collect_list(F.struct("times", "pivot"))).alias("pivots"),
-        F.any_value(first_shingles(F.col("n"))).alias("placed"))
-    # Shingles found nowhere else come first in the order of frequency; only the most frequent ones are left out.
-    kept = shared.where(F.size("pivots") >= least_shared(F.col("n")))
-    kept = kept.withColumn("pivots", F.slice("pivots", 1, F.greatest(F.lit(1), F.size("pivots") - F.floor(least_shared(F.col("n")) / 2).cast("int"))))
-    near = stored(spark, kept.select("set_id", "n", "_text_hash", F.col("pivots.pivot").alias("pivots")), "near-sets")
-
-    texts = lookup(near.select("_text_hash").distinct(), near.count())
-    wanted = documents.select("text", F.xxhash64("text").alias("_text_hash")).join(texts, "_text_hash", "left_semi").dropDuplicates(["_text_hash"])
-    known = stored(spark, with_sets(wanted, "_text_hash").join(near.select("_text_hash", "set_id"), "_text_hash").select("set_id", "shingles"), "shingle-sets")
-    regions = near.select("set_id", "n", F.explode("pivots").alias("region"))
+    sizes = sets.where("n >= 4").groupBy("set_id").agg(F.any_value("n").alias("n"), F.any_value("_text_hash").alias("_text_hash"))
+    maybe = shared_pivots(sets.where("n >= 4").groupBy("set_id").agg(F.any_value("first").alias("first")), "first").join(sizes, "set_id")
+    maybe = stored(spark, maybe.where(F.size("pivots") >= least_shared(F.col("n"))).select("set_id", "_text_hash"), "maybe-near")
 
+    # The same among those that are left, with all their shingles: a neighbour shares four fifths of them.
+    texts = lookup(maybe.select("_text_hash").distinct(), maybe.count())
+    wanted = documents.select("text", F.xxhash64("text").alias("_text_hash")).join(texts, "_text_hash", "left_semi").dropDuplicates(["_text_hash"])
+    known = stored(spark, with_sets(wanted, "_text_hash").join(maybe, "_text_hash").select("set_id", "shingles"), "shingle-sets")
+    near = shared_pivots(known, "shingles").join(known.select("set_id", F.size("shingles").alias("n")), "set_id")
+    near = stored(spark, near.where(F.size("pivots") * 5 >= F.col("n") * 4), "near-sets")
     close = "shared * 100 >= total * 80"
-    links, group, distances = None, None, None
+
+    # For a division by documents a few regions of each set do: those first in the order of hashes.
+    some = near.select("set_id", F.explode(F.slice(F.sort_array("pivots"), 1, PIVOT_REGIONS)).alias("region"))
+    measured_pairs, group = None, None
     for k in range(PIVOT_ROUNDS):
-        members = regions if group is None else regions.join(group, regions.set_id == group.node, "left").withColumn("root", F.coalesce("root", "set_id"))
-        chosen = members.groupBy("region").agg(F.min_by("set_id", F.xxhash64("set_id", F.lit(k))).alias("centre"), *([] if group is None else [F.min("root").alias("low"), F.max("root").alias("high")]))
-        members = members.join(chosen if group is None else chosen.where("low != high"), "region").where("set_id != centre")
+        members = some.withColumn("root", F.col("set_id")) if group is None else some.join(group, some.set_id == group.node, "left").select("set_id", "region", F.coalesce("root", "set_id").alias("root"))
+        centres = members.groupBy("region").agg(F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", F.lit(k))).alias("centre"))
+        met = members.join(centres, "region").where(F.col("root") != F.col("centre.root")).groupBy("set_id", "centre.set_id").count().toDF("a", "b", "count")
         # Of the pivots that a document meets, the one it shares most regions with.
-        meets = members.groupBy("set_id", "centre").count().groupBy("set_id").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
-        seen = measured(meets.select(F.col("set_id").alias("a"), F.col("centre").alias("b")), known).checkpoint()
-        distances = seen if distances is None else distances.unionByName(seen)
-        links = seen.where(close).select("a", "b") if links is None else links.unionByName(seen.where(close).select("a", "b"))
-        group = components(links)
-
-    member = near.select("set_id", "n", "pivots").join(group, near.set_id == group.node, "left").select("set_id", "n", F.coalesce("root", "set_id").alias("root"), F.explode("pivots").alias("region"))
+        nearest = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        seen = measured(nearest, known).checkpoint()
+        measured_pairs = seen if measured_pairs is None else measured_pairs.unionByName(seen)
+        group = components(measured_pairs.where(close))
+
+    # Of its shared pivots a set has at least 0.8 n in common with a neighbour, so one of the rarest must be among them.
+    rare = F.slice("pivots", 1, F.size("pivots") - F.ceil(F.col("n") * 4 / 5).cast("int") + 1)
+    member = near.select("set_id", "n", F.explode(rare).alias("region")).join(group, F.col("set_id") == group.node, "left").select("set_id", "n", "region", F.coalesce("root", "set_id").alias("root"))
     mixed = member.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("region")
     member = member.join(mixed, "region")
     x, y = (member.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "root")]) for s in "ab")
-    pairs = x.join(y, "region").where("root_a != root_b and n_a * 5 >= n_b * 4 and (n_a < n_b or n_a = n_b and set_id_a < set_id_b) and n_a <= n_b")
-    least = F.ceil(F.greatest(least_shared(F.col("n_a")), least_shared(F.col("n_b"))) / 2)
-    pairs = pairs.groupBy("set_id_a", "set_id_b", "n_a", "n_b").count().where(F.col("count") >= least).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+    pairs = x.join(y, "region").where("root_a != root_b and n_a * 5 >= n_b * 4 and (n_a < n_b or n_a = n_b and set_id_a < set_id_b)")
+    pairs = pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     # Triangle inequality: neighbours lie at distances from a common pivot that differ by 0.2 at most.
-    away = distances.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("d"))
+    away = measured_pairs.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("d"))
     apart = pairs.join(away.select(F.col("node").alias("a"), "centre", F.col("d").alias("d_a")), "a").join(away.select(F.col("node").alias("b"), "centre", F.col("d").alias("d_b")), ["b", "centre"])
     pairs = pairs.join(apart.where("abs(d_a - d_b) > 0.2000001").select("a", "b").distinct(), ["a", "b"], "left_anti")
-    return components(links.unionByName(measured(pairs, known).where(close).select("a", "b")))
+    return components(measured_pairs.where(close).select("a", "b").unionByName(measured(pairs, known).where(close).select("a", "b")))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
