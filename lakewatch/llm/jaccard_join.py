@@ -87,11 +87,13 @@ def links_between(spark: SparkSession, documents: DataFrame, sets: DataFrame) ->
     close = "shared * 100 >= total * 80"
 
     # For a division by documents a few regions of each set do: those first in the order of hashes.
-    some = near.select("set_id", F.explode(F.slice(F.sort_array("pivots"), 1, PIVOT_REGIONS)).alias("region"))
+    # The best pivot has few shingles of its own: the text that its copies were made of.
+    own = (F.col("n") - F.size("pivots")) / F.col("n")
+    some = near.select("set_id", own.alias("own"), F.explode(F.slice(F.sort_array("pivots"), 1, PIVOT_REGIONS)).alias("region"))
     measured_pairs, group = None, None
     for k in range(PIVOT_ROUNDS):
-        members = some.withColumn("root", F.col("set_id")) if group is None else some.join(group, some.set_id == group.node, "left").select("set_id", "region", F.coalesce("root", "set_id").alias("root"))
-        centres = members.groupBy("region").agg(F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", F.lit(k))).alias("centre"))
+        members = some.withColumn("root", F.col("set_id")) if group is None else some.join(group, some.set_id == group.node, "left").select("set_id", "own", "region", F.coalesce("root", "set_id").alias("root"))
+        centres = members.groupBy("region").agg(F.min_by(F.struct("set_id", "root"), F.struct(F.col("own") if k == 0 else F.lit(0), F.xxhash64("set_id", F.lit(k)))).alias("centre"))
         met = members.join(centres, "region").where(F.col("root") != F.col("centre.root")).groupBy("set_id", "centre.set_id").count().toDF("a", "b", "count")
         # Of the pivots that a document meets, the one it shares most regions with.
         nearest = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
@@ -101,11 +103,12 @@ def links_between(spark: SparkSession, documents: DataFrame, sets: DataFrame) ->
 
     # Of its shared pivots a set has at least 0.8 n in common with a neighbour, so one of the rarest must be among them.
     rare = F.slice("pivots", 1, F.size("pivots") - F.ceil(F.col("n") * 4 / 5).cast("int") + 1)
-    member = near.select("set_id", "n", F.explode(rare).alias("region")).join(group, F.col("set_id") == group.node, "left").select("set_id", "n", "region", F.coalesce("root", "set_id").alias("root"))
+    member = near.select("set_id", "n", F.size("pivots").alias("most"), F.posexplode(rare).alias("at", "region")).withColumn("most", F.col("most") - F.col("at")).join(group, F.col("set_id") == group.node, "left").select("set_id", "n", "most", "region", F.coalesce("root", "set_id").alias("root"))
     mixed = member.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("region")
     member = member.join(mixed, "region")
-    x, y = (member.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "root")]) for s in "ab")
-    pairs = x.join(y, "region").where("root_a != root_b and n_a * 5 >= n_b * 4 and (n_a < n_b or n_a = n_b and set_id_a < set_id_b)")
+    x, y = (member.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "most", "root")]) for s in "ab")
+    # Neighbours share four ninths of their sizes together, and no more than the shared pivots from their first common one on.
+    pairs = x.join(y, "region").where("root_a != root_b and n_a * 5 >= n_b * 4 and (n_a < n_b or n_a = n_b and set_id_a < set_id_b) and least(most_a, most_b) * 9 >= (n_a + n_b) * 4")
     pairs = pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     # Triangle inequality: neighbours lie at distances from a common pivot that differ by 0.2 at most.
     away = measured_pairs.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("d"))
