@@ -25,6 +25,8 @@ from lakewatch.sources.tables import read_table
 
 #: Lines with fewer different words repeat by chance and stay.
 LEAST_WORDS = 5
+#: From this size on only a quarter of the words is summarised, else most bits are set.
+LONG = 96
 #: Places of the table of word counts.
 COUNTERS = 1 << 18
 
@@ -69,7 +71,8 @@ def prefixes(sets: DataFrame, counts: np.ndarray) -> DataFrame:
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             starts = np.cumsum(sizes) - sizes
             owner = np.repeat(np.arange(len(ids)), sizes)
-            bit = np.uint64(1) << (tokens & 63).astype(np.uint64)
+            told = (sizes[owner] < LONG) | ((tokens >> 8) & 3 == 0)
+            bit = np.where(told, np.uint64(1) << (tokens & 63).astype(np.uint64), np.uint64(0))
             half = (tokens >> 6) & 1
             bits = [np.bitwise_or.reduceat(np.where(half == k, bit, np.uint64(0)), starts).view(np.int64) for k in (0, 1)]
             # One number orders by line, then rarity; ties go by the word.
@@ -88,8 +91,10 @@ def _could_be_similar() -> Column:
     total = F.col("x.n") + F.col("y.n")
     best = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     apart = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) + F.bit_count(F.col("x.more").bitwiseXOR(F.col("y.more")))
-    sizes = (F.col("x.n") * 5 >= F.col("y.n") * 4) & (F.col("y.n") * 5 >= F.col("x.n") * 4)
-    return (F.col("x.set_id") < F.col("y.set_id")) & sizes & (best * 9 >= total * 4) & (apart * 9 <= total)
+    alike = (apart * 9 <= total) | ((F.col("x.n") < LONG) & (F.col("y.n") >= LONG))
+    sizes = F.expr("(x.n < y.n or x.n = y.n and x.set_id < y.set_id) and x.n * 5 >= y.n * 4")
+    # The smaller set lacks at most a ninth of its words in the larger one.
+    return sizes & (F.col("x.at") * 9 <= F.col("x.n")) & (best * 9 >= total * 4) & alike
 
 
 def similar_sets(spark: SparkSession, sets: DataFrame) -> DataFrame:
