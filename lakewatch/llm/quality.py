@@ -59,14 +59,14 @@ def text_counts(documents: DataFrame) -> DataFrame:
     base = documents.select(
         "doc_id", "lang",
         words(text, SPACES, fold=False).alias("w"),
-        F.filter(words(text, NOT_ALPHANUMERIC), lambda w: w.isin(known)).alias("common"),
-        F.size(words(text, NOT_ALPHANUMERIC)).alias("n_tokens"),
+        words(text, NOT_ALPHANUMERIC).alias("t"),
         lines.alias("lines"),
         F.length(text).alias("n_characters"),
         _without(text, SPACES).cast("long").alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
         *[(F.length(text) - _without(text, c)).alias(f"c_{k}") for k, c in CHARACTER_CLASSES.items()],
     )
+    base = base.withColumns({"common": F.filter("t", lambda w: w.isin(known)), "n_tokens": F.size("t")}).drop("t")
     kept = ["doc_id", "lang", "n_tokens", "n_characters", "word_chars", "n_symbols", *[f"c_{k}" for k in CHARACTER_CLASSES]]
     base = base.select(
         *kept,
