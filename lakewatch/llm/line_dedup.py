@@ -27,6 +27,8 @@ from lakewatch.sources.tables import read_table
 LEAST_WORDS = 5
 #: From this size on only a quarter of the words is summarised, else most bits are set.
 LONG = 96
+#: How many single candidates are tried before all others.
+TRIALS = 2
 #: Places of the table of word counts.
 COUNTERS = 1 << 18
 
@@ -97,16 +99,32 @@ def _could_be_similar() -> Column:
     return sizes & (F.col("x.at") * 9 <= F.col("x.n")) & (best * 9 >= total * 4) & alike
 
 
-def similar_sets(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of different sets with a similarity of at least 0.8."""
+def matched_earlier(spark: SparkSession, sets: DataFrame, first: DataFrame) -> DataFrame:
+    """The ``set_id`` of every set that is similar to one with an earlier first line; ``first`` has ``set_id, first``.
+
+    One earlier match is enough, so each set is measured against one candidate at a time, the
+    same for a whole group of copies where possible.  Only what finds no match so meets all its candidates.
+    """
     rare = prefixes(sets, word_counts(sets)).repartition("word").dropDuplicates(["word", "set_id"])
-    pairs = rare.alias("x").join(rare.alias("y"), F.expr("x.word = y.word") & _could_be_similar()).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    pairs = stored(spark, pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    known = sets.select("set_id", "tokens").join(lookup(wanted, 2 * pairs.count()), "set_id", "left_semi").dropDuplicates(["set_id"])
-    one, two = (known.select(F.col("set_id").alias(x), F.col("tokens").alias(f"_{x}")) for x in "ab")
-    both = pairs.join(one, "a").join(two, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
-    return both.where("shared * 9 >= (size(_a) + size(_b)) * 4").select("a", "b")
+    pairs = rare.alias("x").join(rare.alias("y"), F.expr("x.word = y.word") & _could_be_similar()).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    one, two = (first.select(F.col("set_id").alias(x), F.col("first").alias(f"_{x}")) for x in "ab")
+    a_first = F.col("_a") < F.col("_b")
+    pairs = pairs.join(one, "a").join(two, "b").select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"))
+    pairs = stored(spark, pairs, "line-pairs")
+    wanted = pairs.select(F.col("later").alias("set_id")).union(pairs.select("earlier")).distinct()
+    known = stored(spark, sets.select("set_id", "tokens").join(lookup(wanted, 2 * pairs.count()), "set_id", "left_semi").dropDuplicates(["set_id"]), "line-words")
+
+    def similar(some: DataFrame) -> DataFrame:
+        one, two = (known.select(F.col("set_id").alias(x), F.col("tokens").alias(f"_{x}")) for x in ("later", "earlier"))
+        both = some.join(one, "later").join(two, "earlier")
+        return both.where(F.size(F.array_intersect("_later", "_earlier")) * 9 >= (F.size("_later") + F.size("_earlier")) * 4).select("later").distinct()
+
+    matched = None
+    for k in range(TRIALS):
+        left = pairs if matched is None else pairs.join(matched, "later", "left_anti")
+        found = similar(left.groupBy("later").agg(F.min_by("earlier", F.xxhash64("earlier", F.lit(k))).alias("earlier")))
+        matched = stored(spark, found if matched is None else matched.union(found), "line-matches")
+    return matched.union(similar(pairs.join(matched, "later", "left_anti"))).select(F.col("later").alias("set_id"))
 
 
 def later_matches(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -115,11 +133,10 @@ def later_matches(spark: SparkSession, documents: DataFrame) -> DataFrame:
     sets = stored(spark, line_sets(documents), "line-sets")
     place = F.struct("_id", "_text_hash", "line")
     first = sets.groupBy("set_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    pairs = similar_sets(spark, sets)
-    both = pairs.union(pairs.select("b", "a"))
-    earlier = both.join(first.select(F.col("set_id").alias("b"), "first"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("first").alias("other"))
-    repeated = first.join(earlier, "set_id", "left").where("first != last or other < first").select("set_id", F.least("first", "other").alias("kept"))
-    return sets.select("_id", "_text_hash", "line", "set_id").join(repeated, "set_id").where(place > F.col("kept")).select("_id", "_text_hash", "line")
+    matched = matched_earlier(spark, sets, first.select("set_id", "first")).withColumn("matched", F.lit(True))
+    repeated = first.join(matched, "set_id", "left").where("first != last or matched").select("set_id", "first", "matched")
+    again = F.coalesce("matched", F.lit(False)) | (place > F.col("first"))
+    return sets.select("_id", "_text_hash", "line", "set_id").join(repeated, "set_id").where(again).select("_id", "_text_hash", "line")
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
