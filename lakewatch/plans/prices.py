@@ -9,6 +9,8 @@ partition grows with the number of snapshot rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -220,7 +222,8 @@ def price_outliers(spark: SparkSession, root: str, factor: float = 5.0) -> DataF
     med = d.filter(F.col("_pos") == F.ceil(F.col("_n") / 2)).select(*g, F.col("price").alias("median"))
     j = d.join(med, g).filter(F.col("median") > 0)
     ratio = F.col("price").cast("double") / F.col("median").cast("double")
-    return j.filter((ratio > factor) | (ratio < 1.0 / factor)).select(
+    times = F.lit(Decimal(str(factor)))  # in decimals, so a price of exactly that factor is no outlier
+    return j.filter((F.col("price") > F.col("median") * times) | (F.col("price") * times < F.col("median"))).select(
         "retailer", "categoria", "subcategoria", "product", "day", "price", "median", ratio.alias("ratio")
     )
 
