@@ -22,6 +22,14 @@ def to_day(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def to_calendar_day(text: Column) -> Column:
+    """Year, month and day of a text as a date; month and day may have one digit or be missing.
+
+    White space around it and a time after the day are ignored.  Everything else gives NULL.
+    """
+    return F.when(text.rlike(r"(?s)^\s*\d{4}(-\d{1,2}(-\d{1,2}([T ].*)?)?)?\s*\z"), text.try_cast("date"))
+
+
 def to_integer(text: Column) -> Column:
     """Text made only of an optional sign and digits to a long, else NULL."""
     return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("long"))

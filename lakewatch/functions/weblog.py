@@ -2,8 +2,7 @@
 
 A line ``IP - USER [dd/Mon/yyyy:HH:mm:ss +zzzz] "METHOD PATH PROTO" STATUS BYTES "REF" "AGENT"``
 is cut into fields on single spaces, except that a field opening with a double quote
-runs to the next double quote (or the end of the line) and loses its quotes.  One
-``regexp_extract_all`` does the cut, so the parse stays inside whole-stage codegen.
+runs to the next double quote (or the end of the line) and loses its quotes.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ FIELD_RE = r' ("[^"]*"?|[^ "][^ ]*|)'
 # English month abbreviations, in calendar order.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-LOG_TIME_RE = r"^\[?(\d{2})/([A-Za-z]{3})/(\d{4}):([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
-STRICT_LOG_TIME_RE = r"^\[(\d{2})/([A-Za-z]{3})/(\d{4}):([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
-OFFSET_RE = r"^([+-])(\d{2})(\d{2})\]?$"
+LOG_TIME_RE = r"^\[?(\d{2})/([A-Za-z]{3})/(\d{4}):([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+STRICT_LOG_TIME_RE = r"^\[(\d{2})/([A-Za-z]{3})/(\d{4}):([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+OFFSET_RE = r"^[+-]\d{4}\]?\z"
 
 # Statuses that always raise an alert and count as errors in client reports.
 ERROR_STATUSES = ["401", "403", "404", "500", "502", "503"]
@@ -52,75 +51,71 @@ def _month_number(name: Column) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(name)).cast("int")
 
 
-def _time_parts(text: Column, pattern: str):
-    day = F.regexp_extract(text, pattern, 1).try_cast("int")
-    month = _month_number(F.regexp_extract(text, pattern, 2))
-    year = F.regexp_extract(text, pattern, 3).try_cast("int")
-    hour = F.regexp_extract(text, pattern, 4).try_cast("int")
-    minute = F.regexp_extract(text, pattern, 5).try_cast("int")
-    second = F.regexp_extract(text, pattern, 6).try_cast("int")
-    ok = text.rlike(pattern)
-    return ok, (year, month, day, hour, minute, second)
+def wall_seconds(text: Column, strict: bool = False) -> Column:
+    """``[dd/Mon/yyyy:HH:mm:ss`` as seconds since 1970 on the clock it was written by, NULL when invalid.
 
+    One pattern checks the text; its parts then stand at fixed places.
+    """
+    clock = F.right(text, F.lit(20))
+
+    def part(at: int, size: int) -> Column:
+        return F.substring(clock, at, size).try_cast("int")
 
-def local_log_time(text: Column, strict: bool = False) -> Column:
-    """``[dd/MMM/yyyy:HH:mm:ss`` as a wall-clock TIMESTAMP_NTZ, NULL when invalid."""
-    pattern = STRICT_LOG_TIME_RE if strict else LOG_TIME_RE
-    ok, (y, mo, d, h, mi, s) = _time_parts(text, pattern)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    month = _month_number(F.substring(clock, 4, 3))
+    wall = F.try_make_timestamp(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2), F.lit("UTC"))
+    return F.when(text.rlike(STRICT_LOG_TIME_RE if strict else LOG_TIME_RE), F.unix_seconds(wall))
 
 
-def log_date(text: Column) -> Column:
-    """The day as written in the time field (the zone offset is not applied)."""
-    return local_log_time(text).cast("date")
+def written_date(wall: Column) -> Column:
+    """The day of :func:`wall_seconds`: as written, the zone offset is not applied."""
+    return F.date_from_unix_date(F.floor(wall / 86400).cast("int"))
 
 
 def offset_seconds(text: Column) -> Column:
     """``+hhmm``/``-hhmm`` (optional trailing ']') as signed seconds east of UTC."""
-    sign = F.when(F.regexp_extract(text, OFFSET_RE, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(text, OFFSET_RE, 2).try_cast("int")
-    minutes = F.regexp_extract(text, OFFSET_RE, 3).try_cast("int")
+    sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    hours, minutes = F.substring(text, 2, 2).try_cast("int"), F.substring(text, 4, 2).try_cast("int")
     return F.when(text.rlike(OFFSET_RE), sign * (hours * 3600 + minutes * 60))
 
 
-def event_time(time_text: Column, offset_text: Column) -> Column:
-    """The instant of a log time: local wall-clock time minus its offset, as TIMESTAMP."""
-    ok, (y, mo, d, h, mi, s) = _time_parts(time_text, LOG_TIME_RE)
-    wall = F.when(ok, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
-    return F.timestamp_seconds(F.unix_seconds(wall) - offset_seconds(offset_text))
-
-
-_REQUEST_RE = r"^([^ ]*) (.*) ([^ ]*)$"
+def event_time(wall: Column, offset_text: Column) -> Column:
+    """The instant of :func:`wall_seconds`: local time minus its offset, as TIMESTAMP."""
+    return F.timestamp_seconds(wall - offset_seconds(offset_text))
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
+def parse_access_lines(lines: DataFrame, **more: int) -> DataFrame:
     """Typed request fields for each (segment, line_no, line) row.
 
     Columns: segment, line_no, client, user, fecha, event_ts, method, path, protocol,
     status, bytes, referrer, agent, ip_number.  Missing or unparseable parts are NULL.
+    ``more`` names further fields by their place in the line, for logs that append some.
     """
     fields = lines.select("segment", "line_no", log_fields(F.col("line")).alias("_f"))
+    fields = fields.withColumn("_wall", wall_seconds(F.get(F.col("_f"), 3)))
 
     def f(i: int) -> Column:
         return F.get(F.col("_f"), i)
 
     request = f(5)
-    has_parts = request.rlike(_REQUEST_RE)
+    has_parts = request.like("% % %")
+    method, protocol = F.substring_index(request, " ", 1), F.substring_index(request, " ", -1)
+    path = F.substring(request, F.length(method) + 2, F.length(request) - F.length(method) - F.length(protocol) - 2)
     return fields.select(
         "segment",
         "line_no",
         f(0).alias("client"),
         f(2).alias("user"),
-        log_date(f(3)).alias("fecha"),
-        event_time(f(3), f(4)).alias("event_ts"),
-        F.when(has_parts, F.regexp_extract(request, _REQUEST_RE, 1)).alias("method"),
-        F.when(has_parts, F.regexp_extract(request, _REQUEST_RE, 2)).alias("path"),
-        F.when(has_parts, F.regexp_extract(request, _REQUEST_RE, 3)).alias("protocol"),
+        written_date(F.col("_wall")).alias("fecha"),
+        event_time(F.col("_wall"), f(4)).alias("event_ts"),
+        F.when(has_parts, method).alias("method"),
+        F.when(has_parts, path).alias("path"),
+        F.when(has_parts, protocol).alias("protocol"),
         f(6).alias("status"),
         f(7).try_cast("long").alias("bytes"),
         f(8).alias("referrer"),
         f(9).alias("agent"),
         ip_number(f(0)).alias("ip_number"),
+        *[f(place).alias(name) for name, place in more.items()],
     )
 
 

@@ -1,74 +1,50 @@
 """Joining points to closed numeric ranges (IPv4 address to CIDR block) without a nested loop.
 
 Spark plans a bare ``BETWEEN`` join as a nested loop over both sides.  Here every
-range is exploded over the fixed-width buckets it touches (``n >> shift``) and each
+range is repeated for each fixed-width bucket it touches (``n >> SHIFT``) and each
 point gets its single bucket, so the join is an equi-join on the bucket plus the
 range test as a residual condition.  A point has one bucket, so no pair repeats, and
 a left join keeps points with no range.
 
-The range side is a geolocation dimension whose size does not grow with traffic;
-it is broadcast after its exploded row count is checked, so the point side streams
-through a hash join without any shuffle.  Past the limit the join shuffles both
-sides on the bucket and relies on adaptive skew handling for busy buckets.
+Neither join carries a hint: Spark broadcasts the ranges if their size in bytes is within
+``spark.sql.autoBroadcastJoinThreshold``, and else shuffles both sides on the bucket, where
+adaptive execution splits busy buckets.  Ranges stored with their buckets have a known size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHIFT = 16
-MAX_BROADCAST_ROWS = 2_000_000
+SHIFT = 16
+BUCKET = "range_bucket"
 
 
-def bucketed_ranges(ranges: DataFrame, start: str, end: str, shift: int = DEFAULT_SHIFT, key: str = "_rj_key") -> DataFrame:
-    """One row per (range, bucket touched). A /8 block at shift 16 touches 256 buckets."""
-    return ranges.withColumn(
-        key, F.explode(F.sequence(F.shiftright(F.col(start), shift), F.shiftright(F.col(end), shift)))
-    )
+def bucketed_ranges(ranges: DataFrame, start: str, end: str) -> DataFrame:
+    """One row per range and bucket touched, numbered in ``range_bucket``. A /8 block touches 256."""
+    return ranges.withColumn(BUCKET, F.explode(F.sequence(F.shiftright(F.col(start), SHIFT), F.shiftright(F.col(end), SHIFT))))
 
 
-def should_broadcast(keyed: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Size check for the exploded range side (a count over a small dimension)."""
-    return keyed.limit(max_rows + 1).count() <= max_rows
-
-
-def range_join(points: DataFrame, point: Column | str, ranges: DataFrame, start: str, end: str,
-               how: str = "left", shift: int = DEFAULT_SHIFT, broadcast: bool | None = None) -> DataFrame:
+def range_join(points: DataFrame, point: str, ranges: DataFrame, start: str, end: str, how: str = "left") -> DataFrame:
     """Rows of ``points`` joined to every range with ``start <= point <= end``.
 
     ``how`` is 'left' (unmatched points kept once with NULL range columns) or 'inner'.
     The result has the columns of both sides; range column names must not clash.
+    ``ranges`` may already come from :func:`bucketed_ranges`.
     """
-    pcol = F.col(point) if isinstance(point, str) else point
-    keyed = bucketed_ranges(ranges, start, end, shift, "_rj_rkey")
-    if broadcast is None:
-        broadcast = should_broadcast(keyed)
-    left = points.withColumn("_rj_pkey", F.shiftright(pcol, shift)).withColumn("_rj_point", pcol)
-    right = F.broadcast(keyed) if broadcast else keyed
-    cond = (F.col("_rj_pkey") == F.col("_rj_rkey")) & (F.col("_rj_point") >= F.col(start)) & (
-        F.col("_rj_point") <= F.col(end)
-    )
-    return left.join(right, cond, how).drop("_rj_pkey", "_rj_rkey", "_rj_point")
+    right = ranges if BUCKET in ranges.columns else bucketed_ranges(ranges, start, end)
+    inside = (F.shiftright(F.col(point), SHIFT) == F.col(BUCKET)) & F.col(point).between(F.col(start), F.col(end))
+    return points.join(right, inside, how).drop(BUCKET)
 
 
-def overlap_join(left: DataFrame, lstart: str, lend: str, right: DataFrame, rstart: str, rend: str,
-                 shift: int = DEFAULT_SHIFT, broadcast: bool | None = None) -> DataFrame:
+def overlap_join(left: DataFrame, lstart: str, lend: str, right: DataFrame, rstart: str, rend: str) -> DataFrame:
     """Pairs of ranges from both sides sharing at least one point, each pair once.
 
     Both sides are bucketed; a pair meets in every bucket both touch, so it is kept
     only in the bucket holding the start of the overlap.
     """
-    lk = bucketed_ranges(left, lstart, lend, shift, "_ov_lkey")
-    rk = bucketed_ranges(right, rstart, rend, shift, "_ov_rkey")
-    if broadcast is None:
-        broadcast = should_broadcast(rk)
-    rk = F.broadcast(rk) if broadcast else rk
-    lo = F.greatest(F.col(lstart), F.col(rstart))
-    cond = (
-        (F.col("_ov_lkey") == F.col("_ov_rkey"))
-        & (F.col(lstart) <= F.col(rend))
-        & (F.col(rstart) <= F.col(lend))
-        & (F.shiftright(lo, shift) == F.col("_ov_lkey"))
-    )
-    return lk.join(rk, cond, "inner").drop("_ov_lkey", "_ov_rkey")
+    one = bucketed_ranges(left, lstart, lend).withColumnRenamed(BUCKET, "_left_bucket")
+    two = bucketed_ranges(right, rstart, rend)
+    first = F.greatest(F.col(lstart), F.col(rstart))
+    meet = (F.col(lstart) <= F.col(rend)) & (F.col(rstart) <= F.col(lend)) & (F.shiftright(first, SHIFT) == F.col(BUCKET))
+    return one.join(two, (F.col("_left_bucket") == F.col(BUCKET)) & meet).drop("_left_bucket", BUCKET)

@@ -2,8 +2,9 @@
 ``silence_s`` seconds after the last event that passed.
 
 Each decision depends on the last *passed* event, so neither ``lag`` nor a session
-window computes it.  The batch form stays exact and parallel for a key holding a
-large share of all events:
+window computes it.  Of a key's events in one second only the first can pass, so the
+others go before anything else; a key then has at most 86,400 events a day, however
+much traffic it sends.  The rest stays exact and parallel for a busy key:
 
 1. Events are grouped by (key, chunk), a chunk being ``chunk_s`` seconds of event
    time.  For each chunk a vectorised pass computes a *transfer table*: for every
@@ -14,8 +15,7 @@ large share of all events:
    actual entry threshold.
 3. Each (key, chunk) is replayed from its threshold and emits the passed events.
 
-No group ever holds more than one chunk of one key.  The streaming form keeps the
-last passed time per key in checkpointed state.
+No group ever holds more than one chunk of one key.
 """
 
 from __future__ import annotations
@@ -152,7 +152,9 @@ def throttle(df: DataFrame, key: str, ts: str, silence_s: int = 600, order: tupl
     order = list(order)
     ship_package(df.sparkSession)
     ev = df.filter(F.col(ts).isNotNull() & F.col(key).isNotNull())
-    ev = ev.withColumn("_thr_k", F.col(key)).withColumn("_thr_t", F.unix_seconds(F.col(ts)))
+    ev = ev.groupBy(F.col(key).alias("_thr_k"), F.unix_seconds(F.col(ts)).alias("_thr_t")).agg(
+        F.min_by(F.struct(*df.columns), F.struct(ts, *order)).alias("_first")
+    ).select("_thr_k", "_thr_t", "_first.*")
     ev = ev.withColumn("_thr_c", F.floor(F.col("_thr_t") / chunk_s).cast("long"))
     key_type = df.schema[key].dataType
 
@@ -179,29 +181,3 @@ def throttle(df: DataFrame, key: str, ts: str, silence_s: int = 600, order: tupl
         lambda it: _replay_partition(it, silence_s), out_schema
     )
     return passed.drop("_thr_k", "_thr_c", "_thr_t")
-
-
-def throttle_state_step(silence_s: int, order: tuple[str, ...] = ()):
-    """A function for ``applyInPandasWithState``: the state holds one key's last passed second.
-
-    All of a key's rows in the micro-batch are sorted together before the fold.
-    Rows earlier than or within the silence of the stored time are suppressed.
-    """
-    order = list(order)
-
-    def step(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["_thr_t", *order], kind="mergesort").reset_index(drop=True)
-        t = pdf["_thr_t"].to_numpy(dtype=np.int64)
-        last = int(state.get[0]) if state.exists else None
-        i = 0 if last is None else int(np.searchsorted(t, last + silence_s, side="right"))
-        keep = []
-        while i < len(t):
-            keep.append(i)
-            last = int(t[i])
-            i = int(np.searchsorted(t, t[i] + silence_s, side="right"))
-        if last is not None:
-            state.update((last,))
-        yield pdf.iloc[keep].drop(columns=["_thr_t"])
-
-    return step

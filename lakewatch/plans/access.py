@@ -2,28 +2,28 @@
 
 All reports start from :func:`access_requests`: each delivered (segment, line_no)
 position once, parsed.  The parse runs before the de-duplication, so the shuffle that
-removes re-delivered rows carries only the parsed columns a report uses (Catalyst
-prunes the rest), never the raw multi-kilobyte line.
+removes re-delivered rows carries only the parsed columns a report names, never the
+raw multi-kilobyte line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewatch.functions.weblog import (
     is_client_or_server_error,
     is_error_status,
     is_server_error,
-    local_log_time,
     log_fields,
     parse_access_lines,
     path_without_query,
     STRICT_LOG_TIME_RE,
     strip_cr,
+    wall_seconds,
 )
 from lakewatch.operators.ordered import running_max, sessionize, top_k, utc_date, utc_floor
-from lakewatch.sources.tables import ACCESS_LINES, read_table
+from lakewatch.sources.tables import ACCESS_LINES, TIMED_LINES, read_table
 
 # Self-declared automated agents contain one of these words, ignoring case.
 AUTOMATED_AGENT_WORDS = ["bot", "crawl", "spider", "scan"]
@@ -38,14 +38,17 @@ def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     return parse_access_lines(access_lines(spark, root))
 
 
-def access_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed requests, each (segment, line_no) once: re-delivered rows are identical copies."""
-    return parse_access_log(spark, root).dropDuplicates(["segment", "line_no"])
+def access_requests(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Each (segment, line_no) once with the named parsed columns.
+
+    Re-delivered rows are identical copies, so ``distinct`` removes them by hashing, without a sort.
+    """
+    return parse_access_log(spark, root).select("segment", "line_no", *columns).distinct()
 
 
 def requests_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Requests, server errors and bytes per UTC hour of event time."""
-    r = access_requests(spark, root).filter(F.col("event_ts").isNotNull())
+    r = access_requests(spark, root, "event_ts", "status", "bytes").filter(F.col("event_ts").isNotNull())
     return r.groupBy(utc_floor(F.col("event_ts"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_server_error(F.col("status")), 1)).alias("server_errors"),
@@ -55,7 +58,7 @@ def requests_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def status_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Requests per day and status text (a NULL status is its own group)."""
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull())
+    r = access_requests(spark, root, "fecha", "status").filter(F.col("fecha").isNotNull())
     return r.groupBy("fecha", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -65,7 +68,7 @@ def _paths(r: DataFrame) -> DataFrame:
 
 def top_paths(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most requested paths (query strings removed) with distinct clients."""
-    r = _paths(access_requests(spark, root)).filter(F.col("path").isNotNull())
+    r = _paths(access_requests(spark, root, "path", "client")).filter(F.col("path").isNotNull())
     counts = r.groupBy("path").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("distinct_clients")
     )
@@ -75,7 +78,7 @@ def top_paths(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def top_clients(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k busiest client texts with error counts and first and last request times."""
-    r = access_requests(spark, root).filter(F.col("client").isNotNull())
+    r = access_requests(spark, root, "client", "status", "event_ts").filter(F.col("client").isNotNull())
     counts = r.groupBy("client").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_error_status(F.col("status")), 1)).alias("errors"),
@@ -88,7 +91,7 @@ def top_clients(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def unique_clients_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Requests and exact distinct client texts per day."""
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull())
+    r = access_requests(spark, root, "fecha", "client").filter(F.col("fecha").isNotNull())
     return r.groupBy("fecha").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("distinct_clients")
     )
@@ -99,7 +102,7 @@ def approx_unique_clients_by_day(spark: SparkSession, root: str, rsd: float = 0.
 
     Each task merges fixed-size sketches, so memory per day does not grow with traffic.
     """
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull())
+    r = access_requests(spark, root, "fecha", "client").filter(F.col("fecha").isNotNull())
     return r.groupBy("fecha").agg(
         F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("client", rsd).alias("est_clients")
     )
@@ -107,7 +110,7 @@ def approx_unique_clients_by_day(spark: SparkSession, root: str, rsd: float = 0.
 
 def error_rate_by_path(spark: SparkSession, root: str, min_requests: int = 10) -> DataFrame:
     """Share of 4xx/5xx responses per path, for paths with at least ``min_requests`` lines."""
-    r = _paths(access_requests(spark, root)).filter(F.col("path").isNotNull())
+    r = _paths(access_requests(spark, root, "path", "status")).filter(F.col("path").isNotNull())
     counts = r.groupBy("path").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_client_or_server_error(F.col("status")), 1)).alias("errors"),
@@ -119,7 +122,7 @@ def error_rate_by_path(spark: SparkSession, root: str, min_requests: int = 10) -
 
 def scanner_clients(spark: SparkSession, root: str, min_paths: int = 10) -> DataFrame:
     """Clients that got 404 on at least ``min_paths`` distinct paths in a day."""
-    r = _paths(access_requests(spark, root)).filter(F.col("fecha").isNotNull() & F.col("client").isNotNull())
+    r = _paths(access_requests(spark, root, "fecha", "client", "path", "status")).filter(F.col("fecha").isNotNull() & F.col("client").isNotNull())
     is404 = F.col("status") == "404"
     counts = r.groupBy("fecha", "client").agg(
         F.count_distinct(F.when(is404, F.col("path"))).alias("distinct_404_paths"),
@@ -131,7 +134,7 @@ def scanner_clients(spark: SparkSession, root: str, min_paths: int = 10) -> Data
 
 def client_sessions(spark: SparkSession, root: str, gap_s: int = 1800) -> DataFrame:
     """Per-client sessions split by more than ``gap_s`` seconds of inactivity."""
-    r = _paths(access_requests(spark, root)).filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
+    r = _paths(access_requests(spark, root, "client", "event_ts", "path")).filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
     r = r.select("client", "event_ts", "path", "segment", "line_no")
     numbered = sessionize(r, "client", "event_ts", gap_s, tie_cols=("segment", "line_no"))
     return numbered.groupBy("client", "session_no").agg(
@@ -156,7 +159,7 @@ def session_stats_by_day(spark: SparkSession, root: str, gap_s: int = 1800) -> D
 
 def first_seen_clients(spark: SparkSession, root: str) -> DataFrame:
     """Clients seen for the first time per UTC day, with that day's requests."""
-    r = access_requests(spark, root).filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
+    r = access_requests(spark, root, "client", "event_ts").filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
     firsts = (
         r.groupBy("client").agg(F.min("event_ts").alias("first"))
         .groupBy(utc_date(F.col("first")).alias("day")).agg(F.count(F.lit(1)).alias("new_clients"))
@@ -167,7 +170,7 @@ def first_seen_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def bot_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Share of requests per day whose agent declares itself automated."""
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull())
+    r = access_requests(spark, root, "fecha", "agent").filter(F.col("fecha").isNotNull())
     pattern = "|".join(AUTOMATED_AGENT_WORDS)
     automated = F.lower(F.col("agent")).rlike(pattern) & (F.col("agent") != "-")
     return r.groupBy("fecha").agg(
@@ -177,7 +180,7 @@ def bot_share_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def referrer_hosts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k referring hosts (lower-cased, from 'scheme://host') sending most requests."""
-    r = access_requests(spark, root)
+    r = access_requests(spark, root, "referrer")
     host = F.lower(F.regexp_extract(F.col("referrer"), r"://([^/?#:]*)", 1))
     hosts = r.filter(F.col("referrer").contains("://")).select(host.alias("host")).filter(F.col("host") != "")
     counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
@@ -186,25 +189,25 @@ def referrer_hosts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def method_mix_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Requests per day and HTTP method as written (NULL method is its own group)."""
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull())
+    r = access_requests(spark, root, "fecha", "method").filter(F.col("fecha").isNotNull())
     return r.groupBy("fecha", "method").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def heavy_hitter_paths(spark: SparkSession, root: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Paths holding more than ``phi`` of all requests with a path.
 
-    Counts are exact (map-side partial counts, then one shuffle of per-path totals),
-    which meets any error bound ``eps``; the total is a scalar subquery.
+    Counts are exact, which meets any error bound ``eps``.  The total is the sum of the
+    counts per path; both uses of the counts share one shuffle of the log.
     """
-    r = _paths(access_requests(spark, root)).filter(F.col("path").isNotNull())
+    r = _paths(access_requests(spark, root, "path")).filter(F.col("path").isNotNull())
     counts = r.groupBy("path").agg(F.count(F.lit(1)).alias("est_requests"))
-    total = r.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_requests")).scalar()
     return counts.filter(F.col("est_requests") > F.lit(phi) * total)
 
 
 def response_bytes_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per day, the count of byte values and approximate 50th, 90th and 99th percentiles."""
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull() & F.col("bytes").isNotNull())
+    r = access_requests(spark, root, "fecha", "bytes").filter(F.col("fecha").isNotNull() & F.col("bytes").isNotNull())
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return r.groupBy("fecha").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "fecha", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
@@ -237,13 +240,13 @@ def malformed_log_lines(spark: SparkSession, root: str) -> DataFrame:
         & F.coalesce(F.get(f, 6).rlike(r"^\d{3}$"), F.lit(False))
         & F.coalesce(F.get(f, 7).rlike(r"^\d+$"), F.lit(False))
     )
-    valid_time = local_log_time(F.get(f, 3), strict=True).isNotNull()
+    valid_time = wall_seconds(F.get(f, 3), strict=True).isNotNull()
     return lines.filter(~(well & F.coalesce(valid_time, F.lit(False)))).select("segment", "line_no", "line")
 
 
 def late_lines(spark: SparkSession, root: str, slack_s: int = 600) -> DataFrame:
     """Lines whose event time is more than ``slack_s`` before the latest earlier line of their file."""
-    r = access_requests(spark, root).select("segment", "line_no", "event_ts")
+    r = access_requests(spark, root, "event_ts")
     r = r.withColumn("_t", F.unix_seconds("event_ts"))
     r = running_max(r, "segment", "line_no", "_t", "_before")
     late = r.filter(F.col("_t").isNotNull() & (F.col("_before") - F.col("_t") > slack_s))
@@ -252,7 +255,7 @@ def late_lines(spark: SparkSession, root: str, slack_s: int = 600) -> DataFrame:
 
 def error_spike_days(spark: SparkSession, root: str, min_errors: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Days whose 5xx count exceeds the previous seven days' mean by ``sigmas`` deviations."""
-    r = access_requests(spark, root).filter(F.col("fecha").isNotNull())
+    r = access_requests(spark, root, "fecha", "status").filter(F.col("fecha").isNotNull())
     daily = r.groupBy("fecha").agg(F.count(F.when(is_server_error(F.col("status")), 1)).alias("errors"))
     span = daily.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("fecha"))
@@ -270,6 +273,29 @@ def error_spike_days(spark: SparkSession, root: str, min_errors: int = 10, sigma
     ).select("fecha", "errors", "mean", "stddev")
 
 
+def slow_paths_by_day(spark: SparkSession, root: str, slow_ms: int = 1000) -> DataFrame:
+    """Paths whose 95th percentile of request durations on a day is at least ``slow_ms``.
+
+    Percentiles are observed values, found by counting requests per millisecond, so a busy
+    path holds no more rows than it has different durations.
+    """
+    r = _paths(parse_access_lines(read_table(spark, root, TIMED_LINES), duration=10))
+    r = r.select("segment", "line_no", "fecha", "path", "duration").distinct().filter(
+        F.col("fecha").isNotNull() & F.col("path").isNotNull() & F.col("duration").rlike(r"^\d+\.\d{3}\z")
+    )
+    ms = F.replace("duration", F.lit("."), F.lit("")).try_cast("long")
+    counts = r.groupBy("fecha", "path", ms.alias("ms")).agg(F.count(F.lit(1)).alias("n"))
+    path = Window.partitionBy("fecha", "path")
+    counts = counts.withColumn("_upto", F.sum("n").over(path.orderBy("ms"))).withColumn("_all", F.sum("n").over(path))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("ms")))
+
+    return counts.groupBy("fecha", "path").agg(
+        F.sum("n").alias("requests"), percentile(50).alias("p50_ms"), percentile(95).alias("p95_ms"), F.max("ms").alias("max_ms")
+    ).filter(F.col("p95_ms") >= slow_ms)
+
+
 # Reference SQL (DuckDB dialect) stating what the reports above return, used to test
 # them.  ``requests`` holds each (segment, line_no) once with the parsed fields.
 REQUESTS_SQL_CTE = r"""

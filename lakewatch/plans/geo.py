@@ -7,12 +7,14 @@ prepared ranges (see :mod:`lakewatch.operators.range_join`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.functions.ipv4 import ip_number, with_network_range
 from lakewatch.operators.ordered import running_max
-from lakewatch.operators.range_join import overlap_join, range_join
+from lakewatch.operators.range_join import bucketed_ranges, overlap_join, range_join
 from lakewatch.plans.access import access_requests, parse_access_log
 from lakewatch.session import new_work_dir
 from lakewatch.sources import lake as L
@@ -64,32 +66,56 @@ def invalid_network_rows(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+class GeoRanges(NamedTuple):
+    """City ranges with their country, and ranges of network owners, both stored with their join buckets."""
+
+    located: DataFrame
+    asn: DataFrame
+
+
+def store_ranges(spark: SparkSession, root: str, folder: str) -> GeoRanges:
+    """Prepares the ranges that requests are located by and writes them below ``folder``."""
+    bucketed_ranges(located_ranges(spark, root), "ip_start", "ip_end").write.mode("overwrite").parquet(f"{folder}/located_ranges")
+    bucketed_ranges(asn_ranges(spark, root), "asn_start", "asn_end").write.mode("overwrite").parquet(f"{folder}/owner_ranges")
+    return stored_ranges(spark, folder)
+
+
+def stored_ranges(spark: SparkSession, folder: str) -> GeoRanges:
+    """Ranges written earlier by :func:`store_ranges` or :func:`refresh_geo_ranges`."""
+    return GeoRanges(spark.read.parquet(f"{folder}/located_ranges"), spark.read.parquet(f"{folder}/owner_ranges"))
+
+
+def geo_ranges(spark: SparkSession, root: str) -> GeoRanges:
+    """The ranges of the tables under ``root``, prepared once for a job in a folder of its own."""
+    return store_ranges(spark, root, new_work_dir(spark, "geo"))
+
+
 def refresh_geo_ranges(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Validates the geo tables and stores prepared city and ASN ranges plus rejects.
+    """Validates the geo tables and stores prepared city and owner ranges plus rejects.
 
-    Writes ``geo/city_ranges``, ``geo/asn_ranges`` and ``geo/rejects`` under ``lake``
-    and returns the stored city ranges.
+    Writes below ``lake/geo`` and returns the stored city ranges.  Jobs that locate
+    addresses can take the folder through :func:`stored_ranges`.
     """
     lake = lake or new_work_dir(spark, "lake")
     base = f"{lake.rstrip('/')}/geo"
     city_ranges(spark, root).write.mode("overwrite").parquet(f"{base}/city_ranges")
-    asn_ranges(spark, root).write.mode("overwrite").parquet(f"{base}/asn_ranges")
+    store_ranges(spark, root, base)
     invalid_network_rows(spark, root).write.mode("overwrite").parquet(f"{base}/rejects")
     return spark.read.parquet(f"{base}/city_ranges")
 
 
-def locate_points(points: DataFrame, n: str, ranges: DataFrame, asn: DataFrame, how: str) -> DataFrame:
-    """City ranges (with country) then ASN ranges for each point; ASN only for located rows."""
-    located = range_join(points, n, ranges, "ip_start", "ip_end", how)
+def locate_points(points: DataFrame, n: str, ranges: GeoRanges, how: str) -> DataFrame:
+    """City ranges (with country) then owner ranges for each point; owners only for located rows."""
+    located = range_join(points, n, ranges.located, "ip_start", "ip_end", how)
     asn_point = F.when(F.col("network").isNotNull(), F.col(n))
-    return range_join(located.withColumn("_asn_n", asn_point), "_asn_n", asn, "asn_start", "asn_end", "left").drop("_asn_n")
+    return range_join(located.withColumn("_asn_n", asn_point), "_asn_n", ranges.asn, "asn_start", "asn_end", "left").drop("_asn_n")
 
 
 def locate_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct client text resolved to its city blocks, countries and owners."""
     clients = parse_access_log(spark, root).select("client").filter(F.col("client").isNotNull()).distinct()
     clients = clients.withColumn("ip_number", ip_number(F.col("client")))
-    rows = locate_points(clients, "ip_number", located_ranges(spark, root), asn_ranges(spark, root), "left")
+    rows = locate_points(clients, "ip_number", geo_ranges(spark, root), "left")
     return rows.select("client", "ip_number", "network", F.col("city_name").alias("city"), "country", "isp")
 
 
@@ -104,8 +130,8 @@ def located_requests(spark: SparkSession, root: str, extra: tuple[str, ...] = ()
 
     Requests with no city range of a known country vanish (an inner join).
     """
-    req = access_requests(spark, root).select("fecha", "ip_number", *extra)
-    rows = locate_points(req, "ip_number", located_ranges(spark, root), asn_ranges(spark, root), "inner")
+    req = access_requests(spark, root, "fecha", "ip_number", *extra)
+    rows = locate_points(req, "ip_number", geo_ranges(spark, root), "inner")
     return rows.select(
         "country", F.col("city_name").alias("city"), F.col("network").alias("ip"), "isp", "fecha", *extra
     )
@@ -123,9 +149,8 @@ def geolocate_access(spark: SparkSession, root: str, lake: str | None = None, lo
     Returns the gold rows of the dates this load touched, read back from the lake.
     """
     lake = lake or new_work_dir(spark, "lake")
-    L.append_silver(located_requests(spark, root), lake, load_id)
+    L.refresh_gold(spark, lake, L.append_silver(located_requests(spark, root), lake, load_id))
     loaded = L.read_silver(spark, lake).filter(F.col("load_id") == load_id)
-    L.refresh_gold(spark, lake, loaded.select("fecha").filter(F.col("fecha").isNotNull()).distinct())
     # The load's gold rows; rows without a date are reported but have no gold partition.
     return loaded.filter(F.col("country").isNotNull() & ~F.col("country").isin(L.SENTINEL_COUNTRIES)).select(
         "country", "city", "ip", "isp", "fecha"
@@ -135,11 +160,8 @@ def geolocate_access(spark: SparkSession, root: str, lake: str | None = None, lo
 def refresh_gold_dates(spark: SparkSession, root: str, dates: list | None = None, lake: str | None = None) -> DataFrame:
     """Builds silver from all requests, then rebuilds gold for ``dates`` (default: every date)."""
     lake = lake or new_work_dir(spark, "lake")
-    L.append_silver(located_requests(spark, root), lake, "full")
-    silver = L.read_silver(spark, lake)
-    if dates is None:
-        wanted = silver.select("fecha").filter(F.col("fecha").isNotNull()).distinct()
-    else:
+    wanted = L.append_silver(located_requests(spark, root), lake, "full")
+    if dates is not None:
         wanted = spark.createDataFrame([(d,) for d in dates], "fecha date")
     L.refresh_gold(spark, lake, wanted)
     return L.read_gold(spark, lake).join(F.broadcast(wanted), "fecha", "left_semi").select(
@@ -209,10 +231,10 @@ def asn_coverage(spark: SparkSession, root: str) -> DataFrame:
         "network",
         F.greatest("ip_start", "asn_start").alias("s"),
         F.least("ip_end", "asn_end").alias("e"),
-        "isp",
     )
     # Union of the covered segments per block: a segment opens a new run when it
-    # starts past the furthest end seen before it.
+    # starts past the furthest end seen before it.  One segment a start makes the order total.
+    seg = seg.groupBy("network", "s").agg(F.max("e").alias("e"))
     seg = running_max(seg, "network", "s", "e", "_prev_end", chunk_width=1 << 24, inclusive=False)
     seg = seg.withColumn("_open", F.col("_prev_end").isNull() | (F.col("s") > F.col("_prev_end") + 1))
     seg = seg.withColumn("_run_s", F.when(F.col("_open"), F.col("s")))
@@ -231,29 +253,37 @@ def asn_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_geo_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of overlapping or touching ranges per location."""
-    r = city_ranges(spark, root).select("geoname_id", "ip_start", "ip_end")
+    return merged_ranges(city_ranges(spark, root))
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Runs of ranges ``geoname_id, ip_start, ip_end`` and the number of blocks in each.
+
+    Ranges with the same start become one first, so their order is total.
+    """
+    r = ranges.groupBy("geoname_id", "ip_start").agg(F.max("ip_end").alias("ip_end"), F.count(F.lit(1)).alias("n"))
     r = running_max(r, "geoname_id", "ip_start", "ip_end", "_prev_end", chunk_width=1 << 24, inclusive=False)
     r = r.withColumn("_run_s", F.when(F.col("_prev_end").isNull() | (F.col("ip_start") > F.col("_prev_end") + 1), F.col("ip_start")))
     r = running_max(r, "geoname_id", "ip_start", "_run_s", "range_start", chunk_width=1 << 24, inclusive=True)
     return r.groupBy("geoname_id", "range_start").agg(
-        F.max("ip_end").alias("range_end"), F.count(F.lit(1)).alias("blocks")
+        F.max("ip_end").alias("range_end"), F.sum("n").alias("blocks")
     )
 
 
-def most_specific_location(spark: SparkSession, root: str, addresses: DataFrame, col: str) -> DataFrame:
+def most_specific_location(ranges: GeoRanges, addresses: DataFrame, col: str) -> DataFrame:
     """For distinct address texts, the most specific located city range (largest mask, then network text)."""
     pts = addresses.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_n", ip_number(F.col(col)))
-    hits = range_join(pts, "_n", located_ranges(spark, root), "ip_start", "ip_end", "inner")
+    hits = range_join(pts, "_n", ranges.located, "ip_start", "ip_end", "inner")
     best = hits.groupBy(col).agg(
         F.min_by(F.struct("country", "country_iso_code"), F.struct(-F.col("mask"), F.col("network"))).alias("_best")
     )
     return best.select(col, F.col("_best.country").alias("country"), F.col("_best.country_iso_code").alias("country_code"))
 
 
-def most_specific_owner(spark: SparkSession, root: str, addresses: DataFrame, col: str) -> DataFrame:
+def most_specific_owner(ranges: GeoRanges, addresses: DataFrame, col: str) -> DataFrame:
     """For distinct address texts, the organisation of the most specific ASN range holding them."""
     pts = addresses.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("_n", ip_number(F.col(col)))
-    hits = range_join(pts, "_n", asn_ranges(spark, root), "asn_start", "asn_end", "inner")
+    hits = range_join(pts, "_n", ranges.asn, "asn_start", "asn_end", "inner")
     best = hits.groupBy(col).agg(F.min_by("isp", F.struct(-F.col("asn_mask"), F.col("asn_network"))).alias("owner"))
     return best
 

@@ -14,13 +14,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewatch.functions.values import strip_space, to_day, to_price
+from lakewatch.functions.values import strip_space, to_calendar_day, to_price
 from lakewatch.operators.ordered import top_k_per_group
 from lakewatch.session import new_work_dir
+from lakewatch.sources.lake import write_partitioned, written_table
 from lakewatch.sources.tables import NARROW_SNAPSHOTS, WIDE_SNAPSHOTS, read_table
 
 PRICE_DATASETS = [WIDE_SNAPSHOTS, NARROW_SNAPSHOTS]
 PRODUCT_KEY = ["retailer", "categoria", "subcategoria", "product"]
+PRODUCT_COLUMNS = "retailer string, categoria string, subcategoria string, product string"
+#: The columns of each history that hold numbers.
+NUMBERS = {
+    WIDE_SNAPSHOTS: ["tamano", "precio", "iva", "cantidad", "bulk_precio", "peso_seco"],
+    NARROW_SNAPSHOTS: ["peso", "precio", "precio_unidad"],
+}
 
 
 def clean_snapshots(raw: DataFrame, first_col: str = "nombre") -> DataFrame:
@@ -66,7 +73,7 @@ def price_rows(spark: SparkSession, root: str) -> DataFrame:
             "categoria",
             "subcategoria",
             strip_space(F.col("nombre")).alias("product"),
-            to_day(F.col("fecha")).alias("day"),
+            to_calendar_day(F.col("fecha")).alias("day"),
             to_price(F.col("precio")).alias("price"),
         ).filter(F.col("price").isNotNull() & F.col("day").isNotNull())
         out = rows if out is None else out.unionByName(rows)
@@ -105,22 +112,79 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def price_history_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals per product and run of equal daily prices (a slowly changing history)."""
-    return intervals_from_daily(daily_prices(spark, root))
+def price_history_intervals(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Validity intervals per product and run of equal daily prices (a slowly changing history).
 
-
-def intervals_from_daily(d: DataFrame) -> DataFrame:
-    w = _by_product()
-    d = d.withColumn("_new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1))
-    d = d.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = d.groupBy(*PRODUCT_KEY, "_run").agg(
-        F.min("day").alias("valid_from"), F.first("price").alias("price"), F.count(F.lit(1)).alias("days_seen")
+    Brings the stored history up to the last day of the price tables: first to the day
+    before it, if that is still missing, then by the last day alone, as a daily run does.
+    """
+    work = new_work_dir(spark, "prices")
+    daily_prices(spark, root).write.parquet(f"{work}/daily")
+    daily = spark.read.schema(f"{PRODUCT_COLUMNS}, day date, price decimal(10,2)").parquet(f"{work}/daily")
+    table = table or f"{work}/history"
+    last = daily.agg(F.max("day")).first()[0]
+    for days in (F.col("day") < F.lit(last), F.col("day") == F.lit(last)):
+        extend_price_history(spark, table, daily.filter(days))
+    return price_history(spark, table)
+
+
+def _stored_history(spark: SparkSession, table: str) -> DataFrame:
+    return written_table(
+        spark, table, f"{PRODUCT_COLUMNS}, valid_from date, valid_to date, price decimal(10,2), days_seen long", "loaded_to date"
     )
-    nxt = F.lead("valid_from").over(Window.partitionBy(*PRODUCT_KEY).orderBy("valid_from"))
-    return runs.select(
-        *PRODUCT_KEY, "valid_from", F.date_sub(nxt, 1).alias("valid_to"), "price", "days_seen"
+
+
+def price_history(spark: SparkSession, table: str) -> DataFrame:
+    """The history stored at ``table``: the closed intervals of all loads and the open ones of the last."""
+    rows = _stored_history(spark, table)
+    last = rows.agg(F.max("loaded_to")).first()[0]
+    return rows.filter(F.col("valid_to").isNotNull() | (F.col("loaded_to") == F.lit(last))).drop("loaded_to")
+
+
+def extend_price_history(spark: SparkSession, table: str, daily: DataFrame) -> None:
+    """Adds those daily prices to the stored history that are later than its last day.
+
+    Closed intervals never change.  The open ones, one per product, go on, or are closed
+    and followed by new ones, and are written as the partition of the new last day.
+    """
+    stored = _stored_history(spark, table)
+    before = stored.agg(F.max("loaded_to")).first()[0]
+    if before is not None:
+        daily = daily.filter(F.col("day") > F.lit(before))
+    last = daily.agg(F.max("day")).first()[0]
+    if last is None:
+        return
+    still_open = stored.filter((F.col("loaded_to") == F.lit(before)) & F.col("valid_to").isNull())
+    new = daily.select(*PRODUCT_KEY, F.col("day").alias("valid_from"), "price", F.lit(1).cast("long").alias("days_seen"))
+    runs = price_runs(still_open.select(*new.columns).unionByName(new))
+    write_partitioned(runs.withColumn("loaded_to", F.lit(last)), table, ["loaded_to"])
+
+
+def price_runs(rows: DataFrame) -> DataFrame:
+    """Joins each product's neighbouring rows of equal price, in order of ``valid_from``, and dates their ends."""
+    w = Window.partitionBy(*PRODUCT_KEY).orderBy("valid_from")
+    rows = rows.withColumn("_new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1))
+    rows = rows.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = rows.groupBy(*PRODUCT_KEY, "_run").agg(
+        F.min("valid_from").alias("valid_from"), F.first("price").alias("price"), F.sum("days_seen").alias("days_seen")
     )
+    return runs.select(*PRODUCT_KEY, "valid_from", F.date_sub(F.lead("valid_from").over(w), 1).alias("valid_to"), "price", "days_seen")
+
+
+def price_drop_alerts(spark: SparkSession, root: str, threshold_pct: float = 10, outbox: str | None = None) -> DataFrame:
+    """Products whose daily price fell by more than ``threshold_pct`` percent since the day priced before.
+
+    Alerts land in the outbox by day; a repeated run replaces those of its days.
+    """
+    outbox = outbox or f"{new_work_dir(spark, 'alerts')}/price_drops"
+    changes = price_changes(spark, root).filter(F.col("old_price") > 0)
+    fall = F.col("old_price") - F.col("new_price")
+    drops = changes.filter(fall * 100 > F.col("old_price") * F.lit(Decimal(str(threshold_pct))))  # exact, in decimals
+    pct = fall.cast("double") / F.col("old_price").cast("double") * 100.0
+    write_partitioned(drops.select(*PRODUCT_KEY, "day", "previous_day", "old_price", "new_price", pct.alias("drop_pct")), outbox, ["day"])
+    columns = f"{PRODUCT_COLUMNS}, previous_day date, old_price decimal(10,2), new_price decimal(10,2), drop_pct double"
+    stored = written_table(spark, outbox, columns, "day date")
+    return stored.select(*PRODUCT_KEY, "day", "previous_day", "old_price", "new_price", "drop_pct")
 
 
 def price_volatility(spark: SparkSession, root: str) -> DataFrame:
@@ -228,23 +292,27 @@ def price_outliers(spark: SparkSession, root: str, factor: float = 5.0) -> DataF
     )
 
 
-def typed_listing(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned narrow history typed: decimals, a date, a single lower-case retailer label."""
-    clean = clean_snapshots(read_table(spark, root, NARROW_SNAPSHOTS))
-    day = to_day(F.col("fecha"))
-    return clean.select(
-        "nombre",
-        "categoria",
-        "subcategoria",
-        to_price(F.col("peso")).alias("peso"),
-        to_price(F.col("precio")).alias("precio"),
-        to_price(F.col("precio_unidad")).alias("precio_unidad"),
-        "unidades",
-        F.lower("comercio").alias("comercio"),
-        day.alias("fecha"),
-        F.year(day).alias("year"),
-        F.month(day).alias("month"),
-    )
+def typed_snapshots(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A cleaned history with decimals and dates, and the year and month of each date.
+
+    A value that does not convert is NULL and its row stays.
+    """
+    clean = clean_snapshots(read_table(spark, root, name))
+    day = to_calendar_day(F.col("fecha"))
+    typed = clean.withColumns({c: to_price(F.col(c)) for c in NUMBERS[name]} | {"fecha": day})
+    return typed.withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
+
+
+def price_typing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values that become NULL in the silver tables, with the number of rows they affect."""
+    out = None
+    for name, numbers in NUMBERS.items():
+        typed = {c: to_price(F.col(c)) for c in numbers} | {"fecha": to_calendar_day(F.col("fecha"))}
+        lost = [F.when(F.col(c).isNotNull() & value.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c, value in typed.items()]
+        rows = clean_snapshots(read_table(spark, root, name)).select(F.explode(F.array_compact(F.array(*lost))).alias("lost"))
+        counts = rows.groupBy(F.lit(name).alias("dataset"), "lost.column_name", "lost.raw_value").agg(F.count(F.lit(1)).alias("affected_rows"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
 
 
 def save_partitioned_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str,
@@ -266,7 +334,16 @@ def build_silver_listing(spark: SparkSession, root: str, lake: str | None = None
                          database: str = "lake_silver", table: str = "listing") -> DataFrame:
     """Writes the typed narrow history as a catalog table partitioned by year and month."""
     lake = lake or new_work_dir(spark, "lake")
-    return save_partitioned_table(spark, typed_listing(spark, root), database, table, f"{lake}/silver/products", ["year", "month"])
+    typed = typed_snapshots(spark, root, NARROW_SNAPSHOTS).withColumn("comercio", F.lower("comercio"))
+    return save_partitioned_table(spark, typed, database, table, f"{lake}/silver/products", ["year", "month"])
+
+
+def build_silver_products(spark: SparkSession, root: str, lake: str | None = None,
+                          database: str = "lake_silver", table: str = "products") -> DataFrame:
+    """Writes the typed wide history as a catalog table partitioned by year and month."""
+    lake = lake or new_work_dir(spark, "lake")
+    typed = typed_snapshots(spark, root, WIDE_SNAPSHOTS)
+    return save_partitioned_table(spark, typed, database, table, f"{lake}/silver/products", ["year", "month"])
 
 
 def merge_daily_prices(spark: SparkSession, target: str, load: DataFrame) -> None:
@@ -278,26 +355,10 @@ def merge_daily_prices(spark: SparkSession, target: str, load: DataFrame) -> Non
     replacing it.  Repeating a load leaves the table unchanged.
     """
     load = load.select(*PRODUCT_KEY, "day", "price")
-    try:
-        current = spark.read.parquet(target)
-        have_table = True
-    except Exception:
-        have_table = False
-    if have_table:
-        days = load.select("day").distinct()
-        existing = current.join(F.broadcast(days), "day", "left_semi").select(*PRODUCT_KEY, "day", "price")
-        cond = [existing[c].eqNullSafe(load[c]) for c in PRODUCT_KEY + ["day"]]
-        kept = existing.join(load, cond, "left_anti")
-        merged = kept.unionByName(load).checkpoint()
-    else:
-        merged = load
-    (
-        merged.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
+    current = written_table(spark, target, f"{PRODUCT_COLUMNS}, price decimal(10,2)", "day date")
+    existing = current.join(F.broadcast(load.select("day").distinct()), "day", "left_semi").select(*load.columns)
+    kept = existing.join(load, [existing[c].eqNullSafe(load[c]) for c in load.columns if c != "price"], "left_anti")
+    write_partitioned(kept.unionByName(load).checkpoint(), target, ["day"])
 
 
 def upsert_daily_prices(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -325,7 +386,8 @@ clean AS (
 price_rows AS (
   SELECT lower(comercio) AS retailer, categoria, subcategoria,
          regexp_replace(nombre, '^\s+|\s+$', '', 'g') AS product,
-         CASE WHEN regexp_matches(fecha, '^\d{4}-\d{2}-\d{2}$') THEN TRY_CAST(fecha AS DATE) END AS day,
+         TRY_CAST(regexp_replace(regexp_replace(regexp_extract(fecha, '^\s*(\d{4}(-\d{1,2}){0,2})([T ].*|\s*)$', 1),
+                                 '^(\d{4})$', '\1-1'), '^(\d{4}-\d+)$', '\1-1') AS DATE) AS day,
          TRY_CAST(precio AS DECIMAL(10,2)) AS price
   FROM clean WHERE nombre IS NOT NULL AND NOT starts_with(nombre, '"')),
 priced AS (SELECT * FROM price_rows WHERE price IS NOT NULL AND day IS NOT NULL),

@@ -7,13 +7,12 @@ is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewatch.operators.ordered import running_max
 from lakewatch.operators.range_join import range_join
 from lakewatch.plans.access import access_requests
-from lakewatch.plans.geo import gold_access, located_ranges
+from lakewatch.plans.geo import geo_ranges, gold_access
 from lakewatch.sources.lake import SENTINEL_COUNTRIES
 
 TRAFFIC_PANELS = ["country", "isp", "day", "city"]
@@ -44,34 +43,27 @@ def bytes_by_isp(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _disjoint_runs(ranges: DataFrame) -> DataFrame:
-    """Union of ranges as disjoint [run_start, run_end] rows (a small dimension)."""
-    r = ranges.select(F.lit(0).alias("_all"), "ip_start", "ip_end")
-    r = running_max(r, "_all", "ip_start", "ip_end", "_prev_end", chunk_width=1 << 24, inclusive=False)
-    r = r.withColumn("_rs", F.when(F.col("_prev_end").isNull() | (F.col("ip_start") > F.col("_prev_end") + 1), F.col("ip_start")))
-    r = running_max(r, "_all", "ip_start", "_rs", "run_start", chunk_width=1 << 24, inclusive=True)
-    return r.groupBy("run_start").agg(F.max("ip_end").alias("run_end"))
-
-
 def geo_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day: requests, IPv4 requests, requests reaching silver and reaching gold.
 
-    A request is located when any located range holds its address.  The located
-    ranges are merged into disjoint runs first, so each request matches at most one
-    run and the lookup is a plain left range join with no per-request regrouping.
+    Each address is looked up once a day, with the number of its requests, so busy
+    clients cost no more than others.
     """
-    ranges = located_ranges(spark, root)
-    silver_runs = _disjoint_runs(ranges).select(F.col("run_start").alias("s_start"), F.col("run_end").alias("s_end"))
-    gold_ranges = ranges.filter(~F.col("country").isin(SENTINEL_COUNTRIES))
-    gold_runs = _disjoint_runs(gold_ranges).select(F.col("run_start").alias("g_start"), F.col("run_end").alias("g_end"))
-    req = access_requests(spark, root).filter(F.col("fecha").isNotNull()).select("fecha", "ip_number")
-    req = range_join(req, "ip_number", silver_runs, "s_start", "s_end", "left")
-    req = range_join(req, "ip_number", gold_runs, "g_start", "g_end", "left")
-    return req.groupBy("fecha").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("ip_number").alias("ipv4_requests"),
-        F.count("s_start").alias("located_requests"),
-        F.count("g_start").alias("in_gold"),
+    once = access_requests(spark, root, "fecha", "ip_number").filter(F.col("fecha").isNotNull())
+    once = once.groupBy("fecha", "ip_number").agg(F.count(F.lit(1)).alias("n"))
+    hits = range_join(once, "ip_number", geo_ranges(spark, root).located, "ip_start", "ip_end", "left")
+    found = hits.groupBy("fecha", "ip_number", "n").agg(
+        F.count("network").alias("_silver"), F.count(F.when(~F.col("country").isin(SENTINEL_COUNTRIES), 1)).alias("_gold")
+    )
+
+    def requests(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(0))
+
+    return found.groupBy("fecha").agg(
+        F.sum("n").alias("requests"),
+        requests(F.col("ip_number").isNotNull()).alias("ipv4_requests"),
+        requests(F.col("_silver") > 0).alias("located_requests"),
+        requests(F.col("_gold") > 0).alias("in_gold"),
     ).withColumn("coverage", F.col("located_requests") / F.col("requests"))
 
 

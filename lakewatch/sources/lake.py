@@ -1,8 +1,8 @@
 """Lake layers: bronze, silver and gold tables written as partitioned Parquet.
 
-Partitioned writes use dynamic partition overwrite, so a job replaces exactly the
-partitions it produces: a retried load replaces itself and a gold refresh rewrites
-only the dates it touched.  Before a partitioned write the rows are rebalanced on the
+Silver holds one folder per load, which a retried load replaces as a whole.  Gold is
+written with dynamic partition overwrite, so a refresh rewrites only the dates it is
+given.  Before a partitioned write the rows are rebalanced on the
 partition columns, which lets adaptive execution split a busy date over several
 files instead of one task.
 """
@@ -48,10 +48,34 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
     )
 
 
-def append_silver(df: DataFrame, lake: str, load_id: str) -> None:
-    """Writes one load of located requests; rerunning the same load replaces it."""
-    rows = df.select(*[f.name for f in ACCESS_SCHEMA.fields]).withColumn("load_id", F.lit(load_id))
-    write_partitioned(rows, silver_access_path(lake), ["fecha", "load_id"])
+def written_table(spark: SparkSession, path: str, columns: str, by: str = "batch_id long") -> DataFrame:
+    """Reads a table that repeated jobs or micro-batches write; it has no rows until one has written some."""
+    schema = f"{columns}, {by}"
+    parts = [part.split()[0] for part in by.split(",")]
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def append_silver(df: DataFrame, lake: str, load_id: str) -> DataFrame:
+    """Writes one load of located requests in place of any earlier try of the same load.
+
+    Returns the dates that the load holds now or held before (column ``fecha``), which are
+    those to refresh in gold.  They are recorded, so a stop before the refresh loses none.
+    """
+    spark = df.sparkSession
+    rows = df.select(*[f.name for f in ACCESS_SCHEMA.fields])
+    (
+        rows.hint("rebalance", "fecha")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("fecha")
+        .parquet(f"{silver_access_path(lake)}/load_id={load_id}")
+    )
+    record = f"{lake.rstrip('/')}/silver/access_load_dates"
+    now = read_silver(spark, lake).filter((F.col("load_id") == load_id) & F.col("fecha").isNotNull())
+    now.select("fecha", "load_id").distinct().write.mode("append").partitionBy("load_id").parquet(record)
+    ever = spark.read.schema("fecha date, load_id string").parquet(record)
+    return ever.filter(F.col("load_id") == load_id).select("fecha").distinct()
 
 
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
@@ -73,10 +97,17 @@ def refresh_gold(spark: SparkSession, lake: str, dates: DataFrame | None = None)
     """Rebuilds gold for ``dates`` (a DataFrame with column ``fecha``; all dates if None).
 
     Each date is recomputed from all of its silver rows, so repeated or overlapping
-    refreshes never duplicate data.  Silver is partitioned by date first, so the
-    semi-join's dates prune the scan.
+    refreshes never duplicate data.  Silver is partitioned by date, so the semi-join's
+    dates prune the scan.
     """
-    silver = read_silver(spark, lake)
-    if dates is not None:
-        silver = silver.join(F.broadcast(dates.select("fecha").distinct()), "fecha", "left_semi")
-    write_partitioned(gold_rows(silver), gold_access_path(lake), ["fecha"])
+
+    def wanted(df: DataFrame) -> DataFrame:
+        return df if dates is None else df.join(F.broadcast(dates.select("fecha").distinct()), "fecha", "left_semi")
+
+    rows = gold_rows(wanted(read_silver(spark, lake)))
+    write_partitioned(rows, gold_access_path(lake), ["fecha"])
+    # A date that has lost its last row gets no partition from the write above, so its old one is emptied.
+    written = wanted(read_gold(spark, lake).select("fecha").distinct())
+    empty = spark.createDataFrame([], T.StructType([f for f in ACCESS_SCHEMA.fields if f.name != "fecha"]))
+    for gone in written.join(rows.select("fecha").distinct(), "fecha", "left_anti").collect():
+        empty.write.mode("overwrite").parquet(f"{gold_access_path(lake)}/fecha={gone.fecha}")

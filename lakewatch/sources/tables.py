@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 ACCESS_LINES = "access_lines"
+TIMED_LINES = "timed_lines"
 GEO_CITY_BLOCKS = "geo_city_blocks"
 GEO_CITY_LOCATIONS = "geo_city_locations"
 GEO_COUNTRIES = "geo_countries"

@@ -9,114 +9,120 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakewatch.functions.weblog import is_error_status, parse_access_lines
 from lakewatch.operators.ordered import utc_floor
-from lakewatch.operators.throttle import throttle_state_step
+from lakewatch.operators.throttle import throttle
 from lakewatch.plans import audit as AU
-from lakewatch.plans.alerts import SILENCE_S, alert_candidates, enrich_alerts
-from lakewatch.plans.geo import locate_points, asn_ranges, located_ranges
-from lakewatch.session import new_work_dir, ship_package
+from lakewatch.plans.alerts import SILENCE_S, access_messages, alert_candidates, enrich_alerts, login_messages
+from lakewatch.plans.geo import geo_ranges, locate_points
+from lakewatch.session import new_work_dir
 from lakewatch.sources import lake as L
+from lakewatch.sources.lake import written_table
 from lakewatch.sources.tables import ACCESS_LINES, AUDIT_EVENTS, AUDIT_LINES
-from lakewatch.streaming.common import fresh_positions, run_available, stream_table, table_exists, write_batch
+from lakewatch.streaming.common import MAX_FILES, POSITION, run_available, run_lines_once, stream_table, write_batch
 
-POSITION = ["segment", "line_no"]
+ACCESS_ALERT = (
+    "segment string, line_no long, client string, time_text string, status string, url string, "
+    "is_error boolean, country_code string, flag string, owner string"
+)
+LOGIN_ALERT = "segment string, line_no long, login_time string, ip string, user string"
+MESSAGE = "kind string, segment string, line_no long, title string, body string"
 
 
-def dedup_log_stream(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
+def dedup_log_stream(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Each (segment, line_no) of the access log once, however often it is delivered."""
     work = work or new_work_dir(spark, "dedup")
     out = f"{work}/lines"
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = fresh_positions(spark, df, out, POSITION, batch_id)
-        write_batch(fresh.select("segment", "line_no", "line"), out, batch_id)
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        write_batch(lines.select("segment", "line_no", "line"), out, batch_id)
 
-    run_available(stream_table(spark, root, ACCESS_LINES, max_files), f"{work}/checkpoint", batch)
-    return spark.read.parquet(out).select("segment", "line_no", "line")
+    run_lines_once(stream_table(spark, root, ACCESS_LINES, max_files), work, batch)
+    return written_table(spark, out, "segment string, line_no long, line string").drop("batch_id")
 
 
-def load_new_logs(spark: SparkSession, root: str, lake: str | None = None, max_files: int | None = None) -> DataFrame:
+def load_new_logs(spark: SparkSession, root: str, lake: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Loads newly arrived log lines exactly once into silver, refreshing the gold dates touched.
 
-    Per micro-batch: positions not loaded before are located and appended to silver as
-    load ``batch-N``; their positions are recorded under the same batch id; gold is
-    rebuilt for the dates the batch touched from all silver rows of those dates.
+    Per micro-batch: positions not loaded before are located and written to silver as
+    load ``batch-N``, and gold is rebuilt for the dates the batch touched from all
+    silver rows of those dates.
     """
     lake = lake or new_work_dir(spark, "lake")
-    seen = f"{lake}/silver/access_positions"
-    ranges = located_ranges(spark, root)
-    asn = asn_ranges(spark, root)
+    ranges = geo_ranges(spark, root)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = fresh_positions(spark, df, seen, POSITION, batch_id)
-        parsed = parse_access_lines(fresh).select("segment", "line_no", "fecha", "ip_number")
-        located = locate_points(parsed, "ip_number", ranges, asn, "inner").select(
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        parsed = parse_access_lines(lines).select("segment", "line_no", "fecha", "ip_number")
+        located = locate_points(parsed, "ip_number", ranges, "inner").select(
             "country", F.col("city_name").alias("city"), F.col("network").alias("ip"), "isp", "fecha"
         )
-        load_id = f"batch-{batch_id}"
-        L.append_silver(located, lake, load_id)
-        write_batch(fresh.select(*POSITION), seen, batch_id)
-        touched = L.read_silver(spark, lake).filter(F.col("load_id") == load_id).select("fecha").distinct()
-        L.refresh_gold(spark, lake, touched)
-
-    run_available(stream_table(spark, root, ACCESS_LINES, max_files), f"{lake}/checkpoints/load_new_logs", batch)
-    if not table_exists(spark, L.silver_access_path(lake)):
-        return spark.createDataFrame([], L.ACCESS_SCHEMA)
-    return L.read_silver(spark, lake).select("country", "city", "ip", "isp", "fecha")
+        L.refresh_gold(spark, lake, L.append_silver(located, lake, f"batch-{batch_id}"))
 
-
-_THROTTLE_STATE = T.StructType([T.StructField("last_passed", T.LongType())])
+    run_lines_once(stream_table(spark, root, ACCESS_LINES, max_files), f"{lake}/load_new_logs", batch)
+    return L.read_silver(spark, lake).select("country", "city", "ip", "isp", "fecha")
 
 
-def access_alerts(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None,
+def access_alerts(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES,
                   silence_s: int = SILENCE_S) -> DataFrame:
-    """Live access alerts: every error, and other requests throttled per client with checkpointed state.
+    """Live access alerts: every error, and other requests throttled per client.
 
-    The throttle runs as ``applyInPandasWithState`` keyed by client (one stored time per
-    client); enrichment and the outbox write happen per micro-batch, keyed by batch id.
+    A client's last alerted time is all that a batch needs to know of earlier ones: lines
+    within the silence after it are dropped, and the rest is throttled as in a batch job.
+    These times are kept in two partitions written in turn (Spark numbers batches without
+    gaps), so a replayed batch still finds the times it started from.
     """
-    ship_package(spark)
     work = work or new_work_dir(spark, "alerts")
-    outbox = f"{work}/outbox"
-    stream = stream_table(spark, root, ACCESS_LINES, max_files).dropDuplicates(POSITION)
-    cand = alert_candidates(stream)
-    errors = cand.filter(F.col("is_error")).drop("event_ts")
-    rest = cand.filter(~F.col("is_error") & F.col("event_ts").isNotNull()).withColumn(
-        "_thr_t", F.unix_seconds("event_ts")
-    ).drop("event_ts")
-    out_schema = T.StructType([f for f in rest.schema.fields if f.name != "_thr_t"])
-    passed = rest.groupBy("client").applyInPandasWithState(
-        throttle_state_step(silence_s, ("segment", "line_no")), out_schema, _THROTTLE_STATE, "append", "NoTimeout"
-    )
-    alerts = errors.unionByName(passed)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(enrich_alerts(spark, root, df), outbox, batch_id)
-
-    run_available(alerts, f"{work}/checkpoint", batch)
-    return spark.read.parquet(outbox).drop("batch_id")
-
-
-def login_alerts(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
+    outbox, times = f"{work}/outbox", f"{work}/last_alerts"
+    ranges = geo_ranges(spark, root)
+
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        before = written_table(spark, times, "client string, last_alert long", "turn int")
+        before = before.filter(F.col("turn") == (batch_id + 1) % 2).drop("turn")
+        found = alert_candidates(lines)
+        others = found.filter(~F.col("is_error")).join(before, "client", "left").filter(
+            F.col("last_alert").isNull() | (F.unix_seconds("event_ts") > F.col("last_alert") + silence_s)
+        ).select(*found.columns)
+        passed = throttle(others, "client", "event_ts", silence_s, order=tuple(POSITION))
+        alerts = found.filter(F.col("is_error")).unionByName(passed).persist()
+        write_batch(enrich_alerts(ranges, alerts), outbox, batch_id)
+        written = written_table(spark, outbox, ACCESS_ALERT).filter(F.col("batch_id") == batch_id)
+        write_batch(access_messages(written), f"{work}/messages", batch_id)
+        latest = alerts.filter(~F.col("is_error")).select("client", F.unix_seconds("event_ts").alias("last_alert"))
+        latest = before.unionByName(latest).groupBy("client").agg(F.max("last_alert").alias("last_alert"))
+        L.write_partitioned(latest.withColumn("turn", F.lit(batch_id % 2)), times, ["turn"])
+        alerts.unpersist()
+
+    run_lines_once(stream_table(spark, root, ACCESS_LINES, max_files), work, batch)
+    return written_table(spark, outbox, ACCESS_ALERT).drop("batch_id")
+
+
+def login_alerts(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """One alert per successful login line of the audit log stream, each position once."""
     work = work or new_work_dir(spark, "logins")
     outbox = f"{work}/outbox"
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = fresh_positions(spark, df, outbox, POSITION, batch_id)
-        logins = AU.login_lines(fresh).select(
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        logins = AU.login_lines(lines).select(
             "segment", "line_no", "login_time", AU.relabel_internal(F.col("raw_ip")).alias("ip"), "user"
         )
         write_batch(logins, outbox, batch_id)
+        write_batch(login_messages(logins), f"{work}/messages", batch_id)
+
+    run_lines_once(stream_table(spark, root, AUDIT_LINES, max_files), work, batch)
+    return written_table(spark, outbox, LOGIN_ALERT).drop("batch_id")
 
-    run_available(stream_table(spark, root, AUDIT_LINES, max_files), f"{work}/checkpoint", batch)
-    return spark.read.parquet(outbox).drop("batch_id")
 
+def alert_messages(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """The message sent to the operator for every access alert and every login alert."""
+    work = work or new_work_dir(spark, "messages")
+    access_alerts(spark, root, f"{work}/access", max_files)
+    login_alerts(spark, root, f"{work}/logins", max_files)
+    access, logins = (written_table(spark, f"{work}/{kind}/messages", MESSAGE) for kind in ("access", "logins"))
+    return access.unionByName(logins).drop("batch_id")
 
-def windowed_error_counts(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None,
+
+def windowed_error_counts(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES,
                           window_s: int = 300) -> DataFrame:
     """Error and request counts per client and tumbling five-minute event-time window.
 
@@ -124,25 +130,22 @@ def windowed_error_counts(spark: SparkSession, root: str, work: str | None = Non
     so a line counts in its window however late it arrives, and no state sits in memory.
     """
     work = work or new_work_dir(spark, "errors")
-    seen, partial = f"{work}/positions", f"{work}/partial"
+    partial = f"{work}/partial"
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = fresh_positions(spark, df, seen, POSITION, batch_id)
-        p = parse_access_lines(fresh).filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        p = parse_access_lines(lines).filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
         counts = p.groupBy(utc_floor(F.col("event_ts"), window_s).alias("window_start"), "client").agg(
             F.count(F.when(is_error_status(F.col("status")), 1)).alias("errors"), F.count(F.lit(1)).alias("requests")
         )
         write_batch(counts, partial, batch_id)
-        write_batch(fresh.select(*POSITION), seen, batch_id)
 
-    run_available(stream_table(spark, root, ACCESS_LINES, max_files), f"{work}/checkpoint", batch)
-    totals = spark.read.parquet(partial).groupBy("window_start", "client").agg(
-        F.sum("errors").cast("long").alias("errors"), F.sum("requests").cast("long").alias("requests")
-    )
+    run_lines_once(stream_table(spark, root, ACCESS_LINES, max_files), work, batch)
+    counts = written_table(spark, partial, "window_start timestamp, client string, errors long, requests long")
+    totals = counts.groupBy("window_start", "client").agg(F.sum("errors").alias("errors"), F.sum("requests").alias("requests"))
     return totals.filter(F.col("errors") > 0)
 
 
-def brute_force_alerts(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None,
+def brute_force_alerts(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES,
                        min_failures: int = 5, window_s: int = 600, slide_s: int = 60) -> DataFrame:
     """Clients with at least ``min_failures`` 401 responses in a sliding ten-minute window.
 
@@ -151,34 +154,27 @@ def brute_force_alerts(spark: SparkSession, root: str, work: str | None = None,
     written to the outbox.  Returns the windows at or above the threshold.
     """
     work = work or new_work_dir(spark, "bruteforce")
-    seen, partial, outbox = f"{work}/positions", f"{work}/partial", f"{work}/outbox"
-
-    def totals(keys: DataFrame | None = None) -> DataFrame:
-        p = spark.read.parquet(partial)
-        if keys is not None:
-            p = p.join(keys, ["client", "window_start"], "left_semi")
-        return p.groupBy("client", "window_start").agg(F.sum("failures").cast("long").alias("failures"))
+    partial, outbox = f"{work}/partial", f"{work}/outbox"
+    window, columns = ["client", "window_start"], "client string, window_start timestamp, failures long"
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = fresh_positions(spark, df, seen, POSITION, batch_id)
-        p = parse_access_lines(fresh).filter(
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        p = parse_access_lines(lines).filter(
             F.col("client").isNotNull() & F.col("event_ts").isNotNull() & (F.col("status") == "401")
         )
         w = F.window("event_ts", f"{window_s} seconds", f"{slide_s} seconds")
-        counts = p.groupBy("client", w.start.alias("window_start")).agg(F.count(F.lit(1)).alias("failures"))
-        write_batch(counts, partial, batch_id)
-        write_batch(fresh.select(*POSITION), seen, batch_id)
-        hit = totals(counts.select("client", "window_start")).filter(F.col("failures") >= min_failures)
-        if table_exists(spark, outbox):
-            before = spark.read.parquet(outbox).filter(F.col("batch_id") != batch_id).select("client", "window_start")
-            hit = hit.join(before, ["client", "window_start"], "left_anti")
-        write_batch(hit, outbox, batch_id)
+        write_batch(p.groupBy("client", w.start.alias("window_start")).agg(F.count(F.lit(1)).alias("failures")), partial, batch_id)
+        counts = written_table(spark, partial, columns)
+        touched = counts.filter(F.col("batch_id") == batch_id).select(*window)
+        totals = counts.join(touched, window, "left_semi").groupBy(*window).agg(F.sum("failures").alias("failures"))
+        before = written_table(spark, outbox, columns).filter(F.col("batch_id") != batch_id).select(*window)
+        write_batch(totals.filter(F.col("failures") >= min_failures).join(before, window, "left_anti"), outbox, batch_id)
 
-    run_available(stream_table(spark, root, ACCESS_LINES, max_files), f"{work}/checkpoint", batch)
-    return totals().filter(F.col("failures") >= min_failures)
+    run_lines_once(stream_table(spark, root, ACCESS_LINES, max_files), work, batch)
+    totals = written_table(spark, partial, columns).groupBy(*window).agg(F.sum("failures").alias("failures"))
+    return totals.filter(F.col("failures") >= min_failures)
 
 
-def failed_login_bursts(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None,
+def failed_login_bursts(spark: SparkSession, root: str, work: str | None = None, max_files: int = MAX_FILES,
                         min_failures: int = 3, window_s: int = 900) -> DataFrame:
     """Users with at least ``min_failures`` failed CI logins in a tumbling fifteen-minute window.
 
@@ -198,9 +194,8 @@ def failed_login_bursts(spark: SparkSession, root: str, work: str | None = None,
         )
         write_batch(counts, partial, batch_id)
 
-    run_available(stream_table(spark, root, AUDIT_EVENTS, max_files), f"{work}/checkpoint", batch)
-    if not table_exists(spark, partial):
-        return spark.createDataFrame([], "user string, window_start timestamp, failures long, distinct_clients long")
-    return spark.read.parquet(partial).groupBy("user", "window_start").agg(
-        F.sum("failures").cast("long").alias("failures"), F.count_distinct("client").alias("distinct_clients")
+    run_available(stream_table(spark, root, AUDIT_EVENTS, max_files), work, batch)
+    counts = written_table(spark, partial, "user string, window_start timestamp, client string, failures long")
+    return counts.groupBy("user", "window_start").agg(
+        F.sum("failures").alias("failures"), F.count_distinct("client").alias("distinct_clients")
     ).filter(F.col("failures") >= min_failures)

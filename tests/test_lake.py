@@ -22,3 +22,20 @@ def test_retried_load_and_overlapping_refresh(spark):
     assert len(silver) == 5
     gold = sorted((r.country, r.fecha) for r in L.read_gold(spark, lake).collect())
     assert gold == [("A", d1), ("A", d1), ("B", d2)]
+
+
+def test_retried_load_drops_dates_it_no_longer_has(spark, tmp_path):
+    lake = str(tmp_path)
+    days = [dt.date(2026, 1, d) for d in (7, 8, 9)]
+    schema = "country string, city string, ip string, isp string, fecha date"
+
+    def load(load_id, rows):
+        L.refresh_gold(spark, lake, L.append_silver(spark.createDataFrame(rows, schema), lake, load_id))
+        return sorted((r.country, r.fecha.day) for r in L.read_gold(spark, lake).collect())
+
+    assert load("a", [("A", None, "n", None, d) for d in days]) == [("A", 7), ("A", 8), ("A", 9)]
+    assert load("b", [("B", None, "n", None, days[0])]) == [("A", 7), ("A", 8), ("A", 9), ("B", 7)]
+    # The retry lacks the ninth, and all its requests of the eighth turn out to be local.
+    assert load("a", [("A", None, "n", None, days[0]), ("local", None, "n", None, days[1])]) == [("A", 7), ("B", 7)]
+    assert L.read_silver(spark, lake).count() == 3
+    assert load("a", []) == [("B", 7)]

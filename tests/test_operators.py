@@ -11,6 +11,7 @@ from lakewatch.functions.weblog import parse_access_lines
 from lakewatch.operators.ordered import running_max, sessionize
 from lakewatch.operators.range_join import overlap_join, range_join
 from lakewatch.operators.throttle import throttle
+from lakewatch.plans.geo import merged_ranges
 
 EPOCH = dt.datetime(2026, 1, 1)
 
@@ -70,6 +71,37 @@ def test_range_join_equals_between(spark):
     assert got == sorted(want, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
 
 
+def test_range_join_is_the_same_broadcast_or_shuffled(spark):
+    ranges = spark.createDataFrame([(i, i * 1000, i * 1000 + 1500) for i in range(500)], "rid long, s long, e long")
+    points = spark.createDataFrame([(j, j * 37) for j in range(5000)] + [(-1, None)], "pid long, n long")
+    results = []
+    for limit in ("100MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        joined = range_join(points, "n", ranges, "s", "e", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (limit != "-1")
+        results.append(sorted((r.pid, r.rid or -1) for r in joined.collect()))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert results[0] == results[1]
+
+
+def test_ranges_with_equal_starts_merge_alike_in_any_order(spark):
+    rows = [("g", 10, 10 + i) for i in range(50)] + [("g", 61, 70), ("g", 80, 90), ("h", 10, 12)]
+    for seed in range(3):
+        random.Random(seed).shuffle(rows)
+        runs = merged_ranges(spark.createDataFrame(rows, "geoname_id string, ip_start long, ip_end long").repartition(5))
+        got = sorted((r.geoname_id, r.range_start, r.range_end, r.blocks) for r in runs.collect())
+        assert got == [("g", 10, 59, 50), ("g", 61, 70, 1), ("g", 80, 90, 1), ("h", 10, 12, 1)]
+
+
+def test_throttle_with_many_events_a_second(spark):
+    rnd = random.Random(4)
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", rnd.randint(0, 2000), i) for i in range(6000)]
+    df = spark.createDataFrame([(k, EPOCH + dt.timedelta(seconds=t), s) for k, t, s in rows * 2], "k string, ts timestamp, seq long")
+    got = sorted((r.k, int((r.ts - EPOCH).total_seconds()), r.seq) for r in throttle(df, "k", "ts", 600, order=("seq",)).collect())
+    assert got == brute_throttle(rows, 600)
+
+
 def test_overlap_join_each_pair_once(spark):
     ranges = [(1, 0, 2**20), (2, 2**16 - 5, 2**16 + 5), (3, 2**17, 2**18), (4, 2**19, 2**19), (5, 2**21, 2**22)]
     a = spark.createDataFrame(ranges, "a long, as_ long, ae long")
