@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakewatch.functions.ipv4 import ip_number, with_network_range
 from lakewatch.functions.weblog import parse_access_lines
 from lakewatch.operators.ordered import running_max, sessionize
-from lakewatch.operators.range_join import overlap_join, range_join
+from lakewatch.operators.range_join import bucketed_ranges, overlap_join, range_join
 from lakewatch.operators.throttle import throttle
 from lakewatch.plans.geo import merged_ranges
 
@@ -71,8 +71,10 @@ def test_range_join_equals_between(spark):
     assert got == sorted(want, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
 
 
-def test_range_join_is_the_same_broadcast_or_shuffled(spark):
+def test_range_join_is_the_same_broadcast_or_shuffled(spark, tmp_path):
     ranges = spark.createDataFrame([(i, i * 1000, i * 1000 + 1500) for i in range(500)], "rid long, s long, e long")
+    bucketed_ranges(ranges, "s", "e").write.parquet(f"{tmp_path}/ranges")
+    ranges = spark.read.parquet(f"{tmp_path}/ranges")
     points = spark.createDataFrame([(j, j * 37) for j in range(5000)] + [(-1, None)], "pid long, n long")
     results = []
     for limit in ("100MB", "-1"):

@@ -65,7 +65,7 @@ def test_outliers_and_drops_are_exact(spark, write_tables):
 
 def test_listing_pages_without_page_numbers(spark, write_tables):
     def items(n, name):
-        return json.dumps({"plp_items": [{"display_name": name, "prices": {"price": 1.50}}] * n})
+        return json.dumps({"plp_items": [{"display_name": name, "prices": {"price": 1.25}}] * n}).replace("1.25", "1.50")
 
     menu = json.dumps({"menu_analytics": {"k": {"children": {"all": {"path": "/f"}, "m": {"path": "/f/m/c/L2"}}}}})
     payloads = [("menu", None, None, menu), ("listing", "/f/m/c/L2", None, items(20, "one")), ("listing", "/f/m/pag-2/c/L2", None, items(3, "two")),
