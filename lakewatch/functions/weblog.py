@@ -51,19 +51,24 @@ def _month_number(name: Column) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(name)).cast("int")
 
 
+def _once(text: Column, fn) -> Column:
+    """``fn(text)`` with ``text`` worked out once a row, also where Spark moves the whole expression into a filter."""
+    return F.get(F.transform(F.array(text), fn), 0)
+
+
 def wall_seconds(text: Column, strict: bool = False) -> Column:
     """``[dd/Mon/yyyy:HH:mm:ss`` as seconds since 1970 on the clock it was written by, NULL when invalid.
 
     One pattern checks the text; its parts then stand at fixed places.
     """
-    clock = F.right(text, F.lit(20))
 
-    def part(at: int, size: int) -> Column:
-        return F.substring(clock, at, size).try_cast("int")
+    def seconds(text: Column) -> Column:
+        clock = F.right(text, F.lit(20))
+        year, day, hour, minute, second = (F.substring(clock, at, n).try_cast("int") for at, n in ((8, 4), (1, 2), (13, 2), (16, 2), (19, 2)))
+        wall = F.try_make_timestamp(year, _month_number(F.substring(clock, 4, 3)), day, hour, minute, second, F.lit("UTC"))
+        return F.when(text.rlike(STRICT_LOG_TIME_RE if strict else LOG_TIME_RE), F.unix_seconds(wall))
 
-    month = _month_number(F.substring(clock, 4, 3))
-    wall = F.try_make_timestamp(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), part(19, 2), F.lit("UTC"))
-    return F.when(text.rlike(STRICT_LOG_TIME_RE if strict else LOG_TIME_RE), F.unix_seconds(wall))
+    return _once(text, seconds)
 
 
 def written_date(wall: Column) -> Column:
@@ -73,9 +78,13 @@ def written_date(wall: Column) -> Column:
 
 def offset_seconds(text: Column) -> Column:
     """``+hhmm``/``-hhmm`` (optional trailing ']') as signed seconds east of UTC."""
-    sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours, minutes = F.substring(text, 2, 2).try_cast("int"), F.substring(text, 4, 2).try_cast("int")
-    return F.when(text.rlike(OFFSET_RE), sign * (hours * 3600 + minutes * 60))
+
+    def seconds(text: Column) -> Column:
+        sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+        hours, minutes = F.substring(text, 2, 2).try_cast("int"), F.substring(text, 4, 2).try_cast("int")
+        return F.when(text.rlike(OFFSET_RE), sign * (hours * 3600 + minutes * 60))
+
+    return _once(text, seconds)
 
 
 def event_time(wall: Column, offset_text: Column) -> Column:
