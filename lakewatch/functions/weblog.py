@@ -108,7 +108,11 @@ def parse_access_lines(lines: DataFrame, **more: int) -> DataFrame:
     request = f(5)
     has_parts = request.like("% % %")
     method, protocol = F.substring_index(request, " ", 1), F.substring_index(request, " ", -1)
-    path = F.substring(request, F.length(method) + 2, F.length(request) - F.length(method) - F.length(protocol) - 2)
+
+    def middle(text: Column) -> Column:
+        start = F.length(F.substring_index(text, " ", 1)) + 2
+        return F.when(text.like("% % %"), F.substring(text, start, F.length(text) - start - F.length(F.substring_index(text, " ", -1))))
+
     return fields.select(
         "segment",
         "line_no",
@@ -117,7 +121,7 @@ def parse_access_lines(lines: DataFrame, **more: int) -> DataFrame:
         written_date(F.col("_wall")).alias("fecha"),
         event_time(F.col("_wall"), f(4)).alias("event_ts"),
         F.when(has_parts, method).alias("method"),
-        F.when(has_parts, path).alias("path"),
+        _once(request, middle).alias("path"),
         F.when(has_parts, protocol).alias("protocol"),
         f(6).alias("status"),
         f(7).try_cast("long").alias("bytes"),
