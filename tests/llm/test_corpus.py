@@ -117,6 +117,24 @@ def test_repeated_passages(corpus):
     assert {r.doc_id: r.text for r in done}[0] == rows[0][1]
 
 
+def test_any_passage_of_fifty_words_is_found(spark):
+    # Made-up words without any mark, with few sentence ends, or with many.
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    prose = lambda n, ends: " ".join(word() + "." * (rng.random() < ends) for _ in range(n))
+    rows, passages = [], []
+    for i in range(300):
+        ends = (0, 0.05, 0.15)[i % 3]
+        passages.append(prose(50, ends))
+        rows += [(2 * i + k, f"{prose(rng.randint(0, 40), ends)} {passages[i]} {prose(rng.randint(0, 40), ends)}") for k in (0, 1)]
+    rows += [(1000, "Only one sentence here"), (1001, "only one sentence here."), (1002, " ".join(["again and again, then"] * 9)), (1003, None)]
+    got = {r.doc_id: r for r in sentence_spans.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i, passage in enumerate(passages):
+        assert got[2 * i].text == rows[2 * i][1] and passage not in got[2 * i + 1].text
+    assert got[1000].text == rows[600][1] and got[1001].text == "" and got[1003].text is None
+    assert rows[602][1].startswith(got[1002].text) and 13 <= len(got[1002].text.split()) < 36
+
+
 def test_quality_counts(spark, corpus):
     table, rows, _ = corpus
     want = []
