@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -160,6 +161,15 @@ def test_licenses(spark):
     assert got[3].notices == ["GPL-3.0"] and got[3].restricted and not got[4].notices
 
 
+def test_licenses_wrapped_elsewhere(spark):
+    body = TEXTS[0][1].split("\n", 1)[1]
+    wrap = lambda n: textwrap.fill(body, n)
+    heads = ["", "MIT License\n\n", "The MIT License (MIT)\n\nCopyright (c) 2020 Jo\n\n", "Copyright Jo and others\n\n", "Copyright © 2020 Jo\nAll rights reserved.\n\n"]
+    rows = [(f"{n} {i}", head + wrap(n)) for n in range(50, 130, 3) for i, head in enumerate(heads)]
+    got = licenses.scan(spark, spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [r.doc_id for r in got if r.license != "MIT"] == []
+
+
 def test_pseudonyms_go_back_and_stay_linked():
     # Personal data made up for the test.
     text = "Mail Jo.Doe7@a.org or jo.doe7@a.org, card 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112; 10.0.0.255, 2024-02-29, 31.12.1999, 2023-02-29, +1 (555) 123-4567, 078-05-1120."
