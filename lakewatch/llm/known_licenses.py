@@ -1,4 +1,9 @@
-"""Texts of common open licences and of the notices that refer to them, by SPDX identifier."""
+"""Texts of common open licences and of the notices that refer to them, by SPDX identifier.
+
+Long texts are files in ``license_texts``.
+"""
+
+from importlib.resources import files
 
 _DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -84,9 +89,16 @@ NAMES = {
 OPENINGS = ["", "Licensed under ", "Released under ", "Distributed under ", "Available under ", "This work is licensed under ", "This software is licensed under ", "This file is licensed under "]
 
 #: Licences that do not allow every kind of reuse in a corpus.
-RESTRICTED = ["GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"]
+RESTRICTED = ["GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "GFDL-1.2", "GFDL-1.3", "AGPL-3.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"]
 
 
 def notices() -> list[tuple[str, str]]:
     """One-line notices: every opening with every name, with and without an article."""
     return [(spdx, f"{opening}{article}{name}") for spdx, names in NAMES.items() for name in names for opening in OPENINGS for article in ("", "the ")]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The texts kept as files, also without the advice on use that follows the terms of some."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    end = "END OF TERMS AND CONDITIONS"
+    return texts + [(spdx, text[:text.index(end) + k]) for spdx, text in texts if end in text for k in (0, len(end))]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.llm.common import LOWER, NOT_ALPHANUMERIC, UPPER, lookup, same_row, with_identity
-from lakewatch.llm.known_licenses import RESTRICTED, TEXTS, notices
+from lakewatch.llm.known_licenses import RESTRICTED, TEXTS, long_texts, notices
 from lakewatch.sources.tables import read_table
 
 #: Spellings that mean the same in a licence; longer ones first.
@@ -71,7 +71,7 @@ def scan(spark: SparkSession, documents: DataFrame, licenses: list[tuple[str, st
     ``license`` is set where the whole text is that licence; ``notices`` lists the licences
     that single lines name.  Empty and NULL texts have neither.
     """
-    licenses = [*TEXTS, *notices()] if licenses is None else licenses
+    licenses = [*TEXTS, *long_texts(), *notices()] if licenses is None else licenses
     known = lookup(known_digests(spark, licenses), 2 * len(licenses))
     texts = documents.where(F.col("text").isNotNull()).select(*with_identity(documents), F.posexplode(digests(documents["text"])).alias("at", "digest"))
     hits = texts.join(known, "digest").groupBy("_id", "_text_hash").agg(

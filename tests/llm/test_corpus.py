@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lakewatch.llm import decontamination, jaccard_join, licenses, line_dedup, mixing, pseudonyms, quality, sentence_spans, toxicity, url_rules
-from lakewatch.llm.known_licenses import TEXTS
+from lakewatch.llm.known_licenses import TEXTS, long_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count int, root string"
 
@@ -170,6 +170,14 @@ def test_licenses_wrapped_elsewhere(spark):
     assert [r.doc_id for r in got if r.license != "MIT"] == []
 
 
+def test_long_license_texts(spark):
+    texts = dict(reversed(long_texts()))
+    rows = [(k, "\n\n".join(textwrap.fill(p, 60) if "opyright" not in p else p for p in t.split("\n\n"))) for k, t in texts.items()]
+    got = {r.doc_id: r for r in licenses.scan(spark, spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(got) and all(r.license == k for k, r in got.items())
+    assert got["GPL-3.0"].restricted
+
+
 def test_pseudonyms_go_back_and_stay_linked():
     # Personal data made up for the test.
     text = "Mail Jo.Doe7@a.org or jo.doe7@a.org, card 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112; 10.0.0.255, 2024-02-29, 31.12.1999, 2023-02-29, +1 (555) 123-4567, 078-05-1120."
