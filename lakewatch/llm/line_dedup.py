@@ -1,7 +1,7 @@
 """Line deduplication: an exact set-similarity join of lines by their words.
 
 A line is removed if an earlier one has the same words, or a Jaccard similarity of at least
-0.8 with it.  Words are ordered by rarity; two similar lines must share one of their rarest
+0.8 with it.  Lines of few words are removed only if an earlier one is an exact copy.  Words are ordered by rarity; two similar lines must share one of their rarest
 words (the prefix), so only those are joined.  Length, position of the shared word and a
 128-bit summary of the words rule out nearly all other pairs inside the join, and the rest are
 measured on the whole sets.
@@ -23,8 +23,10 @@ from lakewatch.llm.common import SPACES, lookup, same_row, stored, with_identity
 from lakewatch.session import ship_package
 from lakewatch.sources.tables import read_table
 
-#: Lines with fewer different words repeat by chance and stay.
+#: Lines with fewer different words are not measured for similarity, only exact copies of them go.
 LEAST_WORDS = 5
+#: A single word with fewer characters, such as a bracket or "Yes.", repeats by chance and stays.
+LEAST_CHARACTERS = 8
 #: From this size on only a quarter of the words is summarised, else most bits are set.
 LONG = 96
 #: How many single candidates are tried before all others.
@@ -34,11 +36,14 @@ COUNTERS = 1 << 18
 
 
 def line_sets(documents: DataFrame) -> DataFrame:
-    """Rows ``_id, _text_hash, line, set_id, tokens``: each line with enough different words, as a set of word hashes."""
-    lines = documents.where(F.col("text").isNotNull()).select(*with_identity(documents), F.posexplode(F.split("text", "\n")).alias("line", "w"))
-    sets = lines.select("_id", "_text_hash", "line", words(F.col("w"), SPACES).alias("w")).where(F.size("w") >= LEAST_WORDS)
-    sets = sets.withColumn("tokens", F.sort_array(F.array_distinct(F.transform("w", lambda w: F.hash(w))))).drop("w")
-    return sets.where(F.size("tokens") >= LEAST_WORDS).select("_id", "_text_hash", "line", F.xxhash64("tokens").alias("set_id"), "tokens")
+    """Rows ``_id, _text_hash, line, set_id, tokens``: each line as a set of word hashes; NULL for few words, where ``set_id`` tells the exact line."""
+    lines = documents.where(F.col("text").isNotNull()).select(*with_identity(documents), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    sets = lines.select("_id", "_text_hash", "line", "text", words(F.col("text"), SPACES).alias("w"))
+    sets = sets.where((F.size("w") > 1) | (F.length(F.get("w", F.lit(0))) >= LEAST_CHARACTERS))
+    tokens = F.when(F.size("w") >= LEAST_WORDS, F.sort_array(F.array_distinct(F.transform("w", lambda w: F.hash(w)))))
+    sets = sets.select("_id", "_text_hash", "line", F.xxhash64("text").alias("copy"), tokens.alias("tokens"))
+    many = F.size("tokens") >= LEAST_WORDS
+    return sets.select("_id", "_text_hash", "line", F.when(many, F.xxhash64("tokens")).otherwise(F.col("copy")).alias("set_id"), F.when(many, F.col("tokens")).alias("tokens"))
 
 
 def word_counts(sets: DataFrame) -> np.ndarray:
@@ -133,7 +138,7 @@ def later_matches(spark: SparkSession, documents: DataFrame) -> DataFrame:
     sets = stored(spark, line_sets(documents), "line-sets")
     place = F.struct("_id", "_text_hash", "line")
     first = sets.groupBy("set_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    matched = matched_earlier(spark, sets, first.select("set_id", "first")).withColumn("matched", F.lit(True))
+    matched = matched_earlier(spark, sets.where("tokens is not null"), first.select("set_id", "first")).withColumn("matched", F.lit(True))
     repeated = first.join(matched, "set_id", "left").where("first != last or matched").select("set_id", "first", "matched")
     again = F.coalesce("matched", F.lit(False)) | (place > F.col("first"))
     return sets.select("_id", "_text_hash", "line", "set_id").join(repeated, "set_id").where(again).select("_id", "_text_hash", "line")

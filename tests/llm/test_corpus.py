@@ -92,7 +92,7 @@ def test_decontamination(spark, corpus):
 
 def test_repeated_lines(spark, corpus):
     table, rows, _ = corpus
-    gone, seen = {}, []
+    gone, seen, copies = {}, [], set()
     for d, t in sorted(set(r for r in rows if r[1] is not None and r[0] not in (4, None))):
         for i, line in enumerate(t.split("\n")):
             w = set(re.findall(r"[^\x20\x09-\x0D]+", lower(line)))
@@ -100,6 +100,10 @@ def test_repeated_lines(spark, corpus):
                 if any(9 * len(w & s) >= 4 * (len(w) + len(s)) for s in seen):
                     gone.setdefault((d, t), set()).add(i)
                 seen.append(w)
+            elif len(line.split()) > 1 or len(line.strip()) >= 8:
+                if line in copies:
+                    gone.setdefault((d, t), set()).add(i)
+                copies.add(line)
     unique = table.where("doc_id is not null and doc_id != 4")
     want = [(d, None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone.get((d, t), ()))) for d, t in rows if d not in (4, None)]
     done = line_dedup.without_repeated_lines(spark, unique)
@@ -108,6 +112,12 @@ def test_repeated_lines(spark, corpus):
     assert line_dedup.without_repeated_lines(spark, table).count() == len(rows)
 
 
+def test_copies_of_lines_with_few_words(spark):
+    rows = [(1, "All rights reserved.\n}\n这是一个没有空格的重复的句子。"), (2, "}\nAll rights reserved.\n这是一个没有空格的重复的句子。\nAll rights")]
+    got = line_dedup.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "}\nAll rights"}
+
+
 def test_repeated_passages(corpus):
     table, rows, passage = corpus
     done = sentence_spans.remove_repeats(table).collect()
