@@ -6,8 +6,10 @@ cell may ask for more tokens than it has, so the fit runs below those bounds.  A
 is then kept with the probability of its cell, decided by a hash of its id and text: the same
 rows give the same sample on any cluster and in any order.
 
-Only the table of cells comes to the driver.  Levels without a target of their own count as
-``OTHER``, so its size is bounded by the targets given, not by the data.
+A dimension without given targets gets one for every level in the data: its share of tokens, tempered so that
+large levels give way to small ones.  Elsewhere levels without a target of their own count as ``OTHER``.
+
+Only the table of cells comes to the driver, a row for each combination of source, language and topic.
 """
 
 from __future__ import annotations
@@ -18,18 +20,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm.common import SPACES
+from lakewatch.llm.common import SPACES, lookup
 from lakewatch.sources.tables import read_table
 
 OTHER = "other"
-#: Target shares of tokens by dimension; each sums to 1.
+#: Target shares of tokens by dimension; each sums to 1.  None stands for tempered shares.
 TARGETS = {
-    "source": {"src0": 0.25, OTHER: 0.75},
+    "source": None,
     "lang": {"en": 0.6, "de": 0.14, "fr": 0.14, "es": 0.1, OTHER: 0.02},
     "topic": {"legal": 0.03, "contact": 0.04, "table": 0.03, OTHER: 0.9},
 }
 #: Topics by a pattern of their texts; the first that fits counts.
 TOPICS = {"legal": r"(?i)\blicen[sc]ed? |copyright", "contact": r"@|\+\d", "table": r" \| .* \| "}
+#: Power of a level's tokens that its tempered share is in proportion to: 1 leaves the shares, 0 makes them equal.
+TEMPER = 0.5
 #: Share of all tokens to keep.
 KEEP = 0.6
 ROUNDS = 200
@@ -67,32 +71,43 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int
     return np.divide(weights, tokens, out=np.zeros(tokens.shape), where=tokens > 0)
 
 
-def with_cells(documents: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+def tempered(tokens: np.ndarray, axis: int) -> np.ndarray:
+    """Target shares of the levels on one axis, by their tokens."""
+    sums = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis))
+    shares = np.where(sums > 0, sums**TEMPER, 0.0)
+    return shares / (shares.sum() or 1)
+
+
+def with_cells(documents: DataFrame, targets: dict[str, dict[str, float] | None]) -> DataFrame:
     """Adds ``_tokens`` and the level of each dimension as ``_cell``."""
     values = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
-    levels = [F.when(values[d].isin([x for x in t if x != OTHER]), values[d]).otherwise(F.lit(OTHER)).alias(d) for d, t in targets.items()]
+    known = lambda d, t: values[d].isNotNull() if t is None else values[d].isin([x for x in t if x != OTHER])
+    levels = [F.when(known(d, t), values[d]).otherwise(F.lit(OTHER)).alias(d) for d, t in targets.items()]
     return documents.withColumns({"_tokens": n_words(F.col("text")), "_cell": F.struct(*levels)})
 
 
-def with_probability(documents: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, keep: float = KEEP) -> DataFrame:
+def with_probability(documents: DataFrame, targets: dict[str, dict[str, float] | None] = TARGETS, keep: float = KEEP) -> DataFrame:
     """Every document row with ``_tokens``, ``_cell``, ``_probability`` and the decision ``_sampled``.
 
     A document without words adds nothing to the mixture and is not sampled.  Equal rows share one decision.
     """
     cells = with_cells(documents, targets)
-    sums = cells.groupBy("_cell").agg(F.sum("_tokens").alias("n")).collect()  # at most one row a combination of targets
-    names = [list(dict.fromkeys([*t, OTHER])) for t in targets.values()]
+    sums = cells.groupBy("_cell").agg(F.sum("_tokens").alias("n")).collect()
+    names = [sorted({r["_cell"][d] for r in sums}) if t is None else list(dict.fromkeys([*t, OTHER])) for d, t in targets.items()]
+    at = [{level: i for i, level in enumerate(n)} for n in names]
+    places = [tuple(i[level] for i, level in zip(at, r["_cell"])) for r in sums]
     tokens = np.zeros([len(n) for n in names])
-    for r in sums:
-        tokens[tuple(n.index(level) for n, level in zip(names, r["_cell"]))] = r["n"]
-    kept = rake(tokens, [np.array([t.get(level, 0.0) for level in n]) for t, n in zip(targets.values(), names)], keep)
-    place = reduce(lambda at, d: at * len(d[1]) + F.array_position(F.array(*map(F.lit, d[1])), F.col("_cell")[d[0]]) - 1, zip(targets, names), F.lit(0))
-    chance = F.get(F.array(*[F.lit(float(x)) for x in kept.ravel()]), place.cast("int"))
+    for place, r in zip(places, sums):
+        tokens[place] = r["n"]
+    goals = [tempered(tokens, axis) if t is None else np.array([t.get(level, 0.0) for level in n]) for axis, (t, n) in enumerate(zip(targets.values(), names))]
+    kept = rake(tokens, goals, keep)
+    chances = documents.sparkSession.createDataFrame([(tuple(r["_cell"]), float(kept[place])) for place, r in zip(places, sums)], f"_cell {cells.schema['_cell'].dataType.simpleString()}, _probability double")
+    cells = cells.join(lookup(chances, len(sums)), "_cell", "left").select(*cells.columns, "_probability")
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mixing")), F.lit(1_000_003)) / 1_000_003.0
-    return cells.withColumn("_probability", chance).withColumn("_sampled", (F.col("_tokens") > 0) & (draw < F.col("_probability")))
+    return cells.withColumn("_sampled", (F.col("_tokens") > 0) & (draw < F.col("_probability")))
 
 
-def sample_mixture(documents: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, keep: float = KEEP) -> DataFrame:
+def sample_mixture(documents: DataFrame, targets: dict[str, dict[str, float] | None] = TARGETS, keep: float = KEEP) -> DataFrame:
     """The sampled documents, with their own columns only."""
     return with_probability(documents, targets, keep).where("_sampled").select(*documents.columns)
 

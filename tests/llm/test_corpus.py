@@ -256,6 +256,15 @@ def test_raking_reaches_targets_within_bounds():
     assert mixing.rake(np.zeros((2, 2)), [np.ones(2) / 2] * 2, 0.5).sum() == 0
 
 
+def test_every_source_has_a_target(spark):
+    sizes = {"big": 4000, "middle": 1000, "small": 250, None: 250}
+    rows = [(i, f"word{i} and more", "en", source) for source, n in sizes.items() for i in range(n)]
+    judged = mixing.with_probability(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"), keep=0.3)
+    chance = {r.source: r.p for r in judged.groupBy("source").agg({"_probability": "avg"}).toDF("source", "p").collect()}
+    assert chance["big"] < chance["middle"] < chance["small"] and judged.count() == len(rows)
+    assert abs(chance["big"] * 4000 / (chance["middle"] * 1000) - 2) < 0.05
+
+
 def test_empty_tables(spark, corpus):
     none = corpus[0].limit(0)
     bench = spark.createDataFrame([], "item_id string, text string")
