@@ -39,6 +39,8 @@ _FOUND = re.compile(
     |(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
     |(?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])
     |(?<!\w)(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\w)
+    |(?<![\w.-])(?P<national>(?:1[ .-])?(?:\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|\d{3}[ ]\d{3}[ ]\d{4})
+        |0\d{1,4}[ /-]\d{2,4}(?:[ -]?\d{2,4}){1,3})(?![\w-]|\.\d)
     |(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])""",
     re.X | re.A,
 )
@@ -58,6 +60,11 @@ class Pseudonyms:
     def __init__(self, key: str):
         self.key = hashlib.sha256(key.encode()).digest()
 
+    def _round(self, kind: str, size: int, i: int, seen: int, length: int) -> bytes:
+        if length <= hashlib.blake2b.MAX_DIGEST_SIZE:
+            return hashlib.blake2b(f"{kind}:{size}:{i}:{seen}".encode(), key=self.key, digest_size=length).digest()
+        return hashlib.shake_256(self.key + f"{kind}:{size:x}:{i}:{seen:x}".encode()).digest(length)
+
     def permute(self, x: int, size: int, kind: str, back: bool = False) -> int:
         """Another number below ``size``, one to one."""
         if size < 2:
@@ -68,7 +75,7 @@ class Pseudonyms:
             left, right = x >> half, x & mask
             for i in reversed(range(ROUNDS)) if back else range(ROUNDS):
                 seen = left if back else right
-                h = hashlib.blake2b(f"{kind}:{size}:{i}:{seen}".encode(), key=self.key, digest_size=half // 8 + 1).digest()
+                h = self._round(kind, size, i, seen, half // 8 + 1)
                 mixed = (right if back else left) ^ int.from_bytes(h, "big") & mask
                 left, right = (mixed, left) if back else (right, mixed)
             x = left << half | right
@@ -94,6 +101,22 @@ class Pseudonyms:
             out.append(c)
         return "".join(reversed(out))
 
+    def _date(self, value: str, back: bool) -> str | None:
+        """Dates are read with the day first where that is possible, else with the month first; the pseudonym is read the same way."""
+        for form in ["%Y-%m-%d"] if value[4] == "-" else [f"%d{value[2]}%m{value[5]}%Y", f"%m{value[2]}%d{value[5]}%Y"]:
+            try:
+                day = (dt.datetime.strptime(value, form).date() - _FIRST_DAY).days
+            except ValueError:
+                continue
+            if not 0 <= day < _DAYS:
+                return None
+            while True:
+                day = self.permute(day, _DAYS, "date", back)
+                new = _FIRST_DAY + dt.timedelta(day)
+                if form[1] != "m" or new.day > 12:
+                    return new.strftime(form)
+        return None
+
     def replace(self, kind: str, value: str, back: bool = False) -> str | None:
         """The pseudonym of one value; None if it isn't valid."""
         if kind == "mail":
@@ -108,18 +131,15 @@ class Pseudonyms:
                 return None
             return ".".join(map(str, self.permute(int.from_bytes(bytes(parts), "big"), 2**32, kind, back).to_bytes(4, "big")))
         if kind == "date":
-            form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
-            try:
-                day = (dt.datetime.strptime(value, form).date() - _FIRST_DAY).days
-            except ValueError:
-                return None
-            return (_FIRST_DAY + dt.timedelta(self.permute(day, _DAYS, kind, back))).strftime(form) if 0 <= day < _DAYS else None
+            return self._date(value, back)
         digits = re.sub(r"\D", "", value)
         if kind == "card":
             if check_digit(digits[:-1]) != digits[-1]:
                 return None
             new = self._digits(digits[:-1], kind, back)
             new += check_digit(new)
+        elif kind == "national":
+            new = digits[0] + self._digits(digits[1:], "phone", back)  # the first digit may be a prefix, and stays
         else:
             code = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0][1:]  # a country code stays
             new = code + self._digits(digits[len(code):], kind, back)
@@ -132,7 +152,7 @@ class Pseudonyms:
 
         def swap(m: re.Match) -> str:
             new = self.replace(m.lastgroup, m[0], back)
-            counts[m.lastgroup] += new is not None
+            counts["phone" if m.lastgroup == "national" else m.lastgroup] += new is not None
             return m[0] if new is None else new
 
         return (None if text is None else _FOUND.sub(swap, text)), counts

@@ -203,6 +203,16 @@ def test_pseudonyms_go_back_and_stay_linked():
     assert names.apply(None) == (None, {})
 
 
+def test_pseudonyms_of_national_phones_other_dates_and_long_names():
+    # Personal data made up for the test.
+    names = pseudonyms.Pseudonyms("key")
+    values = ["(555) 123-4567", "555-123-4567", "1-555-123-4567", "555.123.4567", "020 7946 0958", "01 23 45 67 89", "12/31/1999", "05/13/2001", "long" * 2000 + "@a.org"]
+    for value in values:
+        hidden, counts = names.apply(f"See {value}, please.")
+        assert value not in hidden and sum(counts.values()) == 1, value[:20]
+        assert names.apply(hidden, back=True)[0] == f"See {value}, please."
+
+
 def test_glob_automaton():
     rng = random.Random(3)
     globs = ["a*/b**", "**a?", "*", "", "a**", "*.ab/**", "?" * 70 + "**"]
