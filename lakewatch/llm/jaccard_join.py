@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm.common import SPACES, lookup, shingles, stored, without, words
+from lakewatch.llm.common import SPACES, lookup, same_row, shingles, stored, without, words
 from lakewatch.llm.components import components
 from lakewatch.session import work_root
 from lakewatch.sources.tables import read_table
@@ -117,32 +117,44 @@ def links_between(spark: SparkSession, documents: DataFrame, sets: DataFrame) ->
     return components(measured_pairs.where(close).select("a", "b").unionByName(measured(pairs, known).where(close).select("a", "b")))
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """One row per document row: ``doc_id, _text_hash, n_shingles, component_id``.
-
-    ``component_id`` is the smallest ``doc_id`` that links lead to, its own included.  A text without
-    words, or NULL, has an empty set and links with nothing, not even another empty one.
-    """
+def placed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """One row per document row: ``doc_id, _text_hash, n, root``, its number of shingles and its component."""
     spark.sparkContext.setCheckpointDir(work_root(spark))
     docs = with_sets(documents.select("doc_id", "text", F.xxhash64("text").alias("_text_hash")), "doc_id", "_text_hash").withColumn("n", F.size("shingles"))
     docs = docs.select("doc_id", "_text_hash", "n", F.xxhash64("shingles").alias("set_id"), F.slice("shingles", 1, first_shingles(F.col("n"))).alias("first"))
     docs = stored(spark, docs, "first-shingles")
     roots = links_between(spark, documents, docs)
     placed = docs.select("doc_id", "_text_hash", "n", "set_id").join(roots, docs.set_id == roots.node, "left").withColumn("root", F.coalesce("root", "set_id"))
-    placed = placed.select("doc_id", "_text_hash", "n", "root")
+    return placed.select("doc_id", "_text_hash", "n", "root")
+
+
+def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """One row per document row: ``doc_id, _text_hash, n_shingles, component_id``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, its own included.  A text without
+    words, or NULL, has an empty set and links with nothing, not even another empty one.
+    """
+    placed = placed_documents(spark, documents)
     least = placed.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select(
         "doc_id", "_text_hash", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents without near-duplicates, with all their columns: of each component the smallest id stays.
+    """The documents without near-duplicates, with all their columns: of each component one row with the smallest id stays.
 
-    Texts without words all stay.  Rows equal in id and text count as one document and stay or go together.
+    Of different texts under that id the one with the least hash stays.  Texts without words all stay.
     """
-    near = near_duplicates(spark, documents)
-    gone = near.where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"), "_text_hash").distinct()
-    return without(documents, gone)
+    placed = stored(spark, placed_documents(spark, documents).where("n > 0"), "placed")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_hash")
+    judged = placed.groupBy("root", "doc_id", "_text_hash").count().join(placed.groupBy("root").agg(F.min(place).alias("best")), "root")
+    stays = place.eqNullSafe(F.col("best"))
+    identity = [F.col("doc_id").alias("_id"), "_text_hash"]
+    repeated = stored(spark, judged.where(stays & (F.col("count") > 1)).select(*identity), "repeated-rows")
+    single = without(documents, judged.where(~stays | (F.col("count") > 1)).select(*identity))
+    rows = documents.withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
+    repeated = lookup(repeated, repeated.count())
+    return single.unionByName(rows.join(repeated, same_row(rows, repeated), "left_semi").dropDuplicates(["_id", "_text_hash"]).select(*documents.columns))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,6 +67,14 @@ def test_near_duplicates(spark, corpus):
     assert kept.columns == table.columns and kept.count() < table.count()
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, text)] * 3 + [(1, text + " x"), (2, text + " y"), (None, other), (None, other + " z"), (None, other), (3, ""), (3, "")]
+    kept = jaccard_join.keep_one_each(spark, spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "3", "3", "None"]
+
+
 def test_decontamination(spark, corpus):
     table, rows, passage = corpus
     items = [("p", passage), ("q", "one"), ("r", None), (None, rows[0][1]), ("p", passage), ("s", "")]
