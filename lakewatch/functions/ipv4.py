@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(\d{1,3})"
-ADDRESS_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
-NETWORK_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}/(\d{{1,2}})$"
+ADDRESS_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+NETWORK_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}/(\d{{1,2}})\z"
 
 
 def _octets_number(text: Column, pattern: str) -> Column:

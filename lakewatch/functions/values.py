@@ -19,7 +19,7 @@ def to_price(text: Column) -> Column:
 
 def to_day(text: Column) -> Column:
     """Strict ``yyyy-MM-dd`` text to a date; other spellings and impossible days give NULL."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def to_calendar_day(text: Column) -> Column:
@@ -32,7 +32,7 @@ def to_calendar_day(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """Text made only of an optional sign and digits to a long, else NULL."""
-    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("long"))
 
 
 def strip_space(text: Column) -> Column:

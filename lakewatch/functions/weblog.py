@@ -134,7 +134,7 @@ def parse_access_lines(lines: DataFrame, **more: int) -> DataFrame:
 
 def path_without_query(path: Column) -> Column:
     """The path with everything from the first '?' removed."""
-    return F.regexp_replace(path, r"\?.*\z", "")
+    return F.regexp_replace(path, r"(?s)\?.*\z", "")
 
 
 def is_error_status(status: Column) -> Column:
@@ -142,11 +142,11 @@ def is_error_status(status: Column) -> Column:
 
 
 def is_server_error(status: Column) -> Column:
-    return status.rlike(r"^5\d\d$")
+    return status.rlike(r"^5\d\d\z")
 
 
 def is_client_or_server_error(status: Column) -> Column:
-    return status.rlike(r"^[45]\d\d$")
+    return status.rlike(r"^[45]\d\d\z")
 
 
 def is_asset(url: Column) -> Column:

@@ -9,9 +9,10 @@ partition grows with the number of snapshot rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewatch.functions.values import strip_space, to_calendar_day, to_price
@@ -36,33 +37,30 @@ def clean_snapshots(raw: DataFrame, first_col: str = "nombre") -> DataFrame:
     return kept.filter(F.col(first_col).isNotNull() & ~F.col(first_col).startswith('"'))
 
 
-def build_bronze(spark: SparkSession, root: str, run_date: str | None = None, lake: str | None = None) -> DataFrame:
-    """Cleans each raw price dataset into bronze and appends row counts to the audit ledger.
+def clean_into_bronze(spark: SparkSession, datasets: dict[str, DataFrame], lake: str, run_date: str | None = None) -> DataFrame:
+    """Cleans raw histories into bronze tables of the same names and appends their row counts to the audit ledger.
 
-    Counts come from observations on the single write of each dataset, so the raw
-    table is scanned once.  Returns one audit row per dataset.
+    The rows that are left are counted in the written table, so a task that runs twice counts once.
     """
-    import datetime as _dt
-
-    lake = lake or new_work_dir(spark, "lake")
-    run_date = run_date or _dt.date.today().isoformat()
     rows = []
-    for name in PRICE_DATASETS:
-        raw = read_table(spark, root, name)
-        seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
-        raw = raw.observe(seen, F.count(F.lit(1)).alias("n"))
-        clean = clean_snapshots(raw, raw.columns[0]).observe(kept, F.count(F.lit(1)).alias("n"))
-        clean.write.mode("overwrite").parquet(f"{lake}/bronze/{name}")
-        n_in, n_out = seen.get["n"], kept.get["n"]
-        rows.append((name, n_in, n_out, n_in - n_out, run_date))
+    for name, raw in datasets.items():
+        clean_snapshots(raw, raw.columns[0]).write.mode("overwrite").parquet(f"{lake}/bronze/{name}")
+        n_in, n_out = raw.count(), spark.read.parquet(f"{lake}/bronze/{name}").count()
+        rows.append((name, n_in, n_out, n_in - n_out, run_date or dt.date.today().isoformat()))
     audit = spark.createDataFrame(
         rows, "dataset string, rows_initial long, rows_final long, rows_removed long, run_date string"
     ).withColumn("run_date", F.to_date("run_date"))
-    run_id = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000)
+    run_id = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
     audit.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{lake}/bronze/audit_ledger")
     return spark.read.parquet(f"{lake}/bronze/audit_ledger").filter(F.col("run_id") == run_id).drop("run_id")
 
 
+def build_bronze(spark: SparkSession, root: str, run_date: str | None = None, lake: str | None = None) -> DataFrame:
+    """Cleans each raw price dataset into bronze; returns one audit row per dataset."""
+    datasets = {name: read_table(spark, root, name) for name in PRICE_DATASETS}
+    return clean_into_bronze(spark, datasets, lake or new_work_dir(spark, "lake"), run_date)
+
+
 def price_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows of both retailers as (retailer, categoria, subcategoria, product, day, price)."""
     out = None
@@ -292,14 +290,14 @@ def price_outliers(spark: SparkSession, root: str, factor: float = 5.0) -> DataF
     )
 
 
-def typed_snapshots(spark: SparkSession, root: str, name: str) -> DataFrame:
+def typed_snapshots(clean: DataFrame, name: str) -> DataFrame:
     """A cleaned history with decimals and dates, and the year and month of each date.
 
-    A value that does not convert is NULL and its row stays.
+    A value that does not convert is NULL and its row stays.  The narrow history spells its retailer in two ways, which become one.
     """
-    clean = clean_snapshots(read_table(spark, root, name))
-    day = to_calendar_day(F.col("fecha"))
-    typed = clean.withColumns({c: to_price(F.col(c)) for c in NUMBERS[name]} | {"fecha": day})
+    typed = clean.withColumns({c: to_price(F.col(c)) for c in NUMBERS[name]} | {"fecha": to_calendar_day(F.col("fecha"))})
+    if name == NARROW_SNAPSHOTS:
+        typed = typed.withColumn("comercio", F.lower("comercio"))
     return typed.withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
 
 
@@ -334,7 +332,7 @@ def build_silver_listing(spark: SparkSession, root: str, lake: str | None = None
                          database: str = "lake_silver", table: str = "listing") -> DataFrame:
     """Writes the typed narrow history as a catalog table partitioned by year and month."""
     lake = lake or new_work_dir(spark, "lake")
-    typed = typed_snapshots(spark, root, NARROW_SNAPSHOTS).withColumn("comercio", F.lower("comercio"))
+    typed = typed_snapshots(clean_snapshots(read_table(spark, root, NARROW_SNAPSHOTS)), NARROW_SNAPSHOTS)
     return save_partitioned_table(spark, typed, database, table, f"{lake}/silver/products", ["year", "month"])
 
 
@@ -342,7 +340,7 @@ def build_silver_products(spark: SparkSession, root: str, lake: str | None = Non
                           database: str = "lake_silver", table: str = "products") -> DataFrame:
     """Writes the typed wide history as a catalog table partitioned by year and month."""
     lake = lake or new_work_dir(spark, "lake")
-    typed = typed_snapshots(spark, root, WIDE_SNAPSHOTS)
+    typed = typed_snapshots(clean_snapshots(read_table(spark, root, WIDE_SNAPSHOTS)), WIDE_SNAPSHOTS)
     return save_partitioned_table(spark, typed, database, table, f"{lake}/silver/products", ["year", "month"])
 
 
