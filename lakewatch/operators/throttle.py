@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,25 @@ def _groups(batches, keys: list[str]):
         yield pending
 
 
+def _in_arrow(scan, **types: pa.DataType):
+    """A scan of data frames as one of Arrow batches; columns keep their types, new ones are named in ``types``."""
+
+    def run(batches):
+        given = {}
+
+        def frames():
+            for batch in batches:
+                given.update(zip(batch.schema.names, batch.schema.types))
+                yield batch.to_pandas()
+
+        for frame in scan(frames()):
+            if len(frame):
+                schema = pa.schema([(c, types.get(c) or given[c]) for c in frame.columns])
+                yield from pa.Table.from_pandas(frame, schema, preserve_index=False).combine_chunks().to_batches()
+
+    return run
+
+
 def _terminals(t: np.ndarray, silence_s: int) -> np.ndarray:
     """For each index, the last index of the passing chain that starts there."""
     n = len(t)
@@ -164,8 +184,8 @@ def throttle(df: DataFrame, key: str, ts: str, silence_s: int = 600, order: tupl
     ])
     # One shuffle of the events on (key, chunk), reused by the first and last pass.
     part = ev.repartition("_thr_k", "_thr_c")
-    transfers = part.sortWithinPartitions("_thr_k", "_thr_c", "_thr_t", *order).mapInPandas(
-        lambda it: _transfer_partition(it, silence_s, chunk_s), transfer_schema
+    transfers = part.sortWithinPartitions("_thr_k", "_thr_c", "_thr_t", *order).mapInArrow(
+        _in_arrow(lambda it: _transfer_partition(it, silence_s, chunk_s), lo=pa.int64(), hi=pa.int64(), exit_t=pa.int64()), transfer_schema
     )
     entry_schema = T.StructType([
         T.StructField("_thr_k", key_type), T.StructField("_thr_c", T.LongType()), T.StructField("_thr_tau", T.LongType()),
@@ -173,11 +193,11 @@ def throttle(df: DataFrame, key: str, ts: str, silence_s: int = 600, order: tupl
     entries = (
         transfers.repartition("_thr_k")
         .sortWithinPartitions("_thr_k", "_thr_c", F.col("lo").asc_nulls_first())
-        .mapInPandas(lambda it: _fold_partition(it, silence_s), entry_schema)
+        .mapInArrow(_in_arrow(lambda it: _fold_partition(it, silence_s), _thr_tau=pa.int64()), entry_schema)
     )
     joined = part.join(entries, ["_thr_k", "_thr_c"], "inner")
     out_schema = T.StructType([f for f in joined.schema.fields if f.name != "_thr_tau"])
-    passed = joined.sortWithinPartitions("_thr_k", "_thr_c", "_thr_t", *order).mapInPandas(
-        lambda it: _replay_partition(it, silence_s), out_schema
+    passed = joined.sortWithinPartitions("_thr_k", "_thr_c", "_thr_t", *order).mapInArrow(
+        _in_arrow(lambda it: _replay_partition(it, silence_s)), out_schema
     )
     return passed.drop("_thr_k", "_thr_c", "_thr_t")

@@ -73,3 +73,11 @@ def test_messages(spark, write_tables):
         ("access", 9): "IP: 8.8.8.8\nFecha: [07/Jan/2026:00:00:01\nTipo: 500\nURL: /a\nPais: UN\U0001F3F4\u200d\u2620\ufe0f\nOrg: Unknown",
         ("login", 1): "Usuario: ana maria\nIP: Interna/Docker\n2026-01-07 10:00:00",
     }
+
+
+def test_positions_are_recorded_as_ranges(spark, tmp_path):
+    far = common.SPAN
+    rows = [("a", n) for n in [1, 2, 3, 5, far - 1, far, far + 1]] + [("b", 3)]
+    lines = spark.createDataFrame(rows, "segment string, line_no long").selectExpr("*", "0 as slot", f"floor(line_no / {far}) as span")
+    got = {(r.segment, r.first_no, r.last_no) for r in common.line_ranges(lines).collect()}
+    assert got == {("a", 1, 3), ("a", 5, 5), ("a", far - 1, far - 1), ("a", far, far + 1), ("b", 3, 3)}
