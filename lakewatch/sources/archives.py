@@ -63,6 +63,15 @@ def read_geo_archives(spark: SparkSession, archive_dir: str, members: dict | Non
     return zips.mapInPandas(lambda it: _members(it, members), ROUTED_SCHEMA)
 
 
+def unpack_geo_archives(spark: SparkSession, archive_dir: str, folder: str, members: dict | None = None) -> DataFrame:
+    """Unpacks all archives once, into one folder for each table below ``folder``, and returns the stored lines.
+
+    Each table is then read from its own folder, without touching the archives again.
+    """
+    read_geo_archives(spark, archive_dir, members).write.mode("overwrite").partitionBy("table").parquet(folder)
+    return spark.read.schema(ROUTED_SCHEMA).parquet(folder)
+
+
 def routed_table(routed: DataFrame, table: str) -> DataFrame:
     """One routed table parsed as comma-separated text with its header; all columns are strings."""
     rows = routed.filter(F.col("table") == table)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from lakewatch.streaming import common, jobs
+from lakewatch.streaming import active_clients, common, jobs
 
 LINES = "segment string, line_no long, line string"
 GEO = {
@@ -81,3 +81,14 @@ def test_positions_are_recorded_as_ranges(spark, tmp_path):
     lines = spark.createDataFrame(rows, "segment string, line_no long").selectExpr("*", "0 as slot", f"floor(line_no / {far}) as span")
     got = {(r.segment, r.first_no, r.last_no) for r in common.line_ranges(lines).collect()}
     assert got == {("a", 1, 3), ("a", 5, 5), ("a", far - 1, far - 1), ("a", far, far + 1), ("b", 3, 3)}
+
+
+def test_active_clients_of_any_span(spark, write_tables, tmp_path_factory):
+    work = str(tmp_path_factory.mktemp("work"))
+    root = write_tables(access_lines=(FIRST + [("s4", 1, "")], LINES), **GEO)
+    assert {tuple(r)[2:] for r in active_clients.active_clients(spark, root, work).collect()} == {(1, 2, 1), (7, 2, 1), (30, 2, 1)}
+    late = [("s5", 1, line("192.0.2.7", -86400)), ("s5", 2, line("8.8.8.8", 3 * 86400)), ("s1", 1, line("192.0.2.1", 0))]
+    write_tables(access_lines=(late, LINES))
+    got = {(r.country, r.day.day, r.span_days): (r.requests, r.est_clients) for r in active_clients.active_clients(spark, root, work).collect()}
+    assert got == {("Spain", 6, s): (1, 1) for s in (1, 7, 30)} | {("Spain", 7, 1): (2, 1)} | {("Spain", d, s): (3, 2) for d in (7, 10) for s in (7, 30)}
+    assert got == {(r.country, r.day.day, r.span_days): (r.requests, r.est_clients) for r in active_clients.active_clients(spark, root).collect()}
