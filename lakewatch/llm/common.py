@@ -68,7 +68,12 @@ def with_identity(documents: DataFrame) -> list[Column]:
     return [documents["doc_id"].alias("_id"), F.xxhash64(documents["text"]).alias("_text_hash")]
 
 
+def identified(documents: DataFrame) -> DataFrame:
+    """Each document row as a struct ``row`` beside its identity, so none of its own columns can clash."""
+    return documents.select(F.struct("*").alias("row"), *with_identity(documents))
+
+
 def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
     """The document rows whose identity isn't in ``gone``, with their own columns."""
-    out = documents.withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
-    return out.join(gone, same_row(out, gone), "left_anti").select(*documents.columns)
+    rows = identified(documents)
+    return rows.join(gone, same_row(rows, gone), "left_anti").select("row.*")

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm.common import SPACES, lookup, same_row, shingles, stored, without, words
+from lakewatch.llm.common import SPACES, identified, lookup, same_row, shingles, stored, without, words
 from lakewatch.llm.components import components
 from lakewatch.session import work_root
 from lakewatch.sources.tables import read_table
@@ -152,9 +152,9 @@ def keep_one_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     identity = [F.col("doc_id").alias("_id"), "_text_hash"]
     repeated = stored(spark, judged.where(stays & (F.col("count") > 1)).select(*identity), "repeated-rows")
     single = without(documents, judged.where(~stays | (F.col("count") > 1)).select(*identity))
-    rows = documents.withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
+    rows = identified(documents)
     repeated = lookup(repeated, repeated.count())
-    return single.unionByName(rows.join(repeated, same_row(rows, repeated), "left_semi").dropDuplicates(["_id", "_text_hash"]).select(*documents.columns))
+    return single.unionByName(rows.join(repeated, same_row(rows, repeated), "left_semi").dropDuplicates(["_id", "_text_hash"]).select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

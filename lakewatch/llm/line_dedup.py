@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm.common import SPACES, lookup, same_row, stored, with_identity, words
+from lakewatch.llm.common import SPACES, identified, lookup, same_row, stored, with_identity, words
 from lakewatch.session import ship_package
 from lakewatch.sources.tables import read_table
 
@@ -150,8 +150,8 @@ def without_repeated_lines(spark: SparkSession, documents: DataFrame) -> DataFra
     NULL texts stay NULL.  Rows equal in id and text count as one document and lose the same lines.
     """
     gone = later_matches(spark, documents).groupBy("_id", "_text_hash").agg(F.collect_set("line").alias("_removed"))
-    docs = documents.withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
-    out = docs.join(gone, same_row(docs, gone), "left").drop("_id", "_text_hash")
+    docs = identified(documents)
+    out = docs.join(gone, same_row(docs, gone), "left").select("row.*", "_removed")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_removed", i)), "\n")
     out = out.withColumn("text", F.when(F.col("_removed").isNotNull(), kept).otherwise(F.col("text")))
     return out.withColumn("_removed", F.coalesce("_removed", F.array().cast("array<int>")))

@@ -109,7 +109,8 @@ def with_probability(documents: DataFrame, targets: dict[str, dict[str, float] |
 
 def sample_mixture(documents: DataFrame, targets: dict[str, dict[str, float] | None] = TARGETS, keep: float = KEEP) -> DataFrame:
     """The sampled documents, with their own columns only."""
-    return with_probability(documents, targets, keep).where("_sampled").select(*documents.columns)
+    rows = documents.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
+    return with_probability(rows, targets, keep).where("_sampled").select("row.*")
 
 
 def mixture_weights(spark: SparkSession, tables: str) -> DataFrame:

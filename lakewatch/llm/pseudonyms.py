@@ -33,7 +33,7 @@ ROUNDS = 8
 KINDS = ["mail", "token", "date", "address", "phone", "card", "social"]
 
 _FOUND = re.compile(
-    r"""(?P<mail>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
+    r"""(?<![\w.+-])(?P<mail>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
     |(?<!\w)(?P<token>(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,64})(?!\w)
     |(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-]|\.\d)
     |(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)

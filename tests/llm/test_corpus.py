@@ -283,6 +283,29 @@ def test_every_source_has_a_target(spark):
     assert abs(chance["big"] * 4000 / (chance["middle"] * 1000) - 2) < 0.05
 
 
+def test_extra_columns_come_back_unchanged(spark):
+    extra = ["_id", "_text_hash", "_tokens", "_cell", "_probability", "_sampled", "row", "gone"]
+    rows = [(k, f"some words of document number {k} that nobody else has written down\nA line that repeats, with the same words each time.", "en", "s", 9, *[f"{c} {k}" for c in extra]) for k in range(40)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {', '.join(f'`{c}` string' for c in extra)}")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    items = spark.createDataFrame([("i", "document number 3 that nobody else has written down")], "item_id string, text string")
+    for done in (
+        toxicity.drop_toxic(spark, table, table, labels), line_dedup.without_repeated_lines(spark, table).drop("_removed"),
+        jaccard_join.keep_one_each(spark, table), decontamination.drop_contaminated(spark, table, items), mixing.sample_mixture(table),
+    ):
+        assert done.columns == table.columns
+        found = done.collect()
+        assert found and all(r[c] == f"{c} {r.doc_id}" for r in found for c in extra)
+
+
+def test_long_runs_of_letters_take_linear_time():
+    import time
+
+    start = time.process_time()
+    assert pseudonyms.Pseudonyms("key").apply("x" * 300_000)[0] == "x" * 300_000
+    assert time.process_time() - start < 20
+
+
 def test_empty_tables(spark, corpus):
     none = corpus[0].limit(0)
     bench = spark.createDataFrame([], "item_id string, text string")
