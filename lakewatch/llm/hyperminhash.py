@@ -9,8 +9,8 @@ same for every document, so short texts have full sketches too.
 Jaccard similarity of 0.8 shares none of the ``BUCKETS // BAND`` keys once in 600 million times.
 
 *Candidates.*  Documents with one key aren't paired all with all.  One of them is the key's centre, and the
-rest are compared with it; whoever is near joins its component.  This recurs with new centres, and only
-pairs of different components that still share a key are compared one by one.
+rest are compared with it; whoever is near joins its component.  This recurs with new centres.  What different
+components still share a key is compared in blocks, inside tasks that hand on only the links they find.
 
 *Verification.*  Equal registers estimate the similarity, less those expected to agree by accident.  Pairs
 far below the limit go; all others are measured on the whole sets.  Equal sets are one class throughout.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.llm.common import SPACES, lookup, stored
@@ -40,6 +40,8 @@ BAND = 5
 LEAST_ESTIMATE = 0.65
 #: How often documents are compared with the centres of their keys before the rest is paired.
 ROUNDS = 3
+#: Sets that a task compares with as many others.
+BLOCK = 1000
 
 #: The other buckets in the order in which an empty one asks them.
 _ASKED = np.stack([np.random.default_rng(k).permutation(BUCKETS) for k in range(BUCKETS)])
@@ -107,15 +109,14 @@ def whole_sets(documents: DataFrame) -> DataFrame:
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
-    """Rows ``key, set_id`` for each band of each sketch."""
+    """Rows ``set_id, band, key`` for each band of each sketch."""
     bands = [F.xxhash64(F.lit(k), *[F.get("sketch", F.lit(k * BAND + i)) for i in range(BAND)]) for k in range(BUCKETS // BAND)]
-    return sets.select("set_id", F.explode(F.array(*bands)).alias("key"))
+    return sets.select("set_id", F.posexplode(F.array(*bands)).alias("band", "key"))
 
 
-def estimate(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
-    """The Jaccard similarity by two sketches, corrected for registers that agree by accident."""
-    equal = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x) / BUCKETS
-    ratio = F.greatest(n_a, n_b) / F.least(n_a, n_b)
+def estimate(equal, n_a, n_b):
+    """The Jaccard similarity by the share of equal registers, less those that agree by accident; for columns or arrays."""
+    ratio = n_a / n_b
     accident = 0.169919 * 4 * ratio / ((1 + ratio) * (1 + ratio)) / (1 << MANTISSA)
     return (equal - accident) / (1 - accident)
 
@@ -123,7 +124,9 @@ def estimate(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
 def near(pairs: DataFrame, sets: DataFrame, known: DataFrame) -> DataFrame:
     """Of pairs ``a, b`` those at a similarity of 0.8 or more: first by their sketches, then by their whole sets."""
     one, two = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    close = pairs.join(one, "a").join(two, "b").where(estimate(F.col("sketch_a"), F.col("sketch_b"), F.col("n_a"), F.col("n_b")) >= LEAST_ESTIMATE).select("a", "b")
+    close = pairs.join(one, "a").join(two, "b")
+    equal = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x) / BUCKETS
+    close = close.where(estimate(equal, F.col("n_a"), F.col("n_b")) >= LEAST_ESTIMATE).select("a", "b")
     one, two = (known.select(F.col("set_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
     both = close.join(one, "a").join(two, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
     return both.where("shared * 100 >= (size(_a) + size(_b) - shared) * 80").select("a", "b")
@@ -153,20 +156,50 @@ def linked_sets(spark: SparkSession, documents: DataFrame, placed: DataFrame) ->
         found = stored(spark, near(nearest, sets, known), "near-centres")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
-    members = _with_roots(keys, roots)
-    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    members = members.join(mixed, "key").join(sets.select("set_id", "n"), "set_id")
-    x, y = (members.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "root")]) for s in "ab")
-    pairs = x.join(y, "key").where("root_a != root_b and n_a * 5 >= n_b * 4 and (n_a < n_b or n_a = n_b and set_id_a < set_id_b)")
-    pairs = pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
-    return components(links.unionByName(near(pairs, sets, known)))
+    return components(links.unionByName(links_left(_with_roots(keys, roots), known)))
+
+
+def links_left(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the components that share a key; ``members`` has ``key, band, set_id, root``.
+
+    The sets of a key are dealt out in blocks, and each task compares two blocks.  It hands on only links that join
+    components, so a group whose members are nearly similar makes no table of pairs.
+    """
+    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low != high")
+    blocks = members.join(mixed.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+
+    def compared(table: pa.Table) -> pa.Table:
+        ids, group, block = (table[c].to_numpy().copy() for c in ("set_id", "root", "block"))
+        sets = [x.view(np.uint64) for x in table["shingles"].to_numpy()]
+        sizes, sketches, band = np.array([len(x) for x in sets]), registers(sets), table["band"][0].as_py()
+        across, links = table["one"][0].as_py() != table["two"][0].as_py(), []
+        for k in range(len(ids) - 1):
+            rest = slice(k + 1, None)
+            open_pairs = (group[rest] != group[k]) & (5 * np.minimum(sizes[rest], sizes[k]) >= 4 * np.maximum(sizes[rest], sizes[k]))
+            if across:
+                open_pairs &= block[rest] != block[k]
+            at = np.flatnonzero(open_pairs) + k + 1
+            equal = sketches[at] == sketches[k]
+            # A pair that shares several keys is compared for the first of them only.
+            first = equal[:, :BUCKETS // BAND * BAND].reshape(len(at), BUCKETS // BAND, BAND).all(axis=2).argmax(axis=1) == band
+            for j in at[first & (estimate(equal.mean(axis=1), sizes[at], sizes[k]) >= LEAST_ESTIMATE)]:
+                if group[j] != group[k]:
+                    shared = len(np.intersect1d(sets[j], sets[k], assume_unique=True))
+                    if shared * 100 >= (sizes[j] + sizes[k] - shared) * 80:
+                        links.append((ids[k], ids[j]))
+                        group[group == group[j]] = group[k]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return blocks.join(known, "set_id").select("key", "band", "one", "two", "block", "set_id", "root", "shingles").groupBy("key", "one", "two").applyInArrow(compared, "a long, b long")
 
 
 def _with_roots(keys: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Adds to ``key, set_id`` the component that a set is in so far."""
+    """Adds to ``key, band, set_id`` the component that a set is in so far."""
     if roots is None:
         return keys.withColumn("root", F.col("set_id"))
-    return keys.join(roots, keys.set_id == roots.node, "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+    return keys.join(roots, keys.set_id == roots.node, "left").select("key", "band", "set_id", F.coalesce("root", "set_id").alias("root"))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -54,7 +54,10 @@ def test_words_do_not_run_over_rows():
     assert words.hash[0] == words.hash[3] and words.hash[1] == words.hash[2] != words.hash[0]
 
 
-def test_near_duplicates(spark, corpus, nothing):
+@pytest.mark.parametrize("block", [3, 1000])
+def test_near_duplicates(spark, corpus, nothing, monkeypatch, block):
+    monkeypatch.setattr(hyperminhash, "BLOCK", block)
+    monkeypatch.setattr(hyperminhash, "ROUNDS", 1)
     table, rows = corpus
     sets = []
     for _, t, _ in rows:
