@@ -19,14 +19,17 @@ PLAIN = "aaaaaeeeeiiiiooooouuuunc"
 
 
 def name_key(name: Column) -> Column:
-    """Lower-case name without accents, punctuation or repeated spaces."""
-    plain = F.translate(F.lower(name), ACCENTED, PLAIN)
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^a-z0-9]+", " "), r"\s+", " "))
+    """Lower-case name without accents, punctuation or repeated spaces; letters of every script stay."""
+    plain = F.regexp_replace(F.translate(F.lower(name), ACCENTED, PLAIN), r"[\u0300-\u036F]+", "")
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def cross_retailer_matches(spark: SparkSession, root: str, left: str = "marvela", right: str = "dulce") -> DataFrame:
-    """Per matched name and day seen at both retailers: each one's least price and the gap."""
-    d = daily_prices(spark, root).withColumn("name_key", name_key(F.col("product")))
+    """Per matched name and day seen at both retailers: each one's least price and the gap.
+
+    Names without any letter or digit match nothing.
+    """
+    d = daily_prices(spark, root).withColumn("name_key", name_key(F.col("product"))).filter("name_key != ''")
     per = d.groupBy("retailer", "name_key", "day").agg(F.min("price").alias("price"), F.min("product").alias("product"))
     a = per.filter(F.col("retailer") == left).select(
         "name_key", "day", F.col("product").alias(f"{left}_product"), F.col("price").alias(f"{left}_price")
