@@ -1,13 +1,18 @@
 """Line deduplication: an exact set-similarity join of lines by their words.
 
-A line is removed if an earlier one has the same words, or a Jaccard similarity of at least
-0.8 with it.  Lines of few words are removed only if an earlier one is an exact copy.  Words are ordered by rarity; two similar lines must share one of their rarest
-words (the prefix), so only those are joined.  Length, position of the shared word and a
-128-bit summary of the words rule out nearly all other pairs inside the join, and the rest are
-measured on the whole sets.
-
-Rarity comes from word counts over all lines, kept by hash in a table of fixed size.  Any order
-gives right results; a rougher one only makes the join longer.
+A line is removed if an earlier one has the same words, or a Jaccard similarity of at least 0.8
+with it, however few words it has.  Earlier means a smaller ``doc_id``, then a smaller line number.
+Words are ordered by rarity; two similar lines must share one of their rarest words (the prefix),
+so only those that do are compared, and length, position of the shared word and a 64-bit summary
+of the words rule out nearly all of them.
+
+One earlier match is enough to remove a line.  So each line is measured only against the closest
+earlier line under each of its prefix words.  What has no match then, but had other candidates, is
+compared with all of them inside tasks.  No table of pairs is made, however many lines are alike.
+
+Word counts are kept by hash in a table of fixed size.  They only decide the order of words and how
+many blocks the lines under a frequent word are dealt into; any counts give right results.  Words
+are known by 32-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,142 +21,304 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
-from lakewatch.llm.common import SPACES, identified, lookup, same_row, stored, with_identity, words
+from lakewatch.llm.common import SPACES, lookup, stored
+from lakewatch.llm.word_hashes import chunks, found_words, mixed, not_bytes
 from lakewatch.session import ship_package
 from lakewatch.sources.tables import read_table
 
-#: Lines with fewer different words are not measured for similarity, only exact copies of them go.
-LEAST_WORDS = 5
-#: A single word with fewer characters, such as a bracket or "Yes.", repeats by chance and stays.
-LEAST_CHARACTERS = 8
 #: From this size on only a quarter of the words is summarised, else most bits are set.
-LONG = 96
-#: How many single candidates are tried before all others.
-TRIALS = 2
+LONG = 48
 #: Places of the table of word counts.
 COUNTERS = 1 << 18
+#: One set in so many is looked at to tell how many lines come together under a word.
+COUNTED = 16
+#: Lines under one word that a task compares with as many others.
+BLOCK = 4_000
+#: Prefix words that a task works on, about.
+BUCKET_ROWS = 100_000
 
+_PREFIX = "word int, cell int, block int, set_id long, place long, line int, n int, at int, bits long"
+_FIELDS = [field.split() for field in _PREFIX.split(", ")]
 
-def line_sets(documents: DataFrame) -> DataFrame:
-    """Rows ``_id, _text_hash, line, set_id, tokens``: each line as a set of word hashes; NULL for few words, where ``set_id`` tells the exact line."""
-    lines = documents.where(F.col("text").isNotNull()).select(*with_identity(documents), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    sets = lines.select("_id", "_text_hash", "line", "text", words(F.col("text"), SPACES).alias("w"))
-    sets = sets.where((F.size("w") > 1) | (F.length(F.get("w", F.lit(0))) >= LEAST_CHARACTERS))
-    tokens = F.when(F.size("w") >= LEAST_WORDS, F.sort_array(F.array_distinct(F.transform("w", lambda w: F.hash(w)))))
-    sets = sets.select("_id", "_text_hash", "line", F.xxhash64("text").alias("copy"), tokens.alias("tokens"))
-    many = F.size("tokens") >= LEAST_WORDS
-    return sets.select("_id", "_text_hash", "line", F.when(many, F.xxhash64("tokens")).otherwise(F.col("copy")).alias("set_id"), F.when(many, F.col("tokens")).alias("tokens"))
 
+def placed(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Each document row as a struct ``row`` beside ``_place``, a number in order of ``doc_id``, and ``_text_hash``."""
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(documents["text"]).alias("_text_hash"))
+    lowest = F.lit(-(1 << 63))
+    if isinstance(documents.schema["doc_id"].dataType, (ByteType, ShortType, IntegerType, LongType)):
+        return rows.withColumn("_place", F.coalesce(F.col("row.doc_id").cast("long"), lowest))
+    ids = documents.select(documents["doc_id"].alias("_id")).where("_id is not null").distinct().orderBy("_id")
+    ids = stored(spark, ids.select("_id", F.monotonically_increasing_id().alias("_place")), "document-order")
+    return rows.join(ids, F.col("row.doc_id") == ids["_id"], "left").select("row", "_text_hash", F.coalesce("_place", lowest).alias("_place"))
 
-def word_counts(sets: DataFrame) -> np.ndarray:
-    """How many lines hold the words of each place in the table of counts."""
+
+def line_sets(rows: DataFrame) -> DataFrame:
+    """Rows ``place, text_hash, line, set_id, tokens``: each line with words as a sorted set of word hashes."""
+    inside = not_bytes(SPACES)
 
     def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            tokens = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            counts += np.bincount(tokens & (COUNTERS - 1), minlength=COUNTERS)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at], pa.int64())], ["at", "n"])
+            for first, data, bounds in chunks(batch.column(2)):
+                breaks = np.flatnonzero(data == 10)
+                cuts = np.unique(np.concatenate((bounds, breaks + 1)))
+                found = found_words(data, cuts, inside[data])
+                if not len(found.start):
+                    continue
+                keys = np.sort((found.owner.astype(np.uint64) << np.uint64(32)) | (found.hash >> np.uint64(32)))
+                keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+                owner, tokens = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
+                starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+                ends = np.append(starts, len(owner))
+                ids = mixed(np.add.reduceat(mixed(tokens.astype(np.uint64) + np.uint64(1)), starts) + np.diff(ends).astype(np.uint64))
+                begin = cuts[owner[starts]]
+                row = np.searchsorted(bounds, begin, "right") - 1
+                line = np.searchsorted(breaks, begin) - np.searchsorted(breaks, bounds[row])
+                own = pa.array(row + first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own), batch.column(1).take(own), pa.array(line.astype(np.int32)), pa.array(ids.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens.view(np.int32)))],
+                    ["place", "text_hash", "line", "set_id", "tokens"])
 
-    table = sets.select("tokens").mapInArrow(batches, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    texts = rows.select("_place", "_text_hash", F.col("row.text").alias("text"))
+    return texts.mapInArrow(batches, "place long, text_hash long, line int, set_id long, tokens array<int>")
+
+
+def _total(counts: DataFrame) -> np.ndarray:
+    """Adds up rows ``at, n`` to a table of ``COUNTERS`` counts."""
+    table = counts.groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS, np.int64)
+    total[table["at"].to_numpy(int)] = table["n"]
+    return total
+
+
+def _counted(tokens: Iterator[np.ndarray]) -> pa.RecordBatch:
     counts = np.zeros(COUNTERS, np.int64)
-    counts[table["at"].to_numpy(int)] = table["n"]
-    return counts
+    for some in tokens:
+        counts += np.bincount(some & (COUNTERS - 1), minlength=COUNTERS)
+    at = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
 
 
-def prefixes(sets: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Rows ``word, set_id, n, at, bits, more``: the rarest words of each set, with their place in order of rarity."""
-    shared = sets.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.int32))
+def word_counts(sets: DataFrame) -> np.ndarray:
+    """How many lines hold the words of each place in the table of counts."""
 
     def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = shared.value
-        for batch in batches:
-            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            if not len(ids):
+        yield _counted(batch.column(0).flatten().to_numpy() for batch in batches)
+
+    return _total(sets.select("tokens").mapInArrow(batches, "at long, n long"))
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+    """The prefix of each set in batches of ``set_id, place, line, tokens``, as arrays by column; copies of a set that come later are left out."""
+    seen: dict[int, list[int]] = {}
+    for whole in batches:
+        for first in range(0, whole.num_rows, 1 << 13):
+            batch = whole.slice(first, 1 << 13)
+            fresh = []
+            for k, (one, *place) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+                if one not in seen or place < seen[one]:
+                    seen[one] = place
+                    fresh.append(k)
+            if not fresh:
                 continue
-            lists = batch.column(1).take(pa.array(first))
-            tokens = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            starts = np.cumsum(sizes) - sizes
-            owner = np.repeat(np.arange(len(ids)), sizes)
-            told = (sizes[owner] < LONG) | ((tokens >> 8) & 3 == 0)
-            bit = np.where(told, np.uint64(1) << (tokens & 63).astype(np.uint64), np.uint64(0))
-            half = (tokens >> 6) & 1
-            bits = [np.bitwise_or.reduceat(np.where(half == k, bit, np.uint64(0)), starts).view(np.int64) for k in (0, 1)]
-            # One number orders by line, then rarity; ties go by the word.
-            order = np.lexsort((tokens, (owner << 18) | rank[tokens & (COUNTERS - 1)]))
-            at = np.arange(len(tokens)) - starts[owner]  # owners stay in place
-            chosen = np.flatnonzero(at <= sizes[owner] // 5)
+            batch = batch.take(pa.array(fresh))
+            tokens = batch.column(3).flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            n = batch.column(3).value_lengths().to_numpy().astype(np.int64)
+            starts, owner = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
+            told = (n[owner] < LONG) | ((tokens >> np.uint64(8)) & np.uint64(3) == 0)
+            bits = np.bitwise_or.reduceat(np.where(told, np.uint64(1) << (tokens & np.uint64(63)), np.uint64(0)), starts)
+            # One number orders by set, then rarity, then word.
+            keys = np.sort((owner.astype(np.uint64) << np.uint64(50)) | (rank[tokens & np.uint64(COUNTERS - 1)] << np.uint64(32)) | tokens)
+            at = np.arange(len(keys)) - starts[owner]
+            chosen = np.flatnonzero(at <= n[owner] // 5)
             own = owner[chosen]
-            columns = [tokens[order][chosen].astype(np.int32), ids[own], sizes[own].astype(np.int32), at[chosen].astype(np.int32), bits[0][own], bits[1][own]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "set_id", "n", "at", "bits", "more"])
+            ids, place, line = (batch.column(k).to_numpy()[own] for k in range(3))
+            yield {"word": keys[chosen].astype(np.uint32).view(np.int32), "set_id": ids, "place": place, "line": line,
+                   "n": n[own].astype(np.int32), "at": at[chosen].astype(np.int32), "bits": bits[own].view(np.int64)}
 
-    return sets.select("set_id", "tokens").mapInArrow(batches, "word int, set_id long, n int, at int, bits long, more long")
 
+class Prefixes:
+    """The rarest words of every set, by an order of words that all tasks share."""
 
-def _could_be_similar() -> Column:
-    """Length, position and summary filters on a pair ``x, y`` with a common prefix word."""
-    total = F.col("x.n") + F.col("y.n")
-    best = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    apart = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) + F.bit_count(F.col("x.more").bitwiseXOR(F.col("y.more")))
-    alike = (apart * 9 <= total) | ((F.col("x.n") < LONG) & (F.col("y.n") >= LONG))
-    sizes = F.expr("(x.n < y.n or x.n = y.n and x.set_id < y.set_id) and x.n * 5 >= y.n * 4")
-    # The smaller set lacks at most a ninth of its words in the larger one.
-    return sizes & (F.col("x.at") * 9 <= F.col("x.n")) & (best * 9 >= total * 4) & alike
+    def __init__(self, sets: DataFrame):
+        self.sets = sets.select("set_id", "place", "line", "tokens")
+        counts = word_counts(sets)
+        rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64)
+        self.rank = shared = sets.sparkSession.sparkContext.broadcast(rank)
 
+        def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _counted(rows["word"] for rows in _rarest(batches, shared.value))
 
-def matched_earlier(spark: SparkSession, sets: DataFrame, first: DataFrame) -> DataFrame:
-    """The ``set_id`` of every set that is similar to one with an earlier first line; ``first`` has ``set_id, first``.
+        some = self.sets.where(F.pmod("set_id", F.lit(COUNTED)) == 0)
+        together = _total(some.mapInArrow(batches, "at long, n long")) * COUNTED
+        self.blocks = sets.sparkSession.sparkContext.broadcast((together // BLOCK + 1).astype(np.int32))
+        self.buckets = int(together.sum() // BUCKET_ROWS + 1)
 
-    One earlier match is enough, so each set is measured against one candidate at a time, the
-    same for a whole group of copies where possible.  Only what finds no match so meets all its candidates.
-    """
-    rare = prefixes(sets, word_counts(sets)).repartition("word").dropDuplicates(["word", "set_id"])
-    pairs = rare.alias("x").join(rare.alias("y"), F.expr("x.word = y.word") & _could_be_similar()).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    one, two = (first.select(F.col("set_id").alias(x), F.col("first").alias(f"_{x}")) for x in "ab")
-    a_first = F.col("_a") < F.col("_b")
-    pairs = pairs.join(one, "a").join(two, "b").select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"))
-    pairs = stored(spark, pairs, "line-pairs")
-    wanted = pairs.select(F.col("later").alias("set_id")).union(pairs.select("earlier")).distinct()
-    known = stored(spark, sets.select("set_id", "tokens").join(lookup(wanted, 2 * pairs.count()), "set_id", "left_semi").dropDuplicates(["set_id"]), "line-words")
-
-    def similar(some: DataFrame) -> DataFrame:
-        one, two = (known.select(F.col("set_id").alias(x), F.col("tokens").alias(f"_{x}")) for x in ("later", "earlier"))
-        both = some.join(one, "later").join(two, "earlier")
-        return both.where(F.size(F.array_intersect("_later", "_earlier")) * 9 >= (F.size("_later") + F.size("_earlier")) * 4).select("later").distinct()
-
-    matched = None
-    for k in range(TRIALS):
-        left = pairs if matched is None else pairs.join(matched, "later", "left_anti")
-        found = similar(left.groupBy("later").agg(F.min_by("earlier", F.xxhash64("earlier", F.lit(k))).alias("earlier")))
-        matched = stored(spark, found if matched is None else matched.union(found), "line-matches")
-    return matched.union(similar(pairs.join(matched, "later", "left_anti"))).select(F.col("later").alias("set_id"))
-
-
-def later_matches(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The lines to remove: ``_id, _text_hash, line``."""
+    def _dealt(self):
+        """A function from batches of sets to prefix rows; under a frequent word each line goes to a cell for every pair of blocks with its own."""
+        rank, blocks = self.rank, self.blocks
+
+        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+            for rows in _rarest(batches, rank.value):
+                many = blocks.value[rows["word"] & (COUNTERS - 1)]
+                again = np.repeat(np.arange(len(many)), many)
+                other = np.arange(len(again)) - np.repeat(np.cumsum(many) - many, many)
+                rows, many = {name: column[again] for name, column in rows.items()}, many[again]
+                block = (rows["set_id"].view(np.uint64) % many.astype(np.uint64)).astype(np.int64)
+                rows["cell"] = (np.minimum(block, other) * many + np.maximum(block, other)).astype(np.int32)
+                rows["block"] = block.astype(np.int32)
+                yield rows
+
+        return dealt
+
+    def rows(self) -> DataFrame:
+        """One row for each prefix word: ``word, cell, block, set_id, place, line, n, at, bits``."""
+        dealt = self._dealt()
+
+        def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in dealt(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(rows[name]) for name, _ in _FIELDS], [name for name, _ in _FIELDS])
+
+        return self.sets.mapInArrow(batches, _PREFIX)
+
+    def packed(self) -> DataFrame:
+        """The same rows as arrays, one row for each ``bucket`` of words and batch, which takes far less to shuffle."""
+        dealt, buckets = self._dealt(), self.buckets
+
+        def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in dealt(batches):
+                bucket = (mixed(rows["word"].astype(np.uint64) + (rows["cell"].astype(np.uint64) << np.uint64(32))) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                bucket = bucket[order]
+                starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+                ends = pa.array(np.append(starts, len(bucket)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(rows[name][order])) for name, _ in _FIELDS]
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *lists], ["bucket", *[name for name, _ in _FIELDS]])
+
+        return self.sets.mapInArrow(batches, "bucket long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS))
+
+
+def _could_be_similar(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs ``a, b`` of rows under one word pass the length, position and summary filters, and how many bits they differ in."""
+    n, at, bits = rows["n"], rows["at"], rows["bits"]
+    kept = np.flatnonzero((5 * np.minimum(n[a], n[b]) >= 4 * np.maximum(n[a], n[b])) & (rows["inner"][a] | (rows["block"][a] != rows["block"][b])))
+    a, b = a[kept], b[kept]
+    total = n[a] + n[b]
+    apart = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64)
+    # Symmetric difference and overlap at a similarity of 0.8 are a ninth and four ninths of both sizes.
+    alike = (apart * 9 <= total) | ((n[a] < LONG) != (n[b] < LONG))
+    passed = alike & (9 * np.minimum(n[a] - at[a], n[b] - at[b]) >= 4 * total)
+    return kept[passed], apart[passed]
+
+
+def _in_order(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Rows by word and cell, then place; of copies of a set only the first."""
+    group = (rows["word"].astype(np.int64) << 32) | rows["cell"]
+    order = np.lexsort((rows["set_id"], rows["line"], rows["place"], group))
+    rows = {name: column[order] for name, column in rows.items()} | {"group": group[order]}
+    _, first = np.unique(mixed(rows["set_id"].view(np.uint64) + mixed(rows["group"].view(np.uint64))), return_index=True)
+    if len(first) < len(order):
+        first.sort()
+        rows = {name: column[first] for name, column in rows.items()}
+    # In a cell of one block all lines are compared, in others only those of different blocks.
+    starts = np.flatnonzero(np.concatenate(([True], rows["group"][1:] != rows["group"][:-1])))
+    several = np.minimum.reduceat(rows["block"], starts) != np.maximum.reduceat(rows["block"], starts)
+    rows["inner"] = np.repeat(~several, np.diff(np.append(starts, len(rows["group"]))))
+    return rows
+
+
+def _closest(table: pa.Table) -> pa.Table:
+    """For each line under each word of a bucket the closest earlier candidate, and whether there are others."""
+    rows = _in_order({name: table[name].combine_chunks().flatten().to_numpy() for name, _ in _FIELDS})
+    group = rows["group"]
+    best, partner, found = np.full(len(group), 1 << 20), np.zeros(len(group), np.int64), np.zeros(len(group), np.int32)
+    later, step = np.arange(len(group)), 0
+    while len(later):
+        step += 1
+        later = later[later >= step]
+        later = later[group[later] == group[later - step]]
+        kept, apart = _could_be_similar(rows, later, later - step)
+        at = later[kept]
+        found[at] += 1
+        closer = apart <= best[at]
+        best[at[closer]], partner[at[closer]] = apart[closer], at[closer] - step
+    at = np.flatnonzero(found)
+    return pa.table({"later": rows["set_id"][at], "earlier": rows["set_id"][partner[at]], "others": found[at] > 1})
+
+
+def _tokens_of(spark: SparkSession, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, tokens`` of the wanted sets."""
+    wanted = stored(spark, wanted.distinct(), "lines-wanted")
+    some = sets.select("set_id", "tokens").join(lookup(wanted, wanted.count()), "set_id", "left_semi")
+    return stored(spark, some.dropDuplicates(["set_id"]), "line-words")
+
+
+def _matched_in_tasks(table: pa.Table) -> pa.Table:
+    """The open lines of a cell that are similar to an earlier one, measured on their whole sets."""
+    rows = _in_order({name: table[name].to_numpy() for name in [*(name for name, _ in _FIELDS), "open"]} | {"row": np.arange(len(table))})
+    sets, matched = table["tokens"].to_numpy(), []
+    for k in np.flatnonzero(rows["open"]):
+        before = np.arange(k)
+        kept, apart = _could_be_similar(rows, before, np.full(k, k))
+        mine = sets[rows["row"][k]]
+        for j in before[kept[np.argsort(apart, kind="stable")]]:
+            other = sets[rows["row"][j]]
+            if 9 * len(np.intersect1d(mine, other, assume_unique=True)) >= 4 * (len(mine) + len(other)):
+                matched.append(rows["set_id"][k])
+                break
+    return pa.table({"set_id": pa.array(matched, pa.int64())})
+
+
+def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """The ``set_id`` of every set that is similar to one with an earlier first line."""
+    prefixes = Prefixes(sets)
+    closest = prefixes.packed().groupBy("bucket").applyInArrow(_closest, "later long, earlier long, others boolean")
+    pairs = stored(spark, closest.groupBy("later", "earlier").agg(F.max("others").alias("others")), "closest-lines")
+    known = _tokens_of(spark, sets, pairs.select(F.col("later").alias("set_id")).union(pairs.select("earlier")))
+    one, two = (known.select(F.col("set_id").alias(x), F.col("tokens").alias(f"_{x}")) for x in ("later", "earlier"))
+    measured = pairs.join(one, "later").join(two, "earlier")
+    similar = F.size(F.array_intersect("_later", "_earlier")) * 9 >= (F.size("_later") + F.size("_earlier")) * 4
+    measured = stored(spark, measured.groupBy("later").agg(F.max(similar).alias("matched"), F.max("others").alias("others")), "line-matches")
+    matched = measured.where("matched").select(F.col("later").alias("set_id"))
+    rest = measured.where("not matched and others").select(F.col("later").alias("set_id"), F.lit(True).alias("open"))
+    n_open = rest.count()
+    if not n_open:
+        return matched
+
+    # All lines under the words of the open ones.
+    rows = prefixes.rows()
+    rows = rows.join(lookup(rest, n_open), "set_id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    cells = stored(spark, rows.where("open").select("word", "cell").distinct(), "open-words")
+    rows = stored(spark, rows.join(lookup(cells, cells.count()), ["word", "cell"], "left_semi"), "open-lines")
+    rows = rows.join(_tokens_of(spark, sets, rows.select("set_id")), "set_id")
+    return matched.union(rows.groupBy("word", "cell").applyInArrow(_matched_in_tasks, "set_id long").distinct())
+
+
+def later_matches(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The lines to remove from what ``placed`` gives: ``place, text_hash, line``."""
     ship_package(spark)
-    sets = stored(spark, line_sets(documents), "line-sets")
-    place = F.struct("_id", "_text_hash", "line")
-    first = sets.groupBy("set_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    matched = matched_earlier(spark, sets.where("tokens is not null"), first.select("set_id", "first")).withColumn("matched", F.lit(True))
+    sets = stored(spark, line_sets(rows), "line-sets")
+    where = F.struct("place", "line", "text_hash")
+    first = sets.groupBy("set_id").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+    matched = matched_earlier(spark, sets).withColumn("matched", F.lit(True))
     repeated = first.join(matched, "set_id", "left").where("first != last or matched").select("set_id", "first", "matched")
-    again = F.coalesce("matched", F.lit(False)) | (place > F.col("first"))
-    return sets.select("_id", "_text_hash", "line", "set_id").join(repeated, "set_id").where(again).select("_id", "_text_hash", "line")
+    again = F.coalesce("matched", F.lit(False)) | (where > F.col("first"))
+    return sets.select("place", "text_hash", "line", "set_id").join(repeated, "set_id").where(again).select("place", "text_hash", "line")
 
 
 def without_repeated_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Every document row with all its columns, ``text`` without later matches, and ``_removed``, the numbers of those lines.
 
-    NULL texts stay NULL.  Rows equal in id and text count as one document and lose the same lines.
+    NULL texts stay NULL, and lines without words stay.  Rows equal in id and text count as one document and lose
+    the same lines.  Rows without an id come first.
     """
-    gone = later_matches(spark, documents).groupBy("_id", "_text_hash").agg(F.collect_set("line").alias("_removed"))
-    docs = identified(documents)
-    out = docs.join(gone, same_row(docs, gone), "left").select("row.*", "_removed")
+    docs = placed(spark, documents)
+    gone = later_matches(spark, docs).groupBy(F.col("place").alias("_place"), F.col("text_hash").alias("_text_hash")).agg(F.collect_set("line").alias("_removed"))
+    out = docs.join(gone, ["_place", "_text_hash"], "left").select("row.*", "_removed")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_removed", i)), "\n")
     out = out.withColumn("text", F.when(F.col("_removed").isNotNull(), kept).otherwise(F.col("text")))
     return out.withColumn("_removed", F.coalesce("_removed", F.array().cast("array<int>")))

@@ -100,18 +100,14 @@ def test_decontamination(spark, corpus):
 
 def test_repeated_lines(spark, corpus):
     table, rows, _ = corpus
-    gone, seen, copies = {}, [], set()
+    gone, seen = {}, []
     for d, t in sorted(set(r for r in rows if r[1] is not None and r[0] not in (4, None))):
         for i, line in enumerate(t.split("\n")):
             w = set(re.findall(r"[^\x20\x09-\x0D]+", lower(line)))
-            if len(w) >= 5:
+            if w:
                 if any(9 * len(w & s) >= 4 * (len(w) + len(s)) for s in seen):
                     gone.setdefault((d, t), set()).add(i)
                 seen.append(w)
-            elif len(line.split()) > 1 or len(line.strip()) >= 8:
-                if line in copies:
-                    gone.setdefault((d, t), set()).add(i)
-                copies.add(line)
     unique = table.where("doc_id is not null and doc_id != 4")
     want = [(d, None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone.get((d, t), ()))) for d, t in rows if d not in (4, None)]
     done = line_dedup.without_repeated_lines(spark, unique)
@@ -123,7 +119,23 @@ def test_repeated_lines(spark, corpus):
 def test_copies_of_lines_with_few_words(spark):
     rows = [(1, "All rights reserved.\n}\n这是一个没有空格的重复的句子。"), (2, "}\nAll rights reserved.\n这是一个没有空格的重复的句子。\nAll rights")]
     got = line_dedup.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id int, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "}\nAll rights"}
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "All rights"}
+
+
+def test_many_edited_copies_of_a_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 20)
+    rng = random.Random(5)
+    base = [f"word{k}" for k in range(30)]
+    rows = [(f"id {k:03}", " ".join(rng.choice(["other", "new", w + "s"]) if rng.random() < 0.1 else w for w in base[:rng.randint(24, 30)])) for k in range(300)]
+    seen, want = [], set()
+    for d, t in rows:
+        w = set(t.split())
+        if not any(9 * len(w & s) >= 4 * (len(w) + len(s)) for s in seen):
+            want.add(d)
+        seen.append(w)
+    rng.shuffle(rows)
+    got = line_dedup.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id string, text string").repartition(4)).where("text != ''")
+    assert {r.doc_id for r in got.collect()} == want
 
 
 def test_repeated_passages(corpus):
