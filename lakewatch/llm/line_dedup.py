@@ -3,8 +3,9 @@
 A line is removed if an earlier one has the same words, or a Jaccard similarity of at least 0.8
 with it, however few words it has.  Earlier means a smaller ``doc_id``, then a smaller line number.
 Words are ordered by rarity; two similar lines must share one of their rarest words (the prefix),
-so only those that do are compared, and length, position of the shared word and a 64-bit summary
-of the words rule out nearly all of them.
+so only those that do are compared, and length, position of the shared word and a summary
+of the words rule out nearly all of them.  The summary tells for 64 to 256 groups of words whether a
+line has an odd number of them, so it differs in no more places than the lines do in words.
 
 One earlier match is enough to remove a line.  So each line is measured only against the closest
 earlier line under each of its prefix words.  What has no match then, but had other candidates, is
@@ -30,8 +31,8 @@ from lakewatch.llm.word_hashes import chunks, found_words, mixed, not_bytes
 from lakewatch.session import ship_package
 from lakewatch.sources.tables import read_table
 
-#: From this size on only a quarter of the words is summarised, else most bits are set.
-LONG = 48
+#: From these sizes on a summary has 128 and 256 bits, else long lines would look alike.
+LONG, LONGEST = 80, 200
 #: Places of the table of word counts.
 COUNTERS = 1 << 18
 #: One set in so many is looked at to tell how many lines come together under a word.
@@ -41,7 +42,7 @@ BLOCK = 4_000
 #: Prefix words that a task works on, about.
 BUCKET_ROWS = 100_000
 
-_PREFIX = "word int, cell int, block int, set_id long, place long, line int, n int, at int, bits long"
+_PREFIX = "word int, cell int, block int, set_id long, place long, line int, n int, at int, bits long, bits_2 long, bits_3 long, bits_4 long"
 _FIELDS = [field.split() for field in _PREFIX.split(", ")]
 
 
@@ -129,8 +130,9 @@ def _rarest(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[dic
             tokens = batch.column(3).flatten().to_numpy().view(np.uint32).astype(np.uint64)
             n = batch.column(3).value_lengths().to_numpy().astype(np.int64)
             starts, owner = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
-            told = (n[owner] < LONG) | ((tokens >> np.uint64(8)) & np.uint64(3) == 0)
-            bits = np.bitwise_or.reduceat(np.where(told, np.uint64(1) << (tokens & np.uint64(63)), np.uint64(0)), starts)
+            part = np.where(n < LONG, 0, np.where(n < LONGEST, 1, 3)).astype(np.uint64)[owner] & (tokens >> np.uint64(6))
+            bit = np.uint64(1) << (tokens & np.uint64(63))
+            bits = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(4)]
             # One number orders by set, then rarity, then word.
             keys = np.sort((owner.astype(np.uint64) << np.uint64(50)) | (rank[tokens & np.uint64(COUNTERS - 1)] << np.uint64(32)) | tokens)
             at = np.arange(len(keys)) - starts[owner]
@@ -138,7 +140,7 @@ def _rarest(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[dic
             own = owner[chosen]
             ids, place, line = (batch.column(k).to_numpy()[own] for k in range(3))
             yield {"word": keys[chosen].astype(np.uint32).view(np.int32), "set_id": ids, "place": place, "line": line,
-                   "n": n[own].astype(np.int32), "at": at[chosen].astype(np.int32), "bits": bits[own].view(np.int64)}
+                   "n": n[own].astype(np.int32), "at": at[chosen].astype(np.int32), "bits": bits[0][own], "bits_2": bits[1][own], "bits_3": bits[2][own], "bits_4": bits[3][own]}
 
 
 class Prefixes:
@@ -175,18 +177,19 @@ class Prefixes:
 
         return dealt
 
-    def rows(self) -> DataFrame:
-        """One row for each prefix word: ``word, cell, block, set_id, place, line, n, at, bits``."""
-        dealt = self._dealt()
+    def rows(self, sets: DataFrame, places: np.ndarray) -> DataFrame:
+        """One row for each prefix word of the given sets whose place in the table of counts is marked."""
+        dealt, marked = self._dealt(), sets.sparkSession.sparkContext.broadcast(places)
 
         def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in dealt(batches):
-                yield pa.RecordBatch.from_arrays([pa.array(rows[name]) for name, _ in _FIELDS], [name for name, _ in _FIELDS])
+                chosen = marked.value[rows["word"] & (COUNTERS - 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows[name][chosen]) for name, _ in _FIELDS], [name for name, _ in _FIELDS])
 
-        return self.sets.mapInArrow(batches, _PREFIX)
+        return sets.select("set_id", "place", "line", "tokens").mapInArrow(batches, _PREFIX)
 
     def packed(self) -> DataFrame:
-        """The same rows as arrays, one row for each ``bucket`` of words and batch, which takes far less to shuffle."""
+        """The prefix words of all sets as arrays, one row for each ``bucket`` of words and batch, which takes far less to shuffle."""
         dealt, buckets = self._dealt(), self.buckets
 
         def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,18 +206,26 @@ class Prefixes:
 
 
 def _could_be_similar(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the pairs ``a, b`` of rows under one word pass the length, position and summary filters, and how many bits they differ in."""
-    n, at, bits = rows["n"], rows["at"], rows["bits"]
-    kept = np.flatnonzero((5 * np.minimum(n[a], n[b]) >= 4 * np.maximum(n[a], n[b])) & (rows["inner"][a] | (rows["block"][a] != rows["block"][b])))
-    a, b = a[kept], b[kept]
+    """Which of the pairs ``a, b`` of rows under one word pass the length, position and summary filters, and in how many bits they differ."""
+    n, rest = rows["n"], rows["n"] - rows["at"]
     total = n[a] + n[b]
-    apart = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64)
-    # Symmetric difference and overlap at a similarity of 0.8 are a ninth and four ninths of both sizes.
-    alike = (apart * 9 <= total) | ((n[a] < LONG) != (n[b] < LONG))
-    passed = alike & (9 * np.minimum(n[a] - at[a], n[b] - at[b]) >= 4 * total)
+    # At a similarity of 0.8 the symmetric difference is a ninth of both sizes, and the overlap four ninths.
+    apart = np.bitwise_count(rows["folded"][a] ^ rows["folded"][b]).astype(np.int64)
+    kept = np.flatnonzero((apart * 9 <= total) & (9 * np.minimum(rest[a], rest[b]) >= 4 * total) & (rows["inner"][a] | (rows["block"][a] != rows["block"][b])))
+    apart, total, a, b = apart[kept], total[kept], a[kept], b[kept]
+    shorter = np.minimum(n[a], n[b])
+    if len(kept) and shorter.max() >= LONG:
+        one, two, three, four = (rows[name][a] ^ rows[name][b] for name in ("bits", "bits_2", "bits_3", "bits_4"))
+        halves = _ones(one ^ three) + _ones(two ^ four)
+        apart = np.where(shorter < LONG, apart, np.where(shorter < LONGEST, halves, _ones(one) + _ones(two) + _ones(three) + _ones(four)))
+    passed = (apart * 9 <= total) & (5 * shorter >= 4 * (total - shorter))
     return kept[passed], apart[passed]
 
 
+def _ones(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits.view(np.uint64)).astype(np.int64)
+
+
 def _in_order(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Rows by word and cell, then place; of copies of a set only the first."""
     group = (rows["word"].astype(np.int64) << 32) | rows["cell"]
@@ -228,6 +239,7 @@ def _in_order(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     starts = np.flatnonzero(np.concatenate(([True], rows["group"][1:] != rows["group"][:-1])))
     several = np.minimum.reduceat(rows["block"], starts) != np.maximum.reduceat(rows["block"], starts)
     rows["inner"] = np.repeat(~several, np.diff(np.append(starts, len(rows["group"]))))
+    rows["folded"] = (rows["bits"] ^ rows["bits_2"] ^ rows["bits_3"] ^ rows["bits_4"]).view(np.uint64)
     return rows
 
 
@@ -290,10 +302,12 @@ def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
         return matched
 
     # All lines under the words of the open ones.
-    rows = prefixes.rows()
+    open_sets = known.join(lookup(rest, n_open), "set_id").select("set_id", F.lit(0).cast("long").alias("place"), F.lit(0).alias("line"), "tokens")
+    cells = stored(spark, prefixes.rows(open_sets, np.ones(COUNTERS, bool)).select("word", "cell").distinct(), "open-words")
+    places = _total(cells.select(F.col("word").bitwiseAND(COUNTERS - 1).alias("at"), F.lit(1).alias("n"))) > 0
+    rows = prefixes.rows(sets, places).join(lookup(cells, cells.count()), ["word", "cell"], "left_semi")
     rows = rows.join(lookup(rest, n_open), "set_id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-    cells = stored(spark, rows.where("open").select("word", "cell").distinct(), "open-words")
-    rows = stored(spark, rows.join(lookup(cells, cells.count()), ["word", "cell"], "left_semi"), "open-lines")
+    rows = stored(spark, rows, "open-lines")
     rows = rows.join(_tokens_of(spark, sets, rows.select("set_id")), "set_id")
     return matched.union(rows.groupBy("word", "cell").applyInArrow(_matched_in_tasks, "set_id long").distinct())
 
