@@ -269,6 +269,17 @@ def _tokens_of(spark: SparkSession, sets: DataFrame, wanted: DataFrame) -> DataF
     return stored(spark, some.dropDuplicates(["set_id"]), "line-words")
 
 
+def _candidates_of_open(table: pa.Table) -> pa.Table:
+    """The open lines of a cell and the earlier lines that may be similar to them."""
+    rows = _in_order({name: table[name].to_numpy() for name in [*(name for name, _ in _FIELDS), "open"]} | {"row": np.arange(len(table))})
+    kept = np.zeros(len(rows["row"]), bool)
+    for k in np.flatnonzero(rows["open"]):
+        similar, _ = _could_be_similar(rows, np.arange(k), np.full(k, k))
+        kept[similar] = True
+        kept[k] |= len(similar) > 0
+    return table.take(pa.array(rows["row"][kept]))
+
+
 def _matched_in_tasks(table: pa.Table) -> pa.Table:
     """The open lines of a cell that are similar to an earlier one, measured on their whole sets."""
     rows = _in_order({name: table[name].to_numpy() for name in [*(name for name, _ in _FIELDS), "open"]} | {"row": np.arange(len(table))})
@@ -307,6 +318,7 @@ def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
     places = _total(cells.select(F.col("word").bitwiseAND(COUNTERS - 1).alias("at"), F.lit(1).alias("n"))) > 0
     rows = prefixes.rows(sets, places).join(lookup(cells, cells.count()), ["word", "cell"], "left_semi")
     rows = rows.join(lookup(rest, n_open), "set_id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    rows = rows.select(*(name for name, _ in _FIELDS), "open").groupBy("word", "cell").applyInArrow(_candidates_of_open, _PREFIX + ", open boolean")
     rows = stored(spark, rows, "open-lines")
     rows = rows.join(_tokens_of(spark, sets, rows.select("set_id")), "set_id")
     return matched.union(rows.groupBy("word", "cell").applyInArrow(_matched_in_tasks, "set_id long").distinct())
