@@ -6,19 +6,14 @@ rows without an id, or with an id that occurs twice, keep results of their own.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.session import work_root
+from lakewatch.sources.lake import stored
 
 #: Greatest number of rows of a lookup table that is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
-#: Spark's setting to drop shuffle files once a query ends.
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 #: The characters between words: white space, or all of ASCII but letters and digits.
 SPACES = " \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -46,22 +41,6 @@ def shingles(of: str, size: int) -> Column:
     return F.transform(at, lambda i: F.xxhash64(*[F.get(F.col(of), i + k) for k in range(size)]))
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes a table to the shared work folder and reads it back, which cuts its lineage.
-
-    The files outlive lost executors.  They stay until the work folder is cleaned.  Spark drops the shuffle
-    files of the write at its end, as nothing reads them again.
-    """
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lookup(df: DataFrame, rows: int) -> DataFrame:
     """Marks a lookup table of ``rows`` rows for broadcast if that is within the bound; else Spark shuffles it."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df

@@ -16,6 +16,7 @@ from lakewatch.functions.weblog import OWN_ADDRESSES, event_time, is_asset, is_e
 from lakewatch.operators.throttle import throttle
 from lakewatch.plans.audit import relabel_internal
 from lakewatch.plans.geo import GeoRanges, geo_ranges, most_specific_location, most_specific_owner
+from lakewatch.sources.lake import stored
 from lakewatch.sources.tables import ACCESS_LINES, read_table
 
 SILENCE_S = 600
@@ -48,8 +49,8 @@ def alert_candidates(lines: DataFrame) -> DataFrame:
 def throttle_requests(spark: SparkSession, root: str, silence_s: int = SILENCE_S) -> DataFrame:
     """Non-error requests that pass the per-client throttle, which also removes re-delivered lines."""
     cand = alert_candidates(read_table(spark, root, ACCESS_LINES)).filter(~F.col("is_error"))
-    passed = throttle(cand.select("segment", "line_no", "client", "event_ts"), "client", "event_ts", silence_s,
-                      order=("segment", "line_no"))
+    cand = stored(spark, cand.select("segment", "line_no", "client", "event_ts"), "throttle-candidates")
+    passed = throttle(cand, "client", "event_ts", silence_s, order=("segment", "line_no"))
     return passed.select("segment", "line_no", "client", "event_ts")
 
 
@@ -93,10 +94,10 @@ def login_messages(logins: DataFrame) -> DataFrame:
 
 def batch_access_alerts(spark: SparkSession, root: str, silence_s: int = SILENCE_S) -> DataFrame:
     """All alerts of the access log computed in one batch."""
-    cand = alert_candidates(read_table(spark, root, ACCESS_LINES))
+    cand = stored(spark, alert_candidates(read_table(spark, root, ACCESS_LINES)), "alert-candidates")
     errors = cand.filter(F.col("is_error")).distinct()
     passed = throttle(cand.filter(~F.col("is_error")), "client", "event_ts", silence_s, order=("segment", "line_no"))
-    alerts = errors.unionByName(passed)
+    alerts = stored(spark, errors.unionByName(passed), "alerts")
     return enrich_alerts(geo_ranges(spark, root), alerts)
 
 

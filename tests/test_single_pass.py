@@ -27,3 +27,12 @@ def test_throttle_works_on_all_keys_of_a_batch_at_once():
     joined = pa.Table.from_batches([events]).append_column("_thr_tau", entries["_thr_tau"]).combine_chunks().to_batches()
     passed = list(_replayed(iter(joined), 600, 86400))
     assert sum(b.num_rows for b in passed) == n and len(passed) <= 2
+
+
+def reads(df, table):
+    return any(table in name for name in df.inputFiles())
+
+
+@pytest.mark.parametrize("job", [alerts.throttle_requests, alerts.batch_access_alerts])
+def test_alerts_read_the_log_once(spark, data_dir, job):
+    assert not reads(job(spark, f"{data_dir}/sf0.001"), "access_lines")
