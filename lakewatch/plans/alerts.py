@@ -31,16 +31,17 @@ _INDICATORS = "".join(chr(ord(c) + 127397) for c in _LETTERS)
 
 def alert_candidates(lines: DataFrame) -> DataFrame:
     """Tokenised lines of 9+ tokens, assets and own addresses removed, with is_error and event_ts."""
-    tok = lines.withColumn("_tok", F.split(F.col("line"), " "))
+    # As output of a generator the tokens are made once a line; filters moved down to the scan would each make them again.
+    tok = lines.select("segment", "line_no", F.explode(F.array(F.split(F.col("line"), " "))).alias("_tok"))
     tok = tok.filter(F.size("_tok") >= 9)
 
     def t(i: int) -> Column:
         return strip_space(F.get(F.col("_tok"), i))
 
-    c = tok.select(
-        "segment", "line_no", t(0).alias("client"), t(3).alias("time_text"), t(6).alias("url"),
-        t(8).alias("status"), t(4).alias("_offset"),
+    values = F.struct(
+        t(0).alias("client"), t(3).alias("time_text"), t(6).alias("url"), t(8).alias("status"), t(4).alias("_offset")
     )
+    c = tok.select("segment", "line_no", F.inline(F.array(values)))
     c = c.filter(~is_asset(F.col("url")) & ~F.col("client").isin(OWN_ADDRESSES))
     c = c.withColumn("is_error", is_error_status(F.col("status"))).withColumn("_wall", wall_seconds(F.col("time_text")))
     return c.withColumn("event_ts", event_time(F.col("_wall"), F.col("_offset"))).drop("_offset", "_wall")

@@ -36,3 +36,9 @@ def reads(df, table):
 @pytest.mark.parametrize("job", [alerts.throttle_requests, alerts.batch_access_alerts])
 def test_alerts_read_the_log_once(spark, data_dir, job):
     assert not reads(job(spark, f"{data_dir}/sf0.001"), "access_lines")
+
+
+def test_filters_do_not_split_alert_lines_again(spark):
+    found = alerts.alert_candidates(spark.createDataFrame([("s", 1, LINE.format(1, 1))], LINES).cache())
+    plan = found.filter(~F.col("is_error") & F.col("event_ts").isNotNull())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
