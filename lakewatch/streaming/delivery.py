@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.session import ship_package
-from lakewatch.sources.lake import write_partitioned, written_table
+from lakewatch.sources.lake import stored, write_partitioned, written_table
 
 MESSAGE = "kind string, segment string, line_no long, title string, body string"
 KEY = ["kind", "segment", "line_no"]
@@ -57,11 +57,12 @@ def deliver(spark: SparkSession, outbox: str, record: str, send: Callable[[DataF
         made = written_table(spark, f"{record}/offers", OFFER, "since long, round long").filter(F.col("since") == (cursor or 0))
         state = made.groupBy(*KEY).agg(F.max("offers").alias("made"), F.bool_or("accepted").alias("done"))
         pending = messages.join(state, KEY, "left").filter(~F.coalesce("done", F.lit(False)))
-        left = pending.count()
+        # Stored, what is pending is worked out once a round, however often it is read for counting and sending.
+        offers = stored(spark, pending.select(*KEY, "title", "body", (F.coalesce("made", F.lit(0)) + 1).cast("int").alias("offers")), "offers")
+        left = offers.count()
         if not left or k == most_rounds:
             break
         number = (made.agg(F.max("round")).first()[0] or 0) + 1
-        offers = pending.select(*KEY, "title", "body", (F.coalesce("made", F.lit(0)) + 1).cast("int").alias("offers"))
         write_partitioned(send(offers).withColumns({"since": F.lit(cursor or 0).cast("long"), "round": F.lit(number).cast("long")}), f"{record}/offers", ["since", "round"])
     if not left:
         write_partitioned(spark.createDataFrame([("outbox", last)], "kind string, batch_id long"), f"{record}/cursor", ["batch_id"])

@@ -42,3 +42,15 @@ def test_filters_do_not_split_alert_lines_again(spark):
     found = alerts.alert_candidates(spark.createDataFrame([("s", 1, LINE.format(1, 1))], LINES).cache())
     plan = found.filter(~F.col("is_error") & F.col("event_ts").isNotNull())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(line") == 1
+
+
+def test_pending_messages_are_worked_out_once_a_round(spark, tmp_path):
+    write_batch(spark.createDataFrame([("access", "s", k, "t", "b") for k in range(5)], MESSAGE), f"{tmp_path}/outbox", 0)
+    sent = []
+
+    def recipient(offered):
+        sent.append((reads(offered, f"{tmp_path}/outbox"), offered.count()))
+        return offered.select("kind", "segment", "line_no", "offers", F.lit(True).alias("accepted"))
+
+    assert deliver(spark, f"{tmp_path}/outbox", f"{tmp_path}/record", recipient) == 0
+    assert sent == [(False, 5)]
