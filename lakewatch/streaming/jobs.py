@@ -79,7 +79,7 @@ def access_alerts(spark: SparkSession, root: str, work: str | None = None, max_f
     def batch(lines: DataFrame, batch_id: int) -> None:
         before = written_table(spark, times, "client string, last_alert long", "turn int")
         before = before.filter(F.col("turn") == (batch_id + 1) % 2).drop("turn")
-        found = alert_candidates(lines)
+        found = alert_candidates(lines).persist()
         others = found.filter(~F.col("is_error")).join(before, "client", "left").filter(
             F.col("last_alert").isNull() | (F.unix_seconds("event_ts") > F.col("last_alert") + silence_s)
         ).select(*found.columns)
@@ -92,6 +92,7 @@ def access_alerts(spark: SparkSession, root: str, work: str | None = None, max_f
         latest = before.unionByName(latest).groupBy("client").agg(F.max("last_alert").alias("last_alert"))
         L.write_partitioned(latest.withColumn("turn", F.lit(batch_id % 2)), times, ["turn"])
         alerts.unpersist()
+        found.unpersist()
 
     run_lines_once(stream_table(spark, root, ACCESS_LINES, max_files), work, batch)
     return written_table(spark, outbox, ACCESS_ALERT).drop("batch_id")

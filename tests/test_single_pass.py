@@ -54,3 +54,16 @@ def test_pending_messages_are_worked_out_once_a_round(spark, tmp_path):
 
     assert deliver(spark, f"{tmp_path}/outbox", f"{tmp_path}/record", recipient) == 0
     assert sent == [(False, 5)]
+
+
+def test_alert_stream_keeps_its_candidates(spark, data_dir, monkeypatch):
+    kept = []
+
+    def throttled(others, *args, **more):
+        kept.append("split(" not in others._jdf.queryExecution().withCachedData().toString().split("InMemoryRelation")[0])
+        return throttle(others, *args, **more)
+
+    throttle = jobs.throttle
+    monkeypatch.setattr(jobs, "throttle", throttled)
+    assert jobs.access_alerts(spark, f"{data_dir}/sf0.001").count() > 0
+    assert kept and all(kept)
