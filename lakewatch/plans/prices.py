@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakewatch.functions.values import strip_space, to_calendar_day, to_price
 from lakewatch.operators.ordered import top_k_per_group
 from lakewatch.session import new_work_dir
-from lakewatch.sources.lake import write_partitioned, written_table
+from lakewatch.sources.lake import stored, write_partitioned, written_table
 from lakewatch.sources.tables import NARROW_SNAPSHOTS, WIDE_SNAPSHOTS, read_table
 
 PRICE_DATASETS = [WIDE_SNAPSHOTS, NARROW_SNAPSHOTS]
@@ -355,7 +355,8 @@ def merge_daily_prices(spark: SparkSession, target: str, load: DataFrame) -> Non
     load = load.select(*PRODUCT_KEY, "day", "price")
     current = written_table(spark, target, f"{PRODUCT_COLUMNS}, price decimal(10,2)", "day date")
     existing = current.join(F.broadcast(load.select("day").distinct()), "day", "left_semi").select(*load.columns)
-    kept = existing.join(load, [existing[c].eqNullSafe(load[c]) for c in load.columns if c != "price"], "left_anti")
+    # Compressed files of prices look small enough to broadcast long after their rows are too many for one machine.
+    kept = existing.join(load.hint("merge"), [existing[c].eqNullSafe(load[c]) for c in load.columns if c != "price"], "left_anti")
     write_partitioned(kept.unionByName(load).checkpoint(), target, ["day"])
 
 
@@ -365,7 +366,7 @@ def upsert_daily_prices(spark: SparkSession, root: str, target: str | None = Non
     The second load repeats the first, which must leave the table as it was.
     """
     target = target or f"{new_work_dir(spark, 'lake')}/daily_prices"
-    daily = daily_prices(spark, root)
+    daily = stored(spark, daily_prices(spark, root), "daily-prices")
     merge_daily_prices(spark, target, daily)
     merge_daily_prices(spark, target, daily)
     return spark.read.parquet(target).select(*PRODUCT_KEY, "day", "price")

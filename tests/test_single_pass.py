@@ -67,3 +67,22 @@ def test_alert_stream_keeps_its_candidates(spark, data_dir, monkeypatch):
     monkeypatch.setattr(jobs, "throttle", throttled)
     assert jobs.access_alerts(spark, f"{data_dir}/sf0.001").count() > 0
     assert kept and all(kept)
+
+
+def test_merging_prices_does_not_broadcast_them(spark, tmp_path, monkeypatch):
+    plans = []
+    join = type(spark.range(1)).join
+
+    def joined(left, right, on=None, how=None):
+        out = join(left, right, on, how)
+        if how == "left_anti":
+            plans.append(out._jdf.queryExecution().sparkPlan().toString())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "join", joined)
+    spark.sparkContext.setCheckpointDir(f"{tmp_path}/checkpoints")
+    load = spark.sql("SELECT 'r' retailer, 'c' categoria, 's' subcategoria, 'p' product, DATE'2026-01-05' day, CAST(1 AS DECIMAL(10,2)) price")
+    for _ in range(2):
+        prices.merge_daily_prices(spark, f"{tmp_path}/prices", load)
+    assert spark.read.parquet(f"{tmp_path}/prices").count() == 1
+    assert len(plans) == 2 and all("SortMergeJoin" in plan for plan in plans)
