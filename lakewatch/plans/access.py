@@ -23,6 +23,7 @@ from lakewatch.functions.weblog import (
     wall_seconds,
 )
 from lakewatch.operators.ordered import running_max, sessionize, top_k, utc_date, utc_floor
+from lakewatch.sources.lake import stored
 from lakewatch.sources.tables import ACCESS_LINES, TIMED_LINES, read_table
 
 # Self-declared automated agents contain one of these words, ignoring case.
@@ -134,8 +135,9 @@ def scanner_clients(spark: SparkSession, root: str, min_paths: int = 10) -> Data
 
 def client_sessions(spark: SparkSession, root: str, gap_s: int = 1800) -> DataFrame:
     """Per-client sessions split by more than ``gap_s`` seconds of inactivity."""
-    r = _paths(access_requests(spark, root, "client", "event_ts", "path")).filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())
-    r = r.select("client", "event_ts", "path", "segment", "line_no")
+    # Sessions take several passes over the requests; stored, the log is parsed for the first alone.
+    r = stored(spark, _paths(access_requests(spark, root, "client", "event_ts", "path")), "session-requests")
+    r = r.filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull()).select("client", "event_ts", "path", "segment", "line_no")
     numbered = sessionize(r, "client", "event_ts", gap_s, tie_cols=("segment", "line_no"))
     return numbered.groupBy("client", "session_no").agg(
         F.min("event_ts").alias("session_start"),

@@ -86,3 +86,10 @@ def test_merging_prices_does_not_broadcast_them(spark, tmp_path, monkeypatch):
         prices.merge_daily_prices(spark, f"{tmp_path}/prices", load)
     assert spark.read.parquet(f"{tmp_path}/prices").count() == 1
     assert len(plans) == 2 and all("SortMergeJoin" in plan for plan in plans)
+
+
+def test_sessions_read_the_log_once(spark, write_tables):
+    root = write_tables(access_lines=([("s", k, LINE.format(k % 2, k)) for k in range(6)], LINES))
+    sessions = access.client_sessions(spark, root)
+    assert not reads(sessions, "access_lines")
+    assert sorted((r.client, r.session_no) for r in sessions.collect()) == [(f"16.0.0.{c}", n) for c in (0, 1) for n in (1, 2, 3)]
