@@ -99,7 +99,8 @@ def parse_access_lines(lines: DataFrame, **more: int) -> DataFrame:
     status, bytes, referrer, agent, ip_number.  Missing or unparseable parts are NULL.
     ``more`` names further fields by their place in the line, for logs that append some.
     """
-    fields = lines.select("segment", "line_no", log_fields(F.col("line")).alias("_f"))
+    # As output of a generator the fields are cut once a line; filters moved down to the scan would each cut them again.
+    fields = lines.select("segment", "line_no", F.explode(F.array(log_fields(F.col("line")))).alias("_f"))
     fields = fields.withColumn("_wall", wall_seconds(F.get(F.col("_f"), 3)))
 
     def f(i: int) -> Column:

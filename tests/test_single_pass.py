@@ -93,3 +93,9 @@ def test_sessions_read_the_log_once(spark, write_tables):
     sessions = access.client_sessions(spark, root)
     assert not reads(sessions, "access_lines")
     assert sorted((r.client, r.session_no) for r in sessions.collect()) == [(f"16.0.0.{c}", n) for c in (0, 1) for n in (1, 2, 3)]
+
+
+def test_filters_do_not_parse_log_lines_again(spark):
+    parsed = parse_access_lines(spark.createDataFrame([("s", 1, LINE.format(1, 1))], LINES).cache())
+    plan = parsed.filter(F.col("client").isNotNull() & F.col("event_ts").isNotNull())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
