@@ -15,6 +15,18 @@ LINE = '16.0.0.{} - - [05/Jan/2026:0{}:00:00 +0000] "GET /a HTTP/1.1" 200 5 "-"
 LINES = "segment string, line_no long, line string"
 
 
+@pytest.fixture
+def log(write_tables):
+    """A folder with a short log and the tables that locate its clients."""
+    return write_tables(
+        access_lines=([("s", k, LINE.format(k % 2, k)) for k in range(6)], LINES),
+        geo_city_blocks=([("16.0.0.0/24", "1")], "network string, geoname_id string"),
+        geo_city_locations=([("1", "Town", "ES")], "geoname_id string, city_name string, country_iso_code string"),
+        geo_countries=([("ES", "Spain")], "country_iso_code string, country_name string"),
+        geo_asn_blocks=([("16.0.0.0/24", "Net")], "network string, autonomous_system_organization string"),
+    )
+
+
 def test_throttle_works_on_all_keys_of_a_batch_at_once():
     n = 20_000
     keys = pa.array([f"k{i:05}" for i in range(n)])
@@ -34,8 +46,9 @@ def reads(df, table):
 
 
 @pytest.mark.parametrize("job", [alerts.throttle_requests, alerts.batch_access_alerts])
-def test_alerts_read_the_log_once(spark, data_dir, job):
-    assert not reads(job(spark, f"{data_dir}/sf0.001"), "access_lines")
+def test_alerts_read_the_log_once(spark, log, job):
+    passed = job(spark, log)
+    assert not reads(passed, "access_lines") and passed.count() == 6
 
 
 def test_filters_do_not_split_alert_lines_again(spark):
@@ -56,7 +69,7 @@ def test_pending_messages_are_worked_out_once_a_round(spark, tmp_path):
     assert sent == [(False, 5)]
 
 
-def test_alert_stream_keeps_its_candidates(spark, data_dir, monkeypatch):
+def test_alert_stream_keeps_its_candidates(spark, log, monkeypatch):
     kept = []
 
     def throttled(others, *args, **more):
@@ -65,7 +78,7 @@ def test_alert_stream_keeps_its_candidates(spark, data_dir, monkeypatch):
 
     throttle = jobs.throttle
     monkeypatch.setattr(jobs, "throttle", throttled)
-    assert jobs.access_alerts(spark, f"{data_dir}/sf0.001").count() > 0
+    assert jobs.access_alerts(spark, log).count() == 6
     assert kept and all(kept)
 
 
@@ -88,9 +101,8 @@ def test_merging_prices_does_not_broadcast_them(spark, tmp_path, monkeypatch):
     assert len(plans) == 2 and all("SortMergeJoin" in plan for plan in plans)
 
 
-def test_sessions_read_the_log_once(spark, write_tables):
-    root = write_tables(access_lines=([("s", k, LINE.format(k % 2, k)) for k in range(6)], LINES))
-    sessions = access.client_sessions(spark, root)
+def test_sessions_read_the_log_once(spark, log):
+    sessions = access.client_sessions(spark, log)
     assert not reads(sessions, "access_lines")
     assert sorted((r.client, r.session_no) for r in sessions.collect()) == [(f"16.0.0.{c}", n) for c in (0, 1) for n in (1, 2, 3)]
 
