@@ -8,8 +8,10 @@ of the words rule out nearly all of them.  The summary tells for 64 to 256 group
 line has an odd number of them, so it differs in no more places than the lines do in words.
 
 One earlier match is enough to remove a line.  So each line is measured only against the closest
-earlier line under each of its prefix words.  What has no match then, but had other candidates, is
-compared with all of them inside tasks.  No table of pairs is made, however many lines are alike.
+earlier line under each of its prefix words.  What has no match then is measured against its other
+candidates, of which up to ``LISTED`` under each word are kept in a list.  Only where a line without a
+match had more of them are the lines under that word gathered again, to be compared inside tasks.
+No table of all pairs is made, however many lines are alike.
 
 Word counts are kept by hash in a table of fixed size.  They only decide the order of words and how
 many blocks the lines under a frequent word are dealt into; any counts give right results.  Words
@@ -39,6 +41,8 @@ COUNTERS = 1 << 18
 COUNTED = 16
 #: Lines under one word that a task compares with as many others.
 BLOCK = 4_000
+#: Candidates that are kept for a line under each word; those of lines with more are found again if need be.
+LISTED = 32
 #: Prefix words that a task works on, about.
 BUCKET_ROWS = 100_000
 
@@ -181,8 +185,14 @@ class Prefixes:
         """One row for each prefix word of the given sets whose place in the table of counts is marked."""
         dealt, marked = self._dealt(), sets.sparkSession.sparkContext.broadcast(places)
 
+        def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tokens = batch.column(3)
+                owner = np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())
+                yield batch.take(pa.array(np.unique(owner[marked.value[tokens.flatten().to_numpy() & (COUNTERS - 1)]])))
+
         def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in dealt(batches):
+            for rows in dealt(holding(batches)):
                 chosen = marked.value[rows["word"] & (COUNTERS - 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(rows[name][chosen]) for name, _ in _FIELDS], [name for name, _ in _FIELDS])
 
@@ -244,22 +254,31 @@ def _in_order(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def _closest(table: pa.Table) -> pa.Table:
-    """For each line under each word of a bucket the closest earlier candidate, and whether there are others."""
+    """For each line under each word of a bucket the closest earlier candidate, a list if there are others, and whether that lacks some."""
     rows = _in_order({name: table[name].combine_chunks().flatten().to_numpy() for name, _ in _FIELDS})
     group = rows["group"]
     best, partner, found = np.full(len(group), 1 << 20), np.zeros(len(group), np.int64), np.zeros(len(group), np.int32)
-    later, step = np.arange(len(group)), 0
+    later, step, listed = np.arange(len(group)), 0, [np.zeros((2, 0), np.int32)]
     while len(later):
         step += 1
         later = later[later >= step]
         later = later[group[later] == group[later - step]]
         kept, apart = _could_be_similar(rows, later, later - step)
         at = later[kept]
+        if len(at):
+            few = at[found[at] < LISTED]
+            listed.append(np.stack((few, few - step)).astype(np.int32))
         found[at] += 1
         closer = apart <= best[at]
         best[at[closer]], partner[at[closer]] = apart[closer], at[closer] - step
     at = np.flatnonzero(found)
-    return pa.table({"later": rows["set_id"][at], "earlier": rows["set_id"][partner[at]], "others": found[at] > 1})
+    line, earlier = np.concatenate(listed, axis=1)
+    several = found[line] > 1
+    others = earlier[several][np.argsort(line[several], kind="stable")]
+    ends = np.cumsum(np.concatenate(([0], np.where(found[at] > 1, np.minimum(found[at], LISTED), 0))))
+    return pa.table({
+        "word": rows["word"][at], "cell": rows["cell"][at], "later": rows["set_id"][at], "earlier": rows["set_id"][partner[at]],
+        "others": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rows["set_id"][others])), "more": found[at] > LISTED})
 
 
 def _tokens_of(spark: SparkSession, sets: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -296,27 +315,39 @@ def _matched_in_tasks(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": pa.array(matched, pa.int64())})
 
 
-def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """The ``set_id`` of every set that is similar to one with an earlier first line."""
-    prefixes = Prefixes(sets)
-    closest = prefixes.packed().groupBy("bucket").applyInArrow(_closest, "later long, earlier long, others boolean")
-    pairs = stored(spark, closest.groupBy("later", "earlier").agg(F.max("others").alias("others")), "closest-lines")
+def _measured(spark: SparkSession, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each line in column ``later`` whether one of its partners in ``earlier`` is similar, as ``set_id, matched``."""
     known = _tokens_of(spark, sets, pairs.select(F.col("later").alias("set_id")).union(pairs.select("earlier")))
     one, two = (known.select(F.col("set_id").alias(x), F.col("tokens").alias(f"_{x}")) for x in ("later", "earlier"))
-    measured = pairs.join(one, "later").join(two, "earlier")
     similar = F.size(F.array_intersect("_later", "_earlier")) * 9 >= (F.size("_later") + F.size("_earlier")) * 4
-    measured = stored(spark, measured.groupBy("later").agg(F.max(similar).alias("matched"), F.max("others").alias("others")), "line-matches")
-    matched = measured.where("matched").select(F.col("later").alias("set_id"))
-    rest = measured.where("not matched and others").select(F.col("later").alias("set_id"), F.lit(True).alias("open"))
-    n_open = rest.count()
+    measured = pairs.distinct().join(one, "later").join(two, "earlier").groupBy(F.col("later").alias("set_id"))
+    return stored(spark, measured.agg(F.max(similar).alias("matched")), "line-matches")
+
+
+def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """The ``set_id`` of every set that is similar to one with an earlier first line."""
+    prefixes = Prefixes(sets)
+    closest = prefixes.packed().groupBy("bucket").applyInArrow(_closest, "word int, cell int, later long, earlier long, others array<long>, more boolean")
+    closest = stored(spark, closest, "closest-lines")
+    measured = _measured(spark, sets, closest.select("later", "earlier"))
+    matched = measured.where("matched").select("set_id")
+
+    # The other candidates of lines without a match.
+    rest = measured.where("not matched")
+    others = closest.where(F.size("others") > 0).join(lookup(rest, rest.count()), F.col("later") == F.col("set_id"), "left_semi")
+    others = stored(spark, others.select("word", "cell", "later", "others", "more"), "other-lines")
+    measured = _measured(spark, sets, others.select("later", F.explode("others").alias("earlier")))
+    matched = matched.union(measured.where("matched").select("set_id"))
+
+    # All lines under the words where a line still without a match has more candidates than were listed.
+    unlisted = others.where("more").join(measured.where("not matched"), F.col("later") == F.col("set_id"), "left_semi")
+    unlisted = stored(spark, unlisted.select("word", "cell", F.col("later").alias("set_id")), "open-words")
+    n_open = unlisted.count()
     if not n_open:
         return matched
-
-    # All lines under the words of the open ones.
-    open_sets = known.join(lookup(rest, n_open), "set_id").select("set_id", F.lit(0).cast("long").alias("place"), F.lit(0).alias("line"), "tokens")
-    cells = stored(spark, prefixes.rows(open_sets, np.ones(COUNTERS, bool)).select("word", "cell").distinct(), "open-words")
+    cells, rest = unlisted.select("word", "cell").distinct(), unlisted.select("set_id", F.lit(True).alias("open")).distinct()
     places = _total(cells.select(F.col("word").bitwiseAND(COUNTERS - 1).alias("at"), F.lit(1).alias("n"))) > 0
-    rows = prefixes.rows(sets, places).join(lookup(cells, cells.count()), ["word", "cell"], "left_semi")
+    rows = prefixes.rows(sets, places).join(lookup(cells, n_open), ["word", "cell"], "left_semi")
     rows = rows.join(lookup(rest, n_open), "set_id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
     rows = rows.select(*(name for name, _ in _FIELDS), "open").groupBy("word", "cell").applyInArrow(_candidates_of_open, _PREFIX + ", open boolean")
     rows = stored(spark, rows, "open-lines")

@@ -138,6 +138,28 @@ def test_many_edited_copies_of_a_line(spark, monkeypatch):
     assert {r.doc_id for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("groups, alike", [(40, 8), (2, 150)])
+def test_lines_are_gathered_again_only_in_crowds(spark, monkeypatch, groups, alike):
+    # Made-up lines of 75 words that differ from others of their group in about as many words as similar lines may.
+    rng = random.Random(3)
+    lines = []
+    for g in [*range(groups)] * alike:
+        edited = rng.sample(range(75), rng.randint(4, 7))
+        lines.append(" ".join(f"new{rng.random()}" if k in edited else f"g{g}w{k}" for k in range(75)))
+    rng.shuffle(lines)
+    seen, want = [], set()
+    for d, line in enumerate(lines):
+        w = set(line.split())
+        if not any(9 * len(w & s) >= 4 * (len(w) + len(s)) for s in seen):
+            want.add(d)
+        seen.append(w)
+    gathered, rows = [], line_dedup.Prefixes.rows
+    monkeypatch.setattr(line_dedup.Prefixes, "rows", lambda *of: gathered.append(rows(*of)) or gathered[-1])
+    got = line_dedup.without_repeated_lines(spark, spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")).where("text != ''")
+    assert {r.doc_id for r in got.collect()} == want
+    assert bool(gathered) == (alike > line_dedup.LISTED)
+
+
 def test_repeated_passages(corpus):
     table, rows, passage = corpus
     done = sentence_spans.remove_repeats(table).collect()
