@@ -15,12 +15,13 @@ No table of all pairs is made, however many lines are alike.
 
 Word counts are kept by hash in a table of fixed size.  They only decide the order of words and how
 many blocks the lines under a frequent word are dealt into; any counts give right results.  Words
-are known by 32-bit hashes.
+are known by 32-bit hashes.  Many numbers of one row are stored and shuffled as bytes, which Spark copies at
+once where it would go through an array number by number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ from lakewatch.sources.tables import read_table
 
 #: From these sizes on a summary has 128 and 256 bits, else long lines would look alike.
 LONG, LONGEST = 80, 200
-#: Places of the table of word counts.
-COUNTERS = 1 << 18
+#: Places of the table of word counts, and how many of them are added up together.
+COUNTERS, SLICE = 1 << 18, 1 << 10
 #: One set in so many is looked at to tell how many lines come together under a word.
 COUNTED = 16
 #: Lines under one word that a task compares with as many others.
@@ -45,9 +46,27 @@ BLOCK = 4_000
 LISTED = 32
 #: Prefix words that a task works on, about.
 BUCKET_ROWS = 100_000
+#: Pairs of lines looked at together, about.
+PAIRS = 1 << 18
 
 _PREFIX = "word int, cell int, block int, set_id long, place long, line int, n int, at int, bits long, bits_2 long, bits_3 long, bits_4 long"
 _FIELDS = [field.split() for field in _PREFIX.split(", ")]
+_KINDS = {"int": np.int32, "long": np.int64}
+
+
+def _packed(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A column of bytes that holds ``numbers``, cut at ``ends``, of which the first is 0."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * numbers.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(numbers))])
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column that ``_packed`` made, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(0, np.int64)
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(column.buffers()[2], kind, (ends[-1] - ends[0]) // size, ends[0]), np.diff(ends) // size
 
 
 def placed(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -62,7 +81,7 @@ def placed(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def line_sets(rows: DataFrame) -> DataFrame:
-    """Rows ``place, text_hash, line, set_id, tokens``: each line with words as a sorted set of word hashes."""
+    """Rows ``place, text_hash, line, set_id, tokens``: each line with words as a sorted set of word hashes, in bytes."""
     inside = not_bytes(SPACES)
 
     def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,36 +104,36 @@ def line_sets(rows: DataFrame) -> DataFrame:
                 own = pa.array(row + first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(own), batch.column(1).take(own), pa.array(line.astype(np.int32)), pa.array(ids.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens.view(np.int32)))],
+                     _packed(tokens, ends)],
                     ["place", "text_hash", "line", "set_id", "tokens"])
 
     texts = rows.select("_place", "_text_hash", F.col("row.text").alias("text"))
-    return texts.mapInArrow(batches, "place long, text_hash long, line int, set_id long, tokens array<int>")
+    return texts.mapInArrow(batches, "place long, text_hash long, line int, set_id long, tokens binary")
 
 
-def _total(counts: DataFrame) -> np.ndarray:
-    """Adds up rows ``at, n`` to a table of ``COUNTERS`` counts."""
-    table = counts.groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(COUNTERS, np.int64)
-    total[table["at"].to_numpy(int)] = table["n"]
-    return total
+def _total(rows: DataFrame, words: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """How often each place of the table of counts occurs among the ``words`` of all batches of ``rows``."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for some in words(batches):
+            counts += np.bincount(some & (COUNTERS - 1), minlength=COUNTERS)
+        slices = np.flatnonzero(counts.reshape(-1, SLICE).any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(slices), _packed(counts.reshape(-1, SLICE)[slices].ravel(), np.arange(len(slices) + 1) * SLICE)], ["slice", "counts"])
 
-def _counted(tokens: Iterator[np.ndarray]) -> pa.RecordBatch:
-    counts = np.zeros(COUNTERS, np.int64)
-    for some in tokens:
-        counts += np.bincount(some & (COUNTERS - 1), minlength=COUNTERS)
-    at = np.flatnonzero(counts)
-    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+    def added(table: pa.Table) -> pa.Table:
+        counts, _ = _unpacked(table["counts"].combine_chunks(), np.int64)
+        return pa.table({"slice": table["slice"][:1], "counts": _packed(counts.reshape(-1, SLICE).sum(axis=0), np.array([0, SLICE]))})
+
+    total = np.zeros((COUNTERS // SLICE, SLICE), np.int64)
+    for row in rows.mapInArrow(counted, "slice long, counts binary").groupBy("slice").applyInArrow(added, "slice long, counts binary").collect():
+        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    return total.ravel()
 
 
 def word_counts(sets: DataFrame) -> np.ndarray:
     """How many lines hold the words of each place in the table of counts."""
-
-    def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _counted(batch.column(0).flatten().to_numpy() for batch in batches)
-
-    return _total(sets.select("tokens").mapInArrow(batches, "at long, n long"))
+    return _total(sets.select("tokens"), lambda batches: (_unpacked(batch.column(0), np.uint32)[0] for batch in batches))
 
 
 def _rarest(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
@@ -131,20 +150,28 @@ def _rarest(batches: Iterator[pa.RecordBatch], rank: np.ndarray) -> Iterator[dic
             if not fresh:
                 continue
             batch = batch.take(pa.array(fresh))
-            tokens = batch.column(3).flatten().to_numpy().view(np.uint32).astype(np.uint64)
-            n = batch.column(3).value_lengths().to_numpy().astype(np.int64)
+            tokens, n = _unpacked(batch.column(3), np.uint32)
+            tokens = tokens.astype(np.uint64)
             starts, owner = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
-            part = np.where(n < LONG, 0, np.where(n < LONGEST, 1, 3)).astype(np.uint64)[owner] & (tokens >> np.uint64(6))
             bit = np.uint64(1) << (tokens & np.uint64(63))
-            bits = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(4)]
+            bits = np.zeros((4, len(n)), np.uint64)
+            bits[0] = np.bitwise_xor.reduceat(bit, starts)
+            if len(long := np.flatnonzero(n >= LONG)):
+                inside = (n >= LONG)[owner]
+                part = np.repeat(np.where(n[long] < LONGEST, 1, 3).astype(np.uint64), n[long]) & (tokens[inside] >> np.uint64(6))
+                for k in range(1, 4):
+                    bits[k, long] = np.bitwise_xor.reduceat(np.where(part == k, bit[inside], np.uint64(0)), np.cumsum(n[long]) - n[long])
+                    bits[0] ^= bits[k]
+            bits = bits.view(np.int64)
             # One number orders by set, then rarity, then word.
             keys = np.sort((owner.astype(np.uint64) << np.uint64(50)) | (rank[tokens & np.uint64(COUNTERS - 1)] << np.uint64(32)) | tokens)
-            at = np.arange(len(keys)) - starts[owner]
-            chosen = np.flatnonzero(at <= n[owner] // 5)
-            own = owner[chosen]
+            size = n // 5 + 1
+            own = np.repeat(np.arange(len(n)), size)
+            at = np.arange(len(own)) - (np.cumsum(size) - size)[own]
+            chosen = starts[own] + at
             ids, place, line = (batch.column(k).to_numpy()[own] for k in range(3))
             yield {"word": keys[chosen].astype(np.uint32).view(np.int32), "set_id": ids, "place": place, "line": line,
-                   "n": n[own].astype(np.int32), "at": at[chosen].astype(np.int32), "bits": bits[0][own], "bits_2": bits[1][own], "bits_3": bits[2][own], "bits_4": bits[3][own]}
+                   "n": n[own].astype(np.int32), "at": at.astype(np.int32), "bits": bits[0][own], "bits_2": bits[1][own], "bits_3": bits[2][own], "bits_4": bits[3][own]}
 
 
 class Prefixes:
@@ -156,11 +183,8 @@ class Prefixes:
         rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64)
         self.rank = shared = sets.sparkSession.sparkContext.broadcast(rank)
 
-        def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _counted(rows["word"] for rows in _rarest(batches, shared.value))
-
         some = self.sets.where(F.pmod("set_id", F.lit(COUNTED)) == 0)
-        together = _total(some.mapInArrow(batches, "at long, n long")) * COUNTED
+        together = _total(some, lambda batches: (rows["word"] for rows in _rarest(batches, shared.value))) * COUNTED
         self.blocks = sets.sparkSession.sparkContext.broadcast((together // BLOCK + 1).astype(np.int32))
         self.buckets = int(together.sum() // BUCKET_ROWS + 1)
 
@@ -187,9 +211,9 @@ class Prefixes:
 
         def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                tokens = batch.column(3)
-                owner = np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())
-                yield batch.take(pa.array(np.unique(owner[marked.value[tokens.flatten().to_numpy() & (COUNTERS - 1)]])))
+                tokens, n = _unpacked(batch.column(3), np.uint32)
+                owner = np.repeat(np.arange(len(n)), n)
+                yield batch.take(pa.array(np.unique(owner[marked.value[tokens & (COUNTERS - 1)]])))
 
         def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in dealt(holding(batches)):
@@ -199,7 +223,7 @@ class Prefixes:
         return sets.select("set_id", "place", "line", "tokens").mapInArrow(batches, _PREFIX)
 
     def packed(self) -> DataFrame:
-        """The prefix words of all sets as arrays, one row for each ``bucket`` of words and batch, which takes far less to shuffle."""
+        """The prefix words of all sets in bytes, one row for each ``bucket`` of words and batch, which takes far less to shuffle."""
         dealt, buckets = self._dealt(), self.buckets
 
         def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,11 +232,10 @@ class Prefixes:
                 order = np.argsort(bucket, kind="stable")
                 bucket = bucket[order]
                 starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-                ends = pa.array(np.append(starts, len(bucket)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(ends, pa.array(rows[name][order])) for name, _ in _FIELDS]
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *lists], ["bucket", *[name for name, _ in _FIELDS]])
+                ends = np.append(starts, len(bucket))
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *(_packed(rows[name][order], ends) for name, _ in _FIELDS)], ["bucket", *[name for name, _ in _FIELDS]])
 
-        return self.sets.mapInArrow(batches, "bucket long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS))
+        return self.sets.mapInArrow(batches, "bucket long, " + ", ".join(f"{name} binary" for name, _ in _FIELDS))
 
 
 def _could_be_similar(rows: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,41 +259,70 @@ def _ones(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits.view(np.uint64)).astype(np.int64)
 
 
-def _in_order(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Rows by word and cell, then place; of copies of a set only the first."""
+def _by_size(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Rows by word and cell, then size; of copies of a set only the first."""
     group = (rows["word"].astype(np.int64) << 32) | rows["cell"]
-    order = np.lexsort((rows["set_id"], rows["line"], rows["place"], group))
-    rows = {name: column[order] for name, column in rows.items()} | {"group": group[order]}
-    _, first = np.unique(mixed(rows["set_id"].view(np.uint64) + mixed(rows["group"].view(np.uint64))), return_index=True)
-    if len(first) < len(order):
-        first.sort()
-        rows = {name: column[first] for name, column in rows.items()}
+    key = mixed(rows["set_id"].view(np.uint64) + mixed(group.view(np.uint64)))
+    order = np.argsort(key)
+    fresh = np.concatenate(([True], key[order][1:] != key[order][:-1]))
+    copies = ~fresh | np.append(~fresh[1:], False)
+    some = order[copies]
+    order[copies] = some[np.lexsort((rows["line"][some], rows["place"][some], key[some]))]
+    order = order[fresh]
+    order = order[np.argsort(group[order])]
+    number = np.cumsum(np.concatenate(([0], group[order][1:] != group[order][:-1])))
+    key = (number << 32) | rows["n"][order]
+    inside = np.argsort(key)
+    rows = {name: column[order[inside]] for name, column in rows.items()} | {"key": key[inside]}
     # In a cell of one block all lines are compared, in others only those of different blocks.
-    starts = np.flatnonzero(np.concatenate(([True], rows["group"][1:] != rows["group"][:-1])))
+    starts = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
     several = np.minimum.reduceat(rows["block"], starts) != np.maximum.reduceat(rows["block"], starts)
-    rows["inner"] = np.repeat(~several, np.diff(np.append(starts, len(rows["group"]))))
+    rows["inner"] = ~several[number]
     rows["folded"] = (rows["bits"] ^ rows["bits_2"] ^ rows["bits_3"] ^ rows["bits_4"]).view(np.uint64)
     return rows
 
 
+def _candidates(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows from ``_by_size`` that may be similar, a part at a time: the later line, the earlier one and in how many bits they differ.
+
+    The shorter line of such a pair has four fifths of the longer one's size or more, and the shared word is in its first ninth.
+    """
+    n = rows["n"].astype(np.int64)
+    shorter = np.flatnonzero(9 * rows["at"].astype(np.int64) <= n)
+    low = np.searchsorted(rows["key"][shorter], rows["key"] - n + (4 * n + 4) // 5)
+    many = np.maximum(np.searchsorted(shorter, np.arange(len(n))) - low, 0)
+    total, folded = np.cumsum(many), rows["folded"][shorter]
+    most = np.minimum(2 * n // 9, 64).astype(np.uint8)
+    cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], PAIRS), "right"), len(n)))
+    for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        size = many[first:last]
+        one = np.arange(size.sum()) + np.repeat(low[first:last] - np.cumsum(size) + size, size)
+        near = np.flatnonzero(np.bitwise_count(folded[one] ^ np.repeat(rows["folded"][first:last], size)) <= np.repeat(most[first:last], size))
+        a, b = shorter[one[near]], first + np.searchsorted(np.cumsum(size), near, "right")
+        kept, apart = _could_be_similar(rows, a, b)
+        a, b = a[kept], b[kept]
+        if len(a):
+            place, line, ids = (rows[name] for name in ("place", "line", "set_id"))
+            after = (place[a] > place[b]) | ((place[a] == place[b]) & ((line[a] > line[b]) | ((line[a] == line[b]) & (ids[a] > ids[b]))))
+            yield np.where(after, a, b), np.where(after, b, a), apart
+
+
 def _closest(table: pa.Table) -> pa.Table:
     """For each line under each word of a bucket the closest earlier candidate, a list if there are others, and whether that lacks some."""
-    rows = _in_order({name: table[name].combine_chunks().flatten().to_numpy() for name, _ in _FIELDS})
-    group = rows["group"]
-    best, partner, found = np.full(len(group), 1 << 20), np.zeros(len(group), np.int64), np.zeros(len(group), np.int32)
-    later, step, listed = np.arange(len(group)), 0, [np.zeros((2, 0), np.int32)]
-    while len(later):
-        step += 1
-        later = later[later >= step]
-        later = later[group[later] == group[later - step]]
-        kept, apart = _could_be_similar(rows, later, later - step)
-        at = later[kept]
-        if len(at):
-            few = at[found[at] < LISTED]
-            listed.append(np.stack((few, few - step)).astype(np.int32))
-        found[at] += 1
-        closer = apart <= best[at]
-        best[at[closer]], partner[at[closer]] = apart[closer], at[closer] - step
+    rows = _by_size({name: _unpacked(table[name].combine_chunks(), _KINDS[kind])[0] for name, kind in _FIELDS})
+    total = len(rows["n"])
+    best, partner, found = np.full(total, 1 << 20), np.zeros(total, np.int64), np.zeros(total, np.int64)
+    listed = [np.zeros((2, 0), np.int64)]
+    for later, earlier, apart in _candidates(rows):
+        order = np.argsort((later << 32) | apart)
+        later, earlier, apart = later[order], earlier[order], apart[order]
+        starts = np.flatnonzero(np.concatenate(([True], later[1:] != later[:-1])))
+        size, line = np.diff(np.append(starts, len(later))), later[starts]
+        few = np.arange(len(later)) - np.repeat(starts - found[line], size) < LISTED
+        listed.append(np.stack((later[few], earlier[few])))
+        found[line] += size
+        closer = apart[starts] < best[line]
+        best[line[closer]], partner[line[closer]] = apart[starts[closer]], earlier[starts[closer]]
     at = np.flatnonzero(found)
     line, earlier = np.concatenate(listed, axis=1)
     several = found[line] > 1
@@ -288,40 +340,49 @@ def _tokens_of(spark: SparkSession, sets: DataFrame, wanted: DataFrame) -> DataF
     return stored(spark, some.dropDuplicates(["set_id"]), "line-words")
 
 
+def _open_cell(table: pa.Table) -> dict[str, np.ndarray]:
+    return _by_size({name: table[name].to_numpy() for name in [*(name for name, _ in _FIELDS), "open"]} | {"row": np.arange(len(table))})
+
+
 def _candidates_of_open(table: pa.Table) -> pa.Table:
     """The open lines of a cell and the earlier lines that may be similar to them."""
-    rows = _in_order({name: table[name].to_numpy() for name in [*(name for name, _ in _FIELDS), "open"]} | {"row": np.arange(len(table))})
+    rows = _open_cell(table)
     kept = np.zeros(len(rows["row"]), bool)
-    for k in np.flatnonzero(rows["open"]):
-        similar, _ = _could_be_similar(rows, np.arange(k), np.full(k, k))
-        kept[similar] = True
-        kept[k] |= len(similar) > 0
+    for later, earlier, _ in _candidates(rows):
+        wanted = rows["open"][later]
+        kept[later[wanted]] = kept[earlier[wanted]] = True
     return table.take(pa.array(rows["row"][kept]))
 
 
 def _matched_in_tasks(table: pa.Table) -> pa.Table:
     """The open lines of a cell that are similar to an earlier one, measured on their whole sets."""
-    rows = _in_order({name: table[name].to_numpy() for name in [*(name for name, _ in _FIELDS), "open"]} | {"row": np.arange(len(table))})
-    sets, matched = table["tokens"].to_numpy(), []
-    for k in np.flatnonzero(rows["open"]):
-        before = np.arange(k)
-        kept, apart = _could_be_similar(rows, before, np.full(k, k))
-        mine = sets[rows["row"][k]]
-        for j in before[kept[np.argsort(apart, kind="stable")]]:
-            other = sets[rows["row"][j]]
-            if 9 * len(np.intersect1d(mine, other, assume_unique=True)) >= 4 * (len(mine) + len(other)):
-                matched.append(rows["set_id"][k])
-                break
-    return pa.table({"set_id": pa.array(matched, pa.int64())})
+    rows = _open_cell(table)
+    sets, left = table["tokens"].to_pylist(), rows["open"].copy()
+    words = lambda k: np.frombuffer(sets[rows["row"][k]], np.uint32)
+    for later, earlier, apart in _candidates(rows):
+        for k in np.argsort(apart, kind="stable"):
+            if left[later[k]]:
+                mine, other = words(later[k]), words(earlier[k])
+                left[later[k]] = 9 * len(np.intersect1d(mine, other, assume_unique=True)) < 4 * (len(mine) + len(other))
+    return pa.table({"set_id": rows["set_id"][rows["open"] & ~left]})
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether the two sets in each row of ``set_id, one, two`` are similar."""
+    for batch in batches:
+        (one, n), (two, m) = (_unpacked(batch.column(k), np.uint32) for k in (1, 2))
+        row = np.arange(batch.num_rows, dtype=np.uint64) << np.uint64(32)
+        words = np.sort(np.concatenate((np.repeat(row, n) | one, np.repeat(row, m) | two)))
+        shared = np.bincount((words[1:][words[1:] == words[:-1]] >> np.uint64(32)).astype(np.int64), minlength=batch.num_rows)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(9 * shared >= 4 * (n + m))], ["set_id", "matched"])
 
 
 def _measured(spark: SparkSession, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each line in column ``later`` whether one of its partners in ``earlier`` is similar, as ``set_id, matched``."""
     known = _tokens_of(spark, sets, pairs.select(F.col("later").alias("set_id")).union(pairs.select("earlier")))
     one, two = (known.select(F.col("set_id").alias(x), F.col("tokens").alias(f"_{x}")) for x in ("later", "earlier"))
-    similar = F.size(F.array_intersect("_later", "_earlier")) * 9 >= (F.size("_later") + F.size("_earlier")) * 4
-    measured = pairs.distinct().join(one, "later").join(two, "earlier").groupBy(F.col("later").alias("set_id"))
-    return stored(spark, measured.agg(F.max(similar).alias("matched")), "line-matches")
+    measured = pairs.distinct().join(one, "later").join(two, "earlier").select("later", "_later", "_earlier").mapInArrow(_similar, "set_id long, matched boolean")
+    return stored(spark, measured.groupBy("set_id").agg(F.max("matched").alias("matched")), "line-matches")
 
 
 def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
@@ -346,7 +407,7 @@ def matched_earlier(spark: SparkSession, sets: DataFrame) -> DataFrame:
     if not n_open:
         return matched
     cells, rest = unlisted.select("word", "cell").distinct(), unlisted.select("set_id", F.lit(True).alias("open")).distinct()
-    places = _total(cells.select(F.col("word").bitwiseAND(COUNTERS - 1).alias("at"), F.lit(1).alias("n"))) > 0
+    places = _total(cells.select("word"), lambda batches: (batch.column(0).to_numpy() for batch in batches)) > 0
     rows = prefixes.rows(sets, places).join(lookup(cells, n_open), ["word", "cell"], "left_semi")
     rows = rows.join(lookup(rest, n_open), "set_id", "left").withColumn("open", F.coalesce("open", F.lit(False)))
     rows = rows.select(*(name for name, _ in _FIELDS), "open").groupBy("word", "cell").applyInArrow(_candidates_of_open, _PREFIX + ", open boolean")

@@ -160,6 +160,20 @@ def test_lines_are_gathered_again_only_in_crowds(spark, monkeypatch, groups, ali
     assert bool(gathered) == (alike > line_dedup.LISTED)
 
 
+def test_only_lines_of_like_size_are_compared(spark, monkeypatch):
+    # Made-up lines of 5 to 64 words that share their rarest word with many others.
+    rng = random.Random(9)
+    common = [f"common{k}" for k in range(70)]
+    lines = [" ".join([f"topic{k % 6}", *rng.sample(common, 4 + k % 60)]) for k in range(300)]
+    rows = line_dedup.placed(spark, spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string"))
+    packed = line_dedup.Prefixes(line_dedup.line_sets(rows)).packed().toArrow()
+    compared, similar = [], line_dedup._could_be_similar
+    monkeypatch.setattr(line_dedup, "_could_be_similar", lambda rows, a, b: compared.append((rows["n"][a], rows["n"][b])) or similar(rows, a, b))
+    line_dedup._closest(packed)
+    sizes = np.concatenate([np.stack(pair) for pair in compared], axis=1)
+    assert sizes.size and (5 * sizes.min(axis=0) >= 4 * sizes.max(axis=0)).all()
+
+
 def test_repeated_passages(corpus):
     table, rows, passage = corpus
     done = sentence_spans.remove_repeats(table).collect()
